@@ -1,0 +1,25 @@
+"""Joins to dimension tables with a checked broadcast.
+
+A dimension is broadcast only when its row count is proven to be under the
+session limit (``tillroll.broadcast.maxRows``); beyond it the join is left to
+the planner (sort-merge with adaptive skew splitting), so a catalogue that
+grows never gets shipped whole to every executor.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.session import broadcast_max_rows
+
+
+def bounded_rows(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``df`` with a broadcast hint when its size is checked to be small."""
+    limit = broadcast_max_rows(df.sparkSession) if max_rows is None else max_rows
+    return F.broadcast(df) if bounded_rows(df, limit) else df
