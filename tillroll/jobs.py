@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning
 from tillroll.operators.sales import SalesData
-from tillroll.plans import customers, orders, products, quality, regions, trends
-from tillroll.sources import raw
+from tillroll.plans import customers, generate, orders, products, quality, regions, trends
+from tillroll.sources import lineitem, raw
 
 
 def _sales(spark: SparkSession, tables_dir: str) -> SalesData:
@@ -253,3 +253,33 @@ def approx_distinct_buyers_by_month(spark: SparkSession, tables_dir: str) -> Dat
 
 def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.revenue_reconciliation(_sales(spark, tables_dir))
+
+
+def spend_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.spend_kmeans_segments(_sales(spark, tables_dir))
+
+
+# --- stand-in data ---------------------------------------------------------
+
+
+def generate_customers(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    return generate.generate_customers(raw.raw_customers(spark, tables_dir), seed)
+
+
+def generate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return generate.generate_products(raw.raw_products(spark, tables_dir))
+
+
+def generate_orders(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    return generate.generate_orders(
+        raw.raw_order_lines(spark, tables_dir),
+        raw.raw_customers(spark, tables_dir),
+        raw.raw_products(spark, tables_dir),
+        seed=seed,
+    )
+
+
+def stand_in_sales_from_lineitem(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lineitem.stand_in_sales_from_lineitem(
+        raw.read_table(spark, tables_dir, "lineitem"), raw.read_table(spark, tables_dir, "orders")
+    )

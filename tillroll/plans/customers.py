@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import AMOUNT_TYPE, mean_amount
+from tillroll.operators.kmeans import assign_clusters, kmeans_1d
 from tillroll.operators.ranking import rank_descending, value_counts_ranked
 from tillroll.operators.sales import (
     SALES_SQL,
@@ -336,3 +337,18 @@ def approx_spend_quantiles(
     return zipped.select(
         F.col("z.quantile").cast("double").alias("quantile"), F.col("z.spend").cast(AMOUNT_TYPE).alias("spend")
     )
+
+
+def spend_kmeans_segments(sales: SalesData) -> DataFrame:
+    """Buyers clustered into up to three spend groups by one-dimensional k-means.
+
+    Starts from the smallest, lower-median and largest spend; clusters are
+    numbered by ascending centre and empty ones vanish.  The per-buyer spend
+    is checkpointed once so every round rereads it instead of the lines.
+    """
+    spend = buyer_spend(sales).where(F.col("total_spend").isNotNull())
+    fixed = spend.checkpoint(eager=True)
+    thresholds, centers = kmeans_1d(fixed, "total_spend")
+    return assign_clusters(fixed, "total_spend", thresholds, centers).select(
+        "customer_id", "total_spend", "cluster", "center"
+    )
