@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning
 from tillroll.operators.sales import SalesData
-from tillroll.plans import customers, generate, orders, products, quality, regions, trends
+from tillroll.plans import business, customers, generate, orders, products, quality, regions, sqlrun, tables, trends
+from tillroll.session import new_work_dir
 from tillroll.sources import lineitem, raw
+from tillroll.sources.store import TableStore
 
 
 def _sales(spark: SparkSession, tables_dir: str) -> SalesData:
@@ -283,3 +285,116 @@ def stand_in_sales_from_lineitem(spark: SparkSession, tables_dir: str) -> DataFr
     return lineitem.stand_in_sales_from_lineitem(
         raw.read_table(spark, tables_dir, "lineitem"), raw.read_table(spark, tables_dir, "orders")
     )
+
+
+def generate_and_load_sales_data(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    store = TableStore(spark, new_work_dir(spark, "generate_and_load_sales_data"))
+    return generate.generate_and_load_sales_data(
+        raw.raw_customers(spark, tables_dir),
+        raw.raw_products(spark, tables_dir),
+        raw.raw_order_lines(spark, tables_dir),
+        store,
+        seed,
+    )
+
+
+# --- tables ----------------------------------------------------------------
+
+
+def load_sales_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = TableStore(spark, new_work_dir(spark, "load_sales_tables"))
+    return tables.load_sales_tables(spark, tables_dir, store)
+
+
+def _store_with_loaded_lines(spark: SparkSession, tables_dir: str, job: str) -> TableStore:
+    store = TableStore(spark, new_work_dir(spark, job))
+    base = tables.valid_loaded_lines(raw.raw_order_lines(spark, tables_dir))
+    store.publish("order_lines", base, key=["order_id"], required=tables.LINE_REQUIRED)
+    return store
+
+
+def append_incoming_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _store_with_loaded_lines(spark, tables_dir, "append_incoming_lines")
+    return tables.append_incoming_lines(store, raw.raw_incoming_lines(spark, tables_dir))
+
+
+def merge_incoming_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _store_with_loaded_lines(spark, tables_dir, "merge_incoming_lines")
+    return tables.merge_incoming_lines(store, raw.raw_incoming_lines(spark, tables_dir))
+
+
+def table_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the stored catalogue with the typed raw catalogue after the checks."""
+    store = TableStore(spark, new_work_dir(spark, "table_replace"))
+    return tables.replace_table(
+        store, "products", raw.scan_products(spark, tables_dir), ["product_id"], ["product_id", "product_name"]
+    )
+
+
+def table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the new, valid incoming lines (latest version of each) to the loaded lines."""
+    store = _store_with_loaded_lines(spark, tables_dir, "table_append")
+    loaded = store.read("order_lines").select("order_id")
+    incoming = raw.raw_incoming_lines(spark, tables_dir)
+    batch = tables.valid_loaded_lines(incoming.join(loaded, "order_id", "left_anti"))
+    latest = tables._latest_per_order(batch)
+    return tables.append_rows(store, "order_lines", latest, ["order_id"], tables.LINE_REQUIRED)
+
+
+def table_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raise the price of every Books product by ten percent, to the cent."""
+    store = TableStore(spark, new_work_dir(spark, "table_update"))
+    store.publish("products", raw.scan_products(spark, tables_dir), key=["product_id"], required=["product_id"])
+    condition, assignments = tables.raise_price("Books", 10)
+    return tables.update_rows(store, "products", condition, assignments, ["product_id"], ["product_id"])
+
+
+def view_create(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = tables.sales_catalog(spark, tables_dir, new_work_dir(spark, "view_create"))
+    return tables.create_order_revenue_view(spark, db)
+
+
+def table_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = tables.sales_catalog(spark, tables_dir, new_work_dir(spark, "table_inventory"))
+    tables.create_order_revenue_view(spark, db)
+    return tables.table_inventory(spark, db)
+
+
+def business_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = TableStore(spark, new_work_dir(spark, "business_questions"))
+    return business.business_questions(spark, _sales(spark, tables_dir), store)
+
+
+# --- SQL -------------------------------------------------------------------
+
+CUSTOMERS_BY_REGION_QUERY = "SELECT customer_name, region FROM customers WHERE region = :region"
+BULK_LINES_STATEMENT = "CREATE TABLE bulk_lines AS SELECT * FROM order_lines WHERE quantity >= :min_qty"
+SALES_SCRIPT = """
+-- Line counts before and after building a table of bulk lines.
+SELECT count(*) AS lines FROM order_lines;
+CREATE TABLE bulk_lines AS SELECT * FROM order_lines WHERE quantity >= 5;
+SELECT count(*) AS bulk FROM bulk_lines;  -- bulk lines so far; this comment holds a ; too
+INSERT INTO bulk_lines SELECT * FROM order_lines WHERE quantity = 4;
+SELECT count(*) AS bulk FROM bulk_lines;
+/* Customers per stored region value; the literal below holds a semicolon. */
+WITH per_region AS (SELECT region, count(*) AS n FROM customers GROUP BY region)
+SELECT region, n FROM per_region WHERE coalesce(region, '') <> 'a;b' ORDER BY n DESC, region;
+"""
+
+
+def sql_query(spark: SparkSession, tables_dir: str, region: str = "North") -> DataFrame:
+    raw.raw_customers(spark, tables_dir).createOrReplaceTempView("customers")
+    return sqlrun.run_query(spark, CUSTOMERS_BY_REGION_QUERY, {"region": region})
+
+
+def sql_execute(spark: SparkSession, tables_dir: str, min_qty: int = 5) -> DataFrame:
+    db = tables.sales_catalog(spark, tables_dir, new_work_dir(spark, "sql_execute"))
+    with sqlrun.current_database(spark, db):
+        sqlrun.execute(spark, BULK_LINES_STATEMENT, {"min_qty": min_qty})
+    return spark.table(f"{db}.bulk_lines")
+
+
+def sql_script(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = tables.sales_catalog(spark, tables_dir, new_work_dir(spark, "sql_script"))
+    with sqlrun.current_database(spark, db):
+        return sqlrun.run_script(spark, SALES_SCRIPT).summary

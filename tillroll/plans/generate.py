@@ -19,6 +19,8 @@ from tillroll.functions.draws import pick, uniform_int, weighted_pick
 from tillroll.functions.money import PRICE_TYPE
 from tillroll.operators.joins import broadcast_if_bounded
 from tillroll.operators.ranking import value_counts_ranked
+from tillroll.plans.quality import check_foreign_key
+from tillroll.sources.store import TableCheckError, TableStore
 
 # Vocabulary of the stand-in customers, as in the original shop data set:
 # 20 first names, 10 last names and the four sales regions.
@@ -172,3 +174,29 @@ SELECT d.order_id, c.customer_id, p.product_id,
        CAST(DATE '2025-07-01' + CAST(dd AS INTEGER) AS DATE) AS order_date
 FROM d JOIN c ON d.cpos = c.pos JOIN p ON d.ppos = p.pos
 """
+
+
+def generate_and_load_sales_data(
+    customer_ids: DataFrame, product_ids: DataFrame, order_ids: DataFrame, store: TableStore, seed: int = 42
+) -> DataFrame:
+    """Generate stand-in customers, products and orders, check them and publish them.
+
+    Keys, required values and references are checked before anything is
+    published; the written tables are read back to report their row counts.
+    """
+    customers = generate_customers(customer_ids, seed)
+    products = generate_products(product_ids)
+    orders = generate_orders(order_ids, customer_ids, product_ids, seed=seed)
+    spark = customers.sparkSession
+    store.publish("customers", customers, key=["customer_id"], required=["customer_id", "customer_name", "region", "signup_date"])
+    store.publish("products", products, key=["product_id"], required=["product_id", "product_name", "category", "price"])
+    written_customers = store.read("customers")
+    written_products = store.read("products")
+    for column, parent in (("customer_id", written_customers), ("product_id", written_products)):
+        if check_foreign_key(orders, parent, column).limit(1).count():
+            raise TableCheckError(f"orders: {column} names rows missing from the generated table")
+    store.publish(
+        "orders", orders, key=["order_id"], required=["order_id", "customer_id", "product_id", "quantity", "order_date"]
+    )
+    rows = [(name, store.read(name).count()) for name in ("customers", "products", "orders")]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
