@@ -12,7 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning
 from tillroll.operators.sales import SalesData
-from tillroll.plans import business, customers, generate, orders, products, quality, regions, sqlrun, tables, trends
+from tillroll.plans import (
+    business,
+    customers,
+    generate,
+    orders,
+    products,
+    propensity,
+    quality,
+    regions,
+    sqlrun,
+    tables,
+    trends,
+)
 from tillroll.session import new_work_dir
 from tillroll.sources import lineitem, raw
 from tillroll.sources.store import TableStore
@@ -398,3 +410,7 @@ def sql_script(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = tables.sales_catalog(spark, tables_dir, new_work_dir(spark, "sql_script"))
     with sqlrun.current_database(spark, db):
         return sqlrun.run_script(spark, SALES_SCRIPT).summary
+
+
+def repeat_purchase_propensity(spark: SparkSession, tables_dir: str, horizon_days: int = 90) -> DataFrame:
+    return propensity.repeat_purchase_propensity(_sales(spark, tables_dir), horizon_days)
