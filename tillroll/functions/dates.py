@@ -20,9 +20,17 @@ def _col(c: str | Column) -> Column:
 
 
 def iso_date(text: str | Column) -> Column:
-    """DATE for exact ``yyyy-MM-dd`` text naming a real day, else NULL."""
+    """DATE for exact ``yyyy-MM-dd`` text naming a real day, else NULL.
+
+    The text is cast with ``try_cast`` (NULL for impossible days such as
+    2025-02-30) and kept only when the date prints back as the same ten
+    characters, which rules out padding, one-digit fields and other layouts.
+    This is the same rule as ``ISO_DATE_PATTERN`` plus a calendar check, at a
+    fraction of the cost of a pattern-based parser.
+    """
     c = _col(text)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    day = c.try_cast("date")
+    return F.when((F.length(c) == 10) & (day.cast("string") == c), day)
 
 
 def month_label(day: str | Column) -> Column:

@@ -51,9 +51,20 @@ def is_valid_line() -> Column:
     )
 
 
+def one_per_order(lines: DataFrame) -> DataFrame:
+    """Keep one row per order_id (copies are identical, so any copy will do).
+
+    order_id is almost unique, so a map-side partial aggregation would hash
+    every row and remove almost nothing.  Hash-partitioning on the key first
+    sends each row through the shuffle once and de-duplicates after it, in
+    parallel; the key spreads evenly, so no task gets a hot key.
+    """
+    return lines.repartition(LINE_KEY).dropDuplicates([LINE_KEY])
+
+
 def dedupe_order_lines(raw_lines: DataFrame) -> DataFrame:
     """One row per order_id with values exactly as stored; invalid rows are kept."""
-    return raw_lines.dropDuplicates([LINE_KEY])
+    return one_per_order(raw_lines)
 
 
 def valid_line_rows(raw_lines: DataFrame) -> DataFrame:
@@ -65,10 +76,10 @@ def valid_line_rows(raw_lines: DataFrame) -> DataFrame:
 
 def valid_lines(raw_lines: DataFrame) -> DataFrame:
     """Valid order lines, one per order_id, with order_date typed as DATE."""
-    return valid_line_rows(raw_lines).dropDuplicates([LINE_KEY])
+    return one_per_order(valid_line_rows(raw_lines))
 
 
 def quarantine_bad_lines(raw_lines: DataFrame) -> DataFrame:
     """Distinct order lines that fail a check, with the first failing reason."""
     tagged = raw_lines.withColumn("reason", line_failure()).where(F.col("reason").isNotNull())
-    return tagged.dropDuplicates([LINE_KEY])
+    return one_per_order(tagged)

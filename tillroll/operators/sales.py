@@ -66,9 +66,18 @@ class SalesData:
         return self.lines.sparkSession
 
     def products_for_join(self) -> DataFrame:
-        """The catalogue, broadcast when its size is checked to be small."""
+        """The catalogue as the build side of joins with the lines.
+
+        No hint is forced: the planner broadcasts it only while its estimated
+        size is under ``spark.sql.autoBroadcastJoinThreshold`` and adaptive
+        execution re-checks the real size at run time; a catalogue beyond
+        that is joined by a shuffled sort-merge join instead.  Set
+        ``tillroll.broadcast.checkRows=true`` to add an explicit row-count
+        check (one small job) before broadcasting.
+        """
         if self._products_for_join is None:
-            self._products_for_join = broadcast_if_bounded(self.products)
+            check = self.spark.conf.get("tillroll.broadcast.checkRows", "false").lower() == "true"
+            self._products_for_join = broadcast_if_bounded(self.products) if check else self.products
         return self._products_for_join
 
 

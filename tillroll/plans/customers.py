@@ -104,7 +104,10 @@ WHERE s.total_spend * (SELECT count(*) FROM spenders) > (SELECT sum(total_spend)
 
 def customer_spend_rank(sales: SalesData) -> DataFrame:
     """Every buyer with total spend and a gapped rank (1 = largest spend)."""
-    return rank_descending(buyer_spend(sales), "total_spend", "spend_rank").select(
+    # Ranking reads the spend several times (cut points, counts, join back);
+    # checkpointing the customer-sized table scans the lines only once.
+    spend = buyer_spend(sales).checkpoint(eager=True)
+    return rank_descending(spend, "total_spend", "spend_rank").select(
         "customer_id", "total_spend", "spend_rank"
     )
 
@@ -252,7 +255,7 @@ ORDER BY region NULLS FIRST, position
 
 def customer_spend_percentile(sales: SalesData) -> DataFrame:
     """Each buyer's exact percent rank on the spend distribution and its decile."""
-    spend = buyer_spend(sales).where(F.col("total_spend").isNotNull())
+    spend = buyer_spend(sales).where(F.col("total_spend").isNotNull()).checkpoint(eager=True)
     stats = value_counts_ranked(spend, "total_spend")
     joined = spend.join(stats.select("total_spend", "smaller", "n_rows"), "total_spend", "inner")
     denom = F.col("n_rows") - 1

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions.dates import iso_date
 from tillroll.functions.money import PRICE_TYPE, to_price
-from tillroll.operators.cleaning import first_failure, is_valid_line, line_failure
+from tillroll.operators.cleaning import first_failure, is_valid_line, line_failure, one_per_order
 from tillroll.operators.joins import broadcast_if_bounded
 from tillroll.sources import raw
 from tillroll.sources.store import TableCheckError, TableStore, key_violations, null_violations
@@ -259,7 +259,7 @@ def table_inventory(spark: SparkSession, db: str) -> DataFrame:
 
 def valid_loaded_lines(raw_lines: DataFrame) -> DataFrame:
     """Valid lines, one per order_id, typed: the starting content of a loaded order-line table."""
-    return typed_lines(raw_lines.where(is_valid_line())).dropDuplicates(["order_id"])
+    return one_per_order(typed_lines(raw_lines.where(is_valid_line())))
 
 
 # DuckDB statements of the job results over the raw tables, used by the tests.
