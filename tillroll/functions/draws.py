@@ -20,7 +20,10 @@ def _col(c: str | Column) -> Column:
 def seeded_hash(seed: int, field: str, key: str | Column) -> Column:
     """A 60-bit non-negative BIGINT determined by seed, field name and key."""
     text = F.concat_ws(":", F.lit(str(seed)), F.lit(field), _col(key).cast("string"))
-    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
+    # 15 hex digits always convert; the coalesce only tells the optimizer the
+    # value is never NULL, so it does not add (and push down) NULL checks that
+    # would compute every hash twice.
+    return F.coalesce(F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def uniform_int(seed: int, field: str, key: str | Column, low: int | Column, high: int | Column) -> Column:

@@ -111,10 +111,12 @@ def generate_orders(
     """
     days = (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days
     orders = order_ids.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    customers = _numbered_ids(customer_ids.where(F.col("customer_id").isNotNull()), "customer_id")
-    products = _numbered_ids(product_ids.where(F.col("product_id").isNotNull()), "product_id")
-    n_customers = customers.select(F.count(F.lit(1))).scalar()
-    n_products = products.select(F.count(F.lit(1))).scalar()
+    known_customers = customer_ids.where(F.col("customer_id").isNotNull())
+    known_products = product_ids.where(F.col("product_id").isNotNull())
+    customers = _numbered_ids(known_customers, "customer_id")
+    products = _numbered_ids(known_products, "product_id")
+    n_customers = known_customers.select(F.count_distinct("customer_id")).scalar()
+    n_products = known_products.select(F.count_distinct("product_id")).scalar()
     key = F.col("order_id")
     drawn = orders.select(
         "order_id",

@@ -40,11 +40,25 @@ def recency_band(days: Column) -> Column:
     )
 
 
-def buyer_profiles(lines: DataFrame, as_of: Column) -> DataFrame:
-    """Per buyer, from lines dated on or before ``as_of``: lines, spend, days since last line, and the cell."""
-    history = lines.where(F.col("order_date") <= as_of)
+def daily_buyer_lines(sales: SalesData) -> DataFrame:
+    """Lines and revenue per (buyer, order day): the only input the model needs.
+
+    Much smaller than the lines (one row per buyer and day), so it is
+    checkpointed once and every later step rereads it instead of the lines.
+    """
+    return (
+        lines_with_revenue(sales)
+        .groupBy("customer_id", "order_date")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("revenue"))
+        .checkpoint(eager=True)
+    )
+
+
+def buyer_profiles(daily: DataFrame, as_of: Column) -> DataFrame:
+    """Per buyer, from days on or before ``as_of``: lines, spend, days since last line, and the cell."""
+    history = daily.where(F.col("order_date") <= as_of)
     per_buyer = history.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("num_orders"),
+        F.sum("n").alias("num_orders"),
         F.sum("revenue").cast(AMOUNT_TYPE).alias("total_spend"),
         F.max("order_date").alias("last_order"),
     )
@@ -63,16 +77,15 @@ def buyer_profiles(lines: DataFrame, as_of: Column) -> DataFrame:
 CELL = ["frequency_band", "recency_band", "segment"]
 
 
-def fit_cell_rates(lines: DataFrame, cutoff: Column, horizon_days: int) -> DataFrame:
+def _buyers_between(daily: DataFrame, after: Column, until: Column) -> DataFrame:
+    window = daily.where((F.col("order_date") > after) & (F.col("order_date") <= until))
+    return window.select("customer_id").distinct().withColumn("bought_again", F.lit(1))
+
+
+def fit_cell_rates(daily: DataFrame, cutoff: Column, horizon_days: int) -> DataFrame:
     """Repurchase rate per cell: buyers described at ``cutoff``, labelled by the following horizon."""
-    profiles = buyer_profiles(lines, cutoff)
-    window_end = F.date_add(cutoff, horizon_days)
-    again = (
-        lines.where((F.col("order_date") > cutoff) & (F.col("order_date") <= window_end))
-        .select("customer_id")
-        .distinct()
-        .withColumn("bought_again", F.lit(1))
-    )
+    profiles = buyer_profiles(daily, cutoff)
+    again = _buyers_between(daily, cutoff, F.date_add(cutoff, horizon_days))
     labelled = profiles.join(again, "customer_id", "left").withColumn(
         "bought_again", F.coalesce("bought_again", F.lit(0))
     )
@@ -82,15 +95,20 @@ def fit_cell_rates(lines: DataFrame, cutoff: Column, horizon_days: int) -> DataF
     return cells.select(*CELL, "buyers", "repeaters", rate.alias("propensity"), overall.alias("overall_rate"))
 
 
+def _scored(profiles: DataFrame, rates: DataFrame) -> DataFrame:
+    # The rate table has at most 5 x 5 x 3 rows, so it is broadcast.
+    cells = F.broadcast(rates.select(*CELL, "propensity", "overall_rate"))
+    return profiles.join(cells, CELL, "left").withColumn(
+        "propensity", F.coalesce("propensity", "overall_rate").cast("double")
+    )
+
+
 def repeat_purchase_propensity(sales: SalesData, horizon_days: int = 90) -> DataFrame:
     """Score every buyer's chance of buying again within ``horizon_days`` after the last order day."""
-    lines = lines_with_revenue(sales)
-    last_day = lines.select(F.max("order_date")).scalar()
-    cutoff = F.date_sub(last_day, horizon_days)
-    rates = fit_cell_rates(lines, cutoff, horizon_days)
-    profiles = buyer_profiles(lines, last_day)
-    # The rate table has at most 5 x 5 x 3 rows, so it is broadcast.
-    scored = profiles.join(F.broadcast(rates.select(*CELL, "propensity", "overall_rate")), CELL, "left")
+    daily = daily_buyer_lines(sales)
+    last_day = daily.select(F.max("order_date")).scalar()
+    rates = fit_cell_rates(daily, F.date_sub(last_day, horizon_days), horizon_days)
+    scored = _scored(buyer_profiles(daily, last_day), rates)
     names = sales.customers.select("customer_id", "customer_name", "region")
     return scored.join(names, "customer_id", "left").select(
         "customer_id",
@@ -100,7 +118,7 @@ def repeat_purchase_propensity(sales: SalesData, horizon_days: int = 90) -> Data
         "total_spend",
         F.col("days_since_last").cast("bigint").alias("days_since_last"),
         *CELL,
-        F.coalesce("propensity", "overall_rate").cast("double").alias("propensity"),
+        "propensity",
     )
 
 
@@ -110,19 +128,13 @@ def holdout_auc(sales: SalesData, horizon_days: int = 90) -> float:
     Rates are fitted on the horizon before ``last - horizon`` and evaluated on
     buyers described at ``last - horizon`` against the final horizon.
     """
-    lines = lines_with_revenue(sales)
-    last_day = lines.select(F.max("order_date")).scalar()
+    daily = daily_buyer_lines(sales)
+    last_day = daily.select(F.max("order_date")).scalar()
     eval_cut = F.date_sub(last_day, horizon_days)
-    train_cut = F.date_sub(last_day, 2 * horizon_days)
-    rates = fit_cell_rates(lines, train_cut, horizon_days)
-    profiles = buyer_profiles(lines, eval_cut)
-    again = (
-        lines.where(F.col("order_date") > eval_cut).select("customer_id").distinct().withColumn("y", F.lit(1))
-    )
-    scored = (
-        profiles.join(F.broadcast(rates.select(*CELL, "propensity", "overall_rate")), CELL, "left")
-        .join(again, "customer_id", "left")
-        .select(F.coalesce("propensity", "overall_rate").alias("score"), F.coalesce("y", F.lit(0)).alias("y"))
+    rates = fit_cell_rates(daily, F.date_sub(last_day, 2 * horizon_days), horizon_days)
+    again = _buyers_between(daily, eval_cut, last_day).withColumnRenamed("bought_again", "y")
+    scored = _scored(buyer_profiles(daily, eval_cut), rates).join(again, "customer_id", "left").select(
+        F.col("propensity").alias("score"), F.coalesce("y", F.lit(0)).alias("y")
     )
     # Rank-sum AUC over the few distinct scores: grouped counts, no per-row sort on one task.
     per_score = scored.groupBy("score").agg(F.sum("y").alias("pos"), F.sum(1 - F.col("y")).alias("neg"))
