@@ -257,6 +257,10 @@ def new_vs_returning_by_month(spark: SparkSession, tables_dir: str) -> DataFrame
     return trends.new_vs_returning_by_month(_sales(spark, tables_dir))
 
 
+def monthly_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.monthly_cohort_retention(_sales(spark, tables_dir))
+
+
 def monthly_sales_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.monthly_sales_trend(_sales(spark, tables_dir))
 

@@ -266,3 +266,41 @@ t AS (
           ON l.customer_id = c.customer_id GROUP BY c.region))
 SELECT t.report, t.total, e.expected, t.total IS NOT DISTINCT FROM e.expected AS matches FROM t, e
 """
+
+
+def monthly_cohort_retention(sales: SalesData) -> DataFrame:
+    """Buyers of each first-purchase month (cohort) still buying in each later month.
+
+    One row per (cohort, month) with any buyer of the cohort active:
+    months_since counts calendar months from the cohort month, retention is
+    the share of the cohort active that month.  Built from distinct (buyer,
+    month) pairs, so repeats need no de-duplication and a busy buyer adds at
+    most one row per month.
+    """
+    pairs = sales.line_rows.select("customer_id", month_number("order_date").alias("m")).distinct()
+    tagged = pairs.withColumn("cohort_m", F.min("m").over(Window.partitionBy("customer_id")))
+    active = tagged.groupBy("cohort_m", "m").agg(F.count(F.lit(1)).cast("bigint").alias("active_buyers"))
+    sizes = active.where(F.col("m") == F.col("cohort_m")).select("cohort_m", F.col("active_buyers").alias("cohort_size"))
+    # cohorts x months rows: bounded by the calendar, not by the data
+    joined = active.join(F.broadcast(sizes), "cohort_m")
+    return joined.select(
+        month_label_from_number("cohort_m").alias("cohort"),
+        month_label_from_number("m").alias("month"),
+        (F.col("m") - F.col("cohort_m")).cast("bigint").alias("months_since"),
+        "active_buyers",
+        F.col("cohort_size").cast("bigint").alias("cohort_size"),
+        (F.col("active_buyers") / F.col("cohort_size")).cast("double").alias("retention"),
+    ).orderBy("cohort", "month")
+
+
+MONTHLY_COHORT_RETENTION_SQL = SALES_SQL + """
+, pairs AS (SELECT DISTINCT customer_id, year(order_date) * 12 + month(order_date) - 1 AS m FROM valid_lines),
+tagged AS (SELECT customer_id, m, min(m) OVER (PARTITION BY customer_id) AS cohort_m FROM pairs),
+active AS (SELECT cohort_m, m, count(*) AS active_buyers FROM tagged GROUP BY cohort_m, m),
+sizes AS (SELECT cohort_m, active_buyers AS cohort_size FROM active WHERE m = cohort_m)
+SELECT printf('%04d-%02d', a.cohort_m // 12, a.cohort_m % 12 + 1) AS cohort,
+       printf('%04d-%02d', a.m // 12, a.m % 12 + 1) AS month,
+       CAST(a.m - a.cohort_m AS BIGINT) AS months_since, CAST(a.active_buyers AS BIGINT) AS active_buyers,
+       CAST(s.cohort_size AS BIGINT) AS cohort_size, a.active_buyers / s.cohort_size AS retention
+FROM active a JOIN sizes s ON a.cohort_m = s.cohort_m ORDER BY cohort, month
+"""
