@@ -4,7 +4,6 @@ import random
 from decimal import Decimal as D
 from fractions import Fraction
 
-from pyspark.sql import functions as F
 
 from tillroll.operators.kmeans import assign_clusters, kmeans_1d
 from tillroll.operators.ranking import rank_descending, value_counts_ranked

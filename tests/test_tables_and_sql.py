@@ -72,3 +72,15 @@ def test_script_returns_every_query_and_sees_earlier_writes(spark, sf0001, scrat
     before = result.results[1].first()[0]
     after = result.results[2].first()[0]
     assert result.results[0].first()[0] == before and after > before
+
+
+def test_append_writes_only_the_batch_and_refuses_known_keys(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.publish("t", spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string"), key=["id"])
+    store.append("t", spark.createDataFrame([(3, "c")], "id bigint, v string"), key=["id"])
+    assert sorted(r["id"] for r in store.read("t").collect()) == [1, 2, 3]
+    assert spark.read.parquet(store.version_path("t", 2)).count() == 1
+    with pytest.raises(TableCheckError):
+        store.append("t", spark.createDataFrame([(2, "again")], "id bigint, v string"), key=["id"])
+    store.publish("t", spark.createDataFrame([(9, "z")], "id bigint, v string"), key=["id"])
+    assert [r["id"] for r in store.read("t").collect()] == [9]

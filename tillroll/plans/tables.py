@@ -19,7 +19,7 @@ from tillroll.functions.money import PRICE_TYPE, to_price
 from tillroll.operators.cleaning import first_failure, is_valid_line, line_failure, one_per_order
 from tillroll.operators.joins import broadcast_if_bounded
 from tillroll.sources import raw
-from tillroll.sources.store import TableCheckError, TableStore, key_violations, null_violations
+from tillroll.sources.store import TableStore
 
 LINE_COLUMNS = schemas.ORDER_LINE_COLUMNS
 LINE_REQUIRED = ["order_id", "customer_id", "product_id", "quantity", "order_date"]
@@ -135,7 +135,7 @@ def append_incoming_lines(store: TableStore, incoming: DataFrame, table: str = "
     new_rows = _latest_per_order(typed_lines(good))
     if new_rows.limit(1).count() == 0:
         return store.read(table)
-    store.publish(table, current.unionByName(new_rows), key=["order_id"], required=LINE_REQUIRED)
+    store.append(table, new_rows, key=["order_id"], required=LINE_REQUIRED)
     return store.read(table)
 
 
@@ -164,17 +164,8 @@ def replace_table(store: TableStore, name: str, rows: DataFrame, key: list[str],
 
 def append_rows(store: TableStore, name: str, batch: DataFrame, key: list[str], required: list[str]) -> DataFrame:
     """Append ``batch`` to ``name``, refusing a batch that repeats a key (inside itself or
-    against stored rows) or holds a NULL required value."""
-    current = store.read(name)
-    if key_violations(batch, key):
-        raise TableCheckError(f"{name}: the batch repeats a key of {key}")
-    nulls = {c: n for c, n in null_violations(batch, required).items() if n}
-    if nulls:
-        raise TableCheckError(f"{name}: the batch has NULL required values {nulls}")
-    clashes = batch.select(*key).join(current.select(*key), key, "left_semi").limit(1).count()
-    if clashes:
-        raise TableCheckError(f"{name}: the batch holds keys already stored")
-    store.publish(name, current.unionByName(batch.select(*current.columns)), key=key, required=required)
+    against stored rows) or holds a NULL required value.  Only the batch is written."""
+    store.append(name, batch, key=key, required=required)
     return store.read(name)
 
 

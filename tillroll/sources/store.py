@@ -12,6 +12,10 @@ So:
 * a job may read a table and publish its replacement in one run, because the
   new version goes to a new folder.
 
+An *append* version holds only the rows it adds and carries an ``_append``
+marker; readers union it with the versions before it, back to the last full
+version.  So appending a small batch writes only the batch, not the table.
+
 Older versions are kept; nothing is deleted.
 """
 
@@ -23,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PUBLISHED_MARKER = "_published"
+APPEND_MARKER = "_append"
 
 
 class TableCheckError(ValueError):
@@ -79,21 +84,35 @@ class TableStore:
     def version_path(self, name: str, version: int) -> str:
         return f"{self.table_dir(name)}/v={version}"
 
+    def _has_marker(self, name: str, version: int, marker: str) -> bool:
+        fs, path = _fs(self.spark, f"{self.version_path(name, version)}/{marker}")
+        return bool(fs.exists(path))
+
+    def version_chain(self, name: str) -> list[int]:
+        """Published versions that make up the current table, newest first."""
+        published = [v for v, ok in self._list_versions(name) if ok]
+        chain: list[int] = []
+        for version in reversed(published):
+            chain.append(version)
+            if not self._has_marker(name, version, APPEND_MARKER):
+                break
+        return chain
+
     def read(self, name: str) -> DataFrame:
-        version = self.current_version(name)
-        if version is None:
+        chain = self.version_chain(name)
+        if not chain:
             raise FileNotFoundError(f"no published version of table {name!r} under {self.root}")
-        return self.spark.read.parquet(self.version_path(name, version))
+        return self.spark.read.parquet(*[self.version_path(name, v) for v in chain])
 
-    def publish(
-        self, name: str, df: DataFrame, key: list[str] | None = None, required: list[str] | None = None
-    ) -> int:
-        """Write ``df`` as the next version of ``name`` and publish it if its checks pass."""
+    def _mark(self, path: str, marker: str) -> None:
+        fs, target = _fs(self.spark, f"{path}/{marker}")
+        fs.create(target, True).close()
+
+    def _next_version(self, name: str) -> int:
         versions = self._list_versions(name)
-        version = (versions[-1][0] + 1) if versions else 1
-        path = self.version_path(name, version)
-        df.write.mode("errorifexists").parquet(path)
-        written = self.spark.read.parquet(path)
+        return (versions[-1][0] + 1) if versions else 1
+
+    def _check(self, name: str, written: DataFrame, key: list[str] | None, required: list[str] | None) -> None:
         if key:
             dups = key_violations(written, key)
             if dups:
@@ -102,6 +121,34 @@ class TableStore:
             nulls = {c: n for c, n in null_violations(written, required).items() if n}
             if nulls:
                 raise TableCheckError(f"{name}: NULL in required column(s) {nulls}; not published")
-        fs, marker = _fs(self.spark, f"{path}/{PUBLISHED_MARKER}")
-        fs.create(marker, True).close()
+
+    def publish(
+        self, name: str, df: DataFrame, key: list[str] | None = None, required: list[str] | None = None
+    ) -> int:
+        """Write ``df`` as the next full version of ``name`` and publish it if its checks pass."""
+        version = self._next_version(name)
+        path = self.version_path(name, version)
+        df.write.mode("errorifexists").parquet(path)
+        self._check(name, self.spark.read.parquet(path), key, required)
+        self._mark(path, PUBLISHED_MARKER)
+        return version
+
+    def append(
+        self, name: str, rows: DataFrame, key: list[str] | None = None, required: list[str] | None = None
+    ) -> int:
+        """Publish ``rows`` as an append version of ``name``; only the new rows are written.
+
+        The batch must not repeat a key, hold a NULL required value, or hold a
+        key already stored (checked with a semi-join on the key columns).
+        """
+        current = self.read(name)
+        version = self._next_version(name)
+        path = self.version_path(name, version)
+        rows.select(*current.columns).write.mode("errorifexists").parquet(path)
+        written = self.spark.read.parquet(path)
+        self._check(name, written, key, required)
+        if key and written.select(*key).join(current.select(*key), key, "left_semi").limit(1).count():
+            raise TableCheckError(f"{name}: the batch holds key values already stored; not published")
+        self._mark(path, APPEND_MARKER)
+        self._mark(path, PUBLISHED_MARKER)
         return version
