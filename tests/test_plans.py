@@ -34,3 +34,8 @@ def test_latest_line_uses_an_aggregate_not_a_sorted_window(spark, sf001):
     text = plan(jobs.latest_order_per_customer(spark, sf001))
     assert "Window" not in text
     assert "Aggregate" in text
+
+
+def test_top_customers_per_region_limited_before_the_shuffle(spark, sf001):
+    text = plan(jobs.top_customers_by_region(spark, sf001))
+    assert "WindowGroupLimit" in text

@@ -84,3 +84,17 @@ def test_append_writes_only_the_batch_and_refuses_known_keys(spark, scratch):
         store.append("t", spark.createDataFrame([(2, "again")], "id bigint, v string"), key=["id"])
     store.publish("t", spark.createDataFrame([(9, "z")], "id bigint, v string"), key=["id"])
     assert [r["id"] for r in store.read("t").collect()] == [9]
+
+
+def test_existing_view_wins(spark):
+    first = tables.create_view(spark, "view_test_numbers", "SELECT 1 AS n", temporary=True)
+    second = tables.create_view(spark, "view_test_numbers", "SELECT 2 AS n", temporary=True)
+    assert first.first()[0] == 1 and second.first()[0] == 1
+
+
+def test_script_file(spark, scratch):
+    path = f"{scratch}/script.sql"
+    with open(path, "w") as handle:
+        handle.write("SELECT 1 AS a; -- one\nSELECT 'x;y' AS b;\n")
+    result = sqlrun.run_script_file(spark, path)
+    assert [tuple(r) for r in result.summary.collect()] == [(1, "query", 1), (2, "query", 1)]

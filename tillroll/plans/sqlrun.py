@@ -87,6 +87,11 @@ def split_statements(script: str) -> list[str]:
     return statements
 
 
+def read_script(spark: SparkSession, path: str) -> str:
+    """The text of a SQL script file on any file system Spark can read."""
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
 @dataclass
 class ScriptResult:
     summary: DataFrame
@@ -114,3 +119,8 @@ def run_script(spark: SparkSession, script: str, params: dict | None = None) ->
             rows.append((no, "command", None))
     summary = spark.createDataFrame(rows, "statement_no bigint, kind string, row_count bigint")
     return ScriptResult(summary, results)
+
+
+def run_script_file(spark: SparkSession, path: str, params: dict | None = None) -> ScriptResult:
+    """Run the SQL script stored at ``path`` (see :func:`run_script`)."""
+    return run_script(spark, read_script(spark, path), params)

@@ -217,9 +217,18 @@ def sales_catalog(spark: SparkSession, raw_dir: str, location: str, name: str |
     return db
 
 
-def create_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
-    """Create a stored view if it does not exist (an existing one wins) and read it."""
-    spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {sql}")
+def create_view(spark: SparkSession, name: str, sql: str, temporary: bool = False) -> DataFrame:
+    """Create a view if it does not exist (an existing one wins) and read it.
+
+    Stored views live in the catalog; temporary views live in the session.
+    Spark has no ``IF NOT EXISTS`` for temporary views, so their existence is
+    checked in the catalog first.
+    """
+    if temporary:
+        if not spark.catalog.tableExists(name):
+            spark.sql(sql).createTempView(name)
+    else:
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {sql}")
     return spark.table(name)
 
 
