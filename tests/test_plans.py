@@ -39,3 +39,8 @@ def test_latest_line_uses_an_aggregate_not_a_sorted_window(spark, sf001):
 def test_top_customers_per_region_limited_before_the_shuffle(spark, sf001):
     text = plan(jobs.top_customers_by_region(spark, sf001))
     assert "WindowGroupLimit" in text
+
+
+def test_order_details_cuts_each_customer_before_joining_the_list(spark, sf001):
+    text = plan(jobs.order_details(spark, sf001))
+    assert text.count("WindowGroupLimit") >= 2

@@ -40,6 +40,7 @@ CASES = {
     "order_revenue_preview": orders.ORDER_REVENUE_PREVIEW_SQL,
     "daily_sales": orders.DAILY_SALES_SQL,
     "late_line_counts": orders.LATE_LINE_COUNTS_SQL,
+    "weekday_sales": orders.WEEKDAY_SALES_SQL,
     "revenue_by_region": regions.REVENUE_BY_REGION_SQL,
     "region_month_revenue": regions.REGION_MONTH_REVENUE_SQL,
     "region_category_revenue": regions.REGION_CATEGORY_REVENUE_SQL,
@@ -69,7 +70,7 @@ CASES = {
 ORDERED = {
     "order_counts_by_customer", "customer_segments", "avg_order_value", "top_avg_order_value", "top_customers",
     "units_by_product", "high_volume_products", "top_products", "revenue_by_category", "category_performance",
-    "recent_orders", "order_details", "order_revenue_preview", "daily_sales", "late_line_counts", "revenue_by_region",
+    "recent_orders", "order_details", "order_revenue_preview", "daily_sales", "late_line_counts", "weekday_sales", "revenue_by_region",
     "monthly_sales", "monthly_revenue_change", "monthly_growth", "running_sales_total", "monthly_kpis",
     "new_vs_returning_by_month", "monthly_cohort_retention", "check_not_null", "segment_counts", "top_products_by_category",
     "top_customers_by_region", "category_month_revenue", "category_running_total",

@@ -211,6 +211,10 @@ def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.daily_sales(_sales(spark, tables_dir))
 
 
+def weekday_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders.weekday_sales(_sales(spark, tables_dir))
+
+
 def late_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.late_line_counts(_sales(spark, tables_dir))
 

@@ -40,13 +40,19 @@ ORDER BY order_date DESC, order_id DESC LIMIT 10
 
 
 def order_details(sales: SalesData, n: int = 10) -> DataFrame:
-    """The ``n`` smallest-order_id valid lines of listed customers and catalogue products, with names."""
+    """The ``n`` smallest-order_id valid lines of listed customers and catalogue products, with names.
+
+    Any line among the overall first ``n`` is among its own customer's first
+    ``n``, so each customer is cut to ``n`` lines first (a per-partition limit
+    before the shuffle, so a very large customer costs nothing extra); only
+    then is the customer list joined, with at most ``n`` rows per customer.
+    """
     listed = sales.customers.select("customer_id")
     known = sales.products_for_join().select("product_id")
-    rows = sales.line_rows.select(*ORDER_COLUMNS).join(known, "product_id", "left_semi").join(
-        listed, "customer_id", "left_semi"
-    )
-    first = first_n_lines(rows, [F.asc("order_id")], n)
+    rows = sales.line_rows.select(*ORDER_COLUMNS).join(known, "product_id", "left_semi")
+    per_customer = Window.partitionBy("customer_id").orderBy("order_id")
+    cut = rows.withColumn("_rank", F.dense_rank().over(per_customer)).where(F.col("_rank") <= n).drop("_rank")
+    first = first_n_lines(cut.join(listed, "customer_id", "left_semi"), [F.asc("order_id")], n)
     # At most n rows, so this side is broadcast to the customer list.
     named = F.broadcast(first).join(sales.customers.select("customer_id", "customer_name"), "customer_id")
     named = named.join(sales.products_for_join().select("product_id", "product_name"), "product_id")
@@ -164,3 +170,36 @@ SELECT month, CAST(count(*) AS BIGINT) AS lines,
        CAST(floor(max(delay) / 86400000000) AS BIGINT) AS max_delay_days
 FROM d GROUP BY month ORDER BY month
 """
+
+
+def weekday_sales(sales: SalesData) -> DataFrame:
+    """Valid lines, revenue and share of revenue per day of the week (1 = Monday).
+
+    Shows the weekly rhythm of the shop (weekends are busier); one small
+    aggregate over the lines, with the share taken over the seven rows.
+    """
+    lines = lines_with_revenue(sales).withColumn("weekday", F.weekday("order_date") + 1)
+    per_day = lines.groupBy("weekday").agg(
+        F.date_format(F.min("order_date"), "EEEE").alias("day_name"),
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.sum("revenue").cast(AMOUNT_TYPE).alias("revenue"),
+    )
+    total = F.sum("revenue").over(Window.partitionBy())  # seven rows
+    return per_day.select(
+        F.col("weekday").cast("bigint").alias("weekday"),
+        "day_name",
+        "lines",
+        "revenue",
+        F.round(F.col("revenue") * 100 / total, 2).cast("decimal(5,2)").alias("revenue_share_pct"),
+    ).orderBy("weekday")
+
+
+WEEKDAY_SALES_SQL = SALES_SQL + """
+, l AS (SELECT isodow(v.order_date) AS weekday, v.order_date, CAST(v.quantity * p.price AS DECIMAL(38,2)) AS revenue
+        FROM valid_lines v LEFT JOIN catalogue p ON v.product_id = p.product_id),
+d AS (SELECT weekday, dayname(min(order_date)) AS day_name, CAST(count(*) AS BIGINT) AS lines,
+             CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue FROM l GROUP BY weekday)
+SELECT CAST(weekday AS BIGINT) AS weekday, day_name, lines, revenue,
+       CAST(round(revenue * 100 / sum(revenue) OVER (), 2) AS DECIMAL(5,2)) AS revenue_share_pct
+FROM d ORDER BY weekday
+"""
