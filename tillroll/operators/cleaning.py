@@ -54,12 +54,12 @@ def is_valid_line() -> Column:
 def one_per_order(lines: DataFrame) -> DataFrame:
     """Keep one row per order_id (copies are identical, so any copy will do).
 
-    order_id is almost unique, so a map-side partial aggregation would hash
-    every row and remove almost nothing.  Hash-partitioning on the key first
-    sends each row through the shuffle once and de-duplicates after it, in
-    parallel; the key spreads evenly, so no task gets a hot key.
+    The de-duplicating aggregate runs a partial step on every map partition
+    before the shuffle, so even if one line were re-sent so often that its
+    copies made up a large share of the table, each partition would send it
+    once: copies never pile up in a single task.
     """
-    return lines.repartition(LINE_KEY).dropDuplicates([LINE_KEY])
+    return lines.dropDuplicates([LINE_KEY])
 
 
 def dedupe_order_lines(raw_lines: DataFrame) -> DataFrame:

@@ -1,36 +1,29 @@
 """Order-line reports: newest lines, named lines, latest line per buyer,
 order-level revenue, daily figures and arrival delays.
 
-Top-n reports rank the valid rows *before* removing repeats: exact copies
-tie in ``dense_rank``, so keeping ranks up to n and then de-duplicating the
-few kept rows gives exactly n lines, and the per-partition part of the rank
-limit runs before any shuffle.  No full-table de-duplication is needed.
+Top-n reports keep each partition's first n distinct lines before anything
+is shuffled (:mod:`tillroll.operators.topn`), so they need no full-table
+de-duplication and a heavily re-sent line cannot crowd one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import MICROS_PER_DAY, day_start_micros, month_label
 from tillroll.functions.money import AMOUNT_TYPE
 from tillroll.operators.sales import SALES_SQL, SalesData, lines_with_revenue, revenue_lines
+from tillroll.operators.topn import first_distinct_lines
 
 ORDER_COLUMNS = ["order_id", "customer_id", "product_id", "quantity", "order_date"]
 REVENUE_COLUMNS = ["order_id", "customer_id", "product_id", "order_date", "category", "price", "quantity", "revenue"]
 
 
-def first_n_lines(rows: DataFrame, order: list[Column], n: int) -> DataFrame:
-    """The first ``n`` distinct order lines of ``rows`` in ``order`` (which must end in order_id)."""
-    w = Window.orderBy(*order)
-    kept = rows.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= n).drop("_rank")
-    return kept.dropDuplicates(["order_id"]).orderBy(*order)
-
-
 def recent_orders(sales: SalesData, n: int = 10) -> DataFrame:
     """The ``n`` valid lines with the latest order date, larger order_id first among equal days."""
-    order = [F.desc("order_date"), F.desc("order_id")]
-    return first_n_lines(sales.line_rows.select(*ORDER_COLUMNS), order, n)
+    order = [("order_date", False), ("order_id", False)]
+    return first_distinct_lines(sales.line_rows.select(*ORDER_COLUMNS), order, n)
 
 
 RECENT_ORDERS_SQL = SALES_SQL + """
@@ -43,16 +36,17 @@ def order_details(sales: SalesData, n: int = 10) -> DataFrame:
     """The ``n`` smallest-order_id valid lines of listed customers and catalogue products, with names.
 
     Any line among the overall first ``n`` is among its own customer's first
-    ``n``, so each customer is cut to ``n`` lines first (a per-partition limit
-    before the shuffle, so a very large customer costs nothing extra); only
-    then is the customer list joined, with at most ``n`` rows per customer.
+    ``n``.  The de-duplicated lines are cut to ``n`` per customer first (with a
+    per-partition limit before the shuffle, so a very large customer costs
+    nothing extra) and only then joined to the customer list, with at most
+    ``n`` rows per customer.
     """
     listed = sales.customers.select("customer_id")
     known = sales.products_for_join().select("product_id")
-    rows = sales.line_rows.select(*ORDER_COLUMNS).join(known, "product_id", "left_semi")
+    rows = sales.lines.select(*ORDER_COLUMNS).join(known, "product_id", "left_semi")
     per_customer = Window.partitionBy("customer_id").orderBy("order_id")
-    cut = rows.withColumn("_rank", F.dense_rank().over(per_customer)).where(F.col("_rank") <= n).drop("_rank")
-    first = first_n_lines(cut.join(listed, "customer_id", "left_semi"), [F.asc("order_id")], n)
+    cut = rows.withColumn("_rank", F.row_number().over(per_customer)).where(F.col("_rank") <= n).drop("_rank")
+    first = cut.join(listed, "customer_id", "left_semi").orderBy("order_id").limit(n)
     # At most n rows, so this side is broadcast to the customer list.
     named = F.broadcast(first).join(sales.customers.select("customer_id", "customer_name"), "customer_id")
     named = named.join(sales.products_for_join().select("product_id", "product_name"), "product_id")
@@ -108,8 +102,10 @@ SELECT order_id, customer_id, product_id, order_date, category, price, quantity,
 def order_revenue_preview(sales: SalesData, n: int = 10) -> DataFrame:
     """The first ``n`` revenue lines by order_id."""
     known = sales.products_for_join().select("product_id", "category", "price")
-    rows = sales.line_rows.join(known, "product_id", "inner")
-    first = first_n_lines(rows, [F.asc("order_id")], n)
+    rows = sales.line_rows.join(known, "product_id", "inner").select(
+        "order_id", "customer_id", "product_id", "order_date", "category", "price", "quantity"
+    )
+    first = first_distinct_lines(rows, [("order_id", True)], n)
     with_revenue = first.withColumn("revenue", (F.col("quantity") * F.col("price")).cast(AMOUNT_TYPE))
     return with_revenue.select(*REVENUE_COLUMNS).orderBy("order_id")
 
