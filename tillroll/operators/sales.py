@@ -61,6 +61,18 @@ class SalesData:
         """Wrap tables that are already clean, such as the output of the load job."""
         return cls(lines, products, customers)
 
+    def persisted(self) -> "SalesData":
+        """A copy whose cleaned lines are cached, for running many reports in one session.
+
+        Cached blocks lost with an executor are recomputed from the lineage;
+        call :meth:`release` when done.
+        """
+        lines = self.lines.persist()
+        return SalesData(lines, self.products, self.customers, lines, self._products_for_join)
+
+    def release(self) -> None:
+        self.lines.unpersist()
+
     @property
     def spark(self) -> SparkSession:
         return self.lines.sparkSession

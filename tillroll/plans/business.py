@@ -29,9 +29,13 @@ QUESTIONS = [
 def business_questions(spark: SparkSession, sales: SalesData, store: TableStore) -> DataFrame:
     """Answer the ten questions, publish each answer table and list them with row counts."""
     rows = []
-    for no, (name, title, build) in enumerate(QUESTIONS, start=1):
-        version = store.publish(name, build(sales))
-        rows.append((no, name, title, store.version_path(name, version), store.read(name).count()))
+    shared = sales.persisted()  # ten reports read the same cleaned lines
+    try:
+        for no, (name, title, build) in enumerate(QUESTIONS, start=1):
+            version = store.publish(name, build(shared))
+            rows.append((no, name, title, store.version_path(name, version), store.read(name).count()))
+    finally:
+        shared.release()
     return spark.createDataFrame(
         rows, "question_no bigint, table_name string, question string, path string, row_count bigint"
     )

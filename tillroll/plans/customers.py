@@ -82,9 +82,10 @@ def above_average_customers(sales: SalesData) -> DataFrame:
     """Listed customers whose spend is strictly above the mean spend of all buyers.
 
     The comparison ``spend * buyers > total`` is exact; the two totals come
-    from one scalar subquery over the per-buyer spend.
+    from one scalar subquery over the per-buyer spend, which is checkpointed
+    first so the lines are aggregated once, not once per use.
     """
-    spend = buyer_spend(sales).where(F.col("total_spend").isNotNull())
+    spend = buyer_spend(sales).where(F.col("total_spend").isNotNull()).checkpoint(eager=True)
     stats = spend.select(
         F.struct(F.sum("total_spend").alias("total"), F.count(F.lit(1)).alias("buyers")).alias("s")
     ).scalar()
