@@ -4,7 +4,7 @@ import pytest
 
 from tillroll import jobs
 from tillroll.plans import customers, generate, orders, products, quality, regions, tables, trends
-from tillroll.sources import lineitem
+from tillroll.sources import lineitem, raw
 
 from oracle import duck, same_rows
 
@@ -65,6 +65,17 @@ CASES = {
     "append_incoming_lines": tables.APPEND_INCOMING_LINES_SQL,
     "merge_incoming_lines": tables.MERGE_INCOMING_LINES_SQL,
     "table_append": tables.APPEND_INCOMING_LINES_SQL,
+    "scan_order_lines": raw.SCAN_ORDER_LINES_SQL,
+    "scan_customers": raw.SCAN_CUSTOMERS_SQL,
+    "scan_products": raw.SCAN_PRODUCTS_SQL,
+    "view_create": tables.VIEW_CREATE_SQL,
+    "table_replace": tables.TABLE_REPLACE_SQL,
+    "table_update": tables.TABLE_UPDATE_SQL,
+    "table_inventory": tables.TABLE_INVENTORY_SQL,
+    "generate_and_load_sales_data": generate.GENERATE_AND_LOAD_SALES_DATA_SQL,
+    "sql_query": jobs.SQL_QUERY_SQL,
+    "sql_execute": jobs.SQL_EXECUTE_SQL,
+    "sql_script": jobs.SQL_SCRIPT_SQL,
 }
 
 ORDERED = {
@@ -73,7 +84,7 @@ ORDERED = {
     "recent_orders", "order_details", "order_revenue_preview", "daily_sales", "late_line_counts", "weekday_sales", "revenue_by_region",
     "monthly_sales", "monthly_revenue_change", "monthly_growth", "running_sales_total", "monthly_kpis",
     "new_vs_returning_by_month", "monthly_cohort_retention", "check_not_null", "segment_counts", "top_products_by_category",
-    "top_customers_by_region", "category_month_revenue", "category_running_total",
+    "top_customers_by_region", "category_month_revenue", "category_running_total", "sql_script",
 }
 
 

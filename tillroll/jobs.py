@@ -389,6 +389,16 @@ def business_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CUSTOMERS_BY_REGION_QUERY = "SELECT customer_name, region FROM customers WHERE region = :region"
 BULK_LINES_STATEMENT = "CREATE TABLE bulk_lines AS SELECT * FROM order_lines WHERE quantity >= :min_qty"
+# DuckDB statements of what the SQL jobs return, used by the tests.
+SQL_QUERY_SQL = "SELECT customer_name, region FROM customers WHERE region = 'North'"
+SQL_EXECUTE_SQL = "SELECT * FROM order_lines WHERE quantity >= 5"
+SQL_SCRIPT_SQL = """
+SELECT * FROM (VALUES (1, 'query', 1), (2, 'command', NULL), (3, 'query', 1), (4, 'command', NULL), (5, 'query', 1))
+    AS s(statement_no, kind, row_count)
+UNION ALL
+SELECT 6, 'query', count(*) FROM (SELECT DISTINCT region FROM customers WHERE coalesce(region, '') <> 'a;b')
+"""
+
 SALES_SCRIPT = """
 -- Line counts before and after building a table of bulk lines.
 SELECT count(*) AS lines FROM order_lines;

@@ -202,3 +202,10 @@ def generate_and_load_sales_data(
     )
     rows = [(name, store.read(name).count()) for name in ("customers", "products", "orders")]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+GENERATE_AND_LOAD_SALES_DATA_SQL = """
+SELECT 'customers' AS table_name, count(DISTINCT customer_id) AS row_count FROM customers
+UNION ALL SELECT 'products', count(DISTINCT product_id) FROM products
+UNION ALL SELECT 'orders', count(DISTINCT order_id) FROM order_lines
+"""

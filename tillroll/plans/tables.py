@@ -306,3 +306,30 @@ SELECT 'order_lines', (SELECT count(*) FROM order_lines), (SELECT count(*) FROM
        (SELECT count(*) FROM o_ok WHERE customer_id NOT IN (SELECT customer_id FROM c_ok)
                                    OR product_id NOT IN (SELECT product_id FROM p_ok))
 """
+
+VIEW_CREATE_SQL = """
+WITH l AS (""" + _VALID_TYPED.format(t="order_lines") + """)
+SELECT l.order_id, l.customer_id, l.product_id, l.order_date, p.category, CAST(p.price AS DECIMAL(12,2)) AS price,
+       l.quantity, CAST(l.quantity * CAST(p.price AS DECIMAL(12,2)) AS DECIMAL(38,2)) AS revenue
+FROM l JOIN products p ON l.product_id = p.product_id
+"""
+
+TABLE_REPLACE_SQL = """
+SELECT product_id, product_name, category, CAST(price AS DECIMAL(12,2)) AS price FROM products
+"""
+
+TABLE_UPDATE_SQL = """
+SELECT product_id, product_name, category,
+       CASE WHEN category = 'Books'
+            THEN CAST(round(CAST(price AS DECIMAL(12,2)) * 1.10, 2) AS DECIMAL(12,2))
+            ELSE CAST(price AS DECIMAL(12,2)) END AS price
+FROM products
+"""
+
+TABLE_INVENTORY_SQL = """
+SELECT 'customers' AS table_name, 'table' AS kind, count(*) AS row_count FROM customers
+UNION ALL SELECT 'incoming_lines', 'table', count(*) FROM incoming_lines
+UNION ALL SELECT 'order_lines', 'table', count(*) FROM order_lines
+UNION ALL SELECT 'products', 'table', count(*) FROM products
+UNION ALL SELECT 'vw_order_revenue', 'view', count(*) FROM (""" + VIEW_CREATE_SQL + """)
+"""

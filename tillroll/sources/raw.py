@@ -71,3 +71,24 @@ def scan_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product catalogue with the price as an exact DECIMAL(12,2)."""
     raw = raw_products(spark, tables_dir)
     return raw.select("product_id", "product_name", "category", to_price("price").alias("price"))
+
+
+# DuckDB statements of the typed scans over the raw files, used by the tests.
+SCAN_ORDER_LINES_SQL = """
+SELECT order_id, customer_id, product_id, quantity,
+       CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) END AS order_date,
+       order_date AS order_date_raw, loaded_at
+FROM order_lines
+"""
+
+SCAN_CUSTOMERS_SQL = """
+SELECT customer_id, customer_name, region,
+       CASE WHEN regexp_full_match(signup_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(signup_date, '%Y-%m-%d') AS DATE) END AS signup_date
+FROM customers
+"""
+
+SCAN_PRODUCTS_SQL = """
+SELECT product_id, product_name, category, CAST(price AS DECIMAL(12,2)) AS price FROM products
+"""
