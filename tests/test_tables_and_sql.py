@@ -98,3 +98,15 @@ def test_script_file(spark, scratch):
         handle.write("SELECT 1 AS a; -- one\nSELECT 'x;y' AS b;\n")
     result = sqlrun.run_script_file(spark, path)
     assert [tuple(r) for r in result.summary.collect()] == [(1, "query", 1), (2, "query", 1)]
+
+
+def test_reports_from_loaded_lines_equal_reports_from_raw_lines(spark, sf0001, scratch):
+    from tillroll.operators.sales import SalesData
+    from tillroll.plans import customers, products, trends
+
+    store = TableStore(spark, scratch)
+    tables.load_sales_tables(spark, sf0001, store)
+    raw_sales = SalesData.from_raw(spark, sf0001)
+    loaded = SalesData.with_loaded_lines(spark, sf0001, store.read("order_lines"))
+    for report in (trends.monthly_kpis, customers.customer_summary, products.product_summary, trends.running_sales_total):
+        assert sorted(map(tuple, report(loaded).collect())) == sorted(map(tuple, report(raw_sales).collect()))

@@ -56,6 +56,17 @@ class SalesData:
         )
         return cls(lines, products, customers, rows)
 
+    @classmethod
+    def with_loaded_lines(cls, spark: SparkSession, tables_dir: str, loaded_lines: DataFrame) -> "SalesData":
+        """Raw dimensions with order lines that are already valid and unique per order_id.
+
+        The order-line table written by the load job holds exactly the valid
+        lines once each, so reports over it skip the de-duplicating shuffle:
+        clean the lines once, then run every report from the clean table.
+        """
+        raw_sales = cls.from_raw(spark, tables_dir)
+        return cls(loaded_lines, raw_sales.products, raw_sales.customers, loaded_lines)
+
     @classmethod
     def from_tables(cls, lines: DataFrame, products: DataFrame, customers: DataFrame) -> "SalesData":
         """Wrap tables that are already clean, such as the output of the load job."""
