@@ -35,6 +35,7 @@ def test_customer_spend_survives_a_restart(spark, sf0001, scratch):
     for folder, part in parts[:2]:
         part.coalesce(1).write.parquet(folder)
     run()  # first run sees half of the files, then stops
+    st.compact_result(spark, paths.output, ["customer_id"])  # fold the first batches into a table
     for folder, part in parts[2:]:
         part.coalesce(1).write.parquet(folder)
     run()  # restarted from the checkpoint

@@ -34,6 +34,7 @@ from tillroll.functions.money import AMOUNT_TYPE
 from tillroll.operators.cleaning import is_valid_line, line_failure
 from tillroll.operators.joins import broadcast_if_bounded
 from tillroll.plans.tables import typed_lines
+from tillroll.sources.store import TableStore
 
 DEDUPE_DELAY = "1 day"
 
@@ -87,14 +88,51 @@ def start_update_stream(aggregated: DataFrame, paths: StreamPaths, available_now
     return writer.start()
 
 
-def latest_result(spark: SparkSession, output: str, key: list[str], schema: str) -> DataFrame:
-    """The newest row per key from a batch-keyed result log (empty with ``schema`` before any batch)."""
+def _newest_per_key(log: DataFrame, key: list[str]) -> DataFrame:
+    newest = log.groupBy(*key).agg(F.max("batch_id").alias("batch_id"))
+    return log.join(newest, [*key, "batch_id"], "left_semi")
+
+
+def _compacted(spark: SparkSession, output: str) -> TableStore:
+    return TableStore(spark, f"{output}_compacted")
+
+
+def compact_result(spark: SparkSession, output: str, key: list[str]) -> int | None:
+    """Publish the newest row per key as a table version; later reads start from it.
+
+    Returns the last batch id folded in (None before any batch).  The log is
+    kept; reads after compaction only scan batches newer than that id, which
+    the ``batch_id`` partition column prunes.
+    """
+    current = _current_log(spark, output, key)
+    if current is None:
+        return None
+    fixed = current.checkpoint(eager=True)
+    upto = fixed.agg(F.max("batch_id")).first()[0]
+    if upto is not None:
+        _compacted(spark, output).publish("result", fixed, key=key)
+    return upto
+
+
+def _current_log(spark: SparkSession, output: str, key: list[str]) -> DataFrame | None:
+    store = _compacted(spark, output)
+    base = store.read("result") if store.exists("result") else None
     try:
         log = spark.read.parquet(output)
     except Exception:  # no batch written yet
+        return base
+    if base is not None:
+        upto = base.agg(F.max("batch_id")).first()[0]
+        log = base.unionByName(log.where(F.col("batch_id") > F.lit(upto)))
+    return _newest_per_key(log, key)
+
+
+def latest_result(spark: SparkSession, output: str, key: list[str], schema: str) -> DataFrame:
+    """The newest row per key (empty with ``schema`` before any batch)."""
+    current = _current_log(spark, output, key)
+    if current is None:
         return spark.createDataFrame([], schema)
-    newest = log.groupBy(*key).agg(F.max("batch_id").alias("batch_id"))
-    return log.join(newest, [*key, "batch_id"], "left_semi").drop("batch_id")
+    return current.drop("batch_id")
 
 
 # --- the aggregating streams ---------------------------------------------------
