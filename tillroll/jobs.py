@@ -370,6 +370,7 @@ def table_update(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def view_create(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the reusable order-revenue view over the sales catalog if absent, and read it."""
     db = tables.sales_catalog(spark, tables_dir, new_work_dir(spark, "view_create"))
     return tables.create_order_revenue_view(spark, db)
 
@@ -381,6 +382,7 @@ def table_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def business_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer the ten business questions, write each answer as a table, and list them."""
     store = TableStore(spark, new_work_dir(spark, "business_questions"))
     return business.business_questions(spark, _sales(spark, tables_dir), store)
 
@@ -413,11 +415,13 @@ SELECT region, n FROM per_region WHERE coalesce(region, '') <> 'a;b' ORDER BY n
 
 
 def sql_query(spark: SparkSession, tables_dir: str, region: str = "North") -> DataFrame:
+    """Customers of one region through a SQL query with a bound parameter."""
     raw.raw_customers(spark, tables_dir).createOrReplaceTempView("customers")
     return sqlrun.run_query(spark, CUSTOMERS_BY_REGION_QUERY, {"region": region})
 
 
 def sql_execute(spark: SparkSession, tables_dir: str, min_qty: int = 5) -> DataFrame:
+    """Create a table of bulk lines with a parameterised statement and read it back."""
     db = tables.sales_catalog(spark, tables_dir, new_work_dir(spark, "sql_execute"))
     with sqlrun.current_database(spark, db):
         sqlrun.execute(spark, BULK_LINES_STATEMENT, {"min_qty": min_qty})
@@ -425,6 +429,7 @@ def sql_execute(spark: SparkSession, tables_dir: str, min_qty: int = 5) -> DataF
 
 
 def sql_script(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run a script over the sales tables statement by statement and summarise each statement."""
     db = tables.sales_catalog(spark, tables_dir, new_work_dir(spark, "sql_script"))
     with sqlrun.current_database(spark, db):
         return sqlrun.run_script(spark, SALES_SCRIPT).summary

@@ -174,10 +174,12 @@ def monthly_sales_trend(sales: SalesData) -> DataFrame:
     )
     denom = (F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")).cast("double")
     numer = (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")).cast("double")
-    slope = F.when(denom == 0, F.lit(0.0)).otherwise(numer / denom)
-    fitted = s.withColumn("slope", slope).withColumn(
-        "intercept", (F.col("sy").cast("double") - F.col("slope") * F.col("sx").cast("double")) / F.col("n").cast("double")
+    has_points = F.col("n") > 0
+    slope = F.when(has_points & (denom == 0), F.lit(0.0)).when(has_points, numer / denom)
+    intercept = F.when(
+        has_points, (F.col("sy").cast("double") - F.col("slope") * F.col("sx").cast("double")) / F.col("n").cast("double")
     )
+    fitted = s.withColumn("slope", slope).withColumn("intercept", intercept)
     next_x = (F.col("m1") - F.col("m0") + 1).cast("double")
     return fitted.select(
         "slope",
