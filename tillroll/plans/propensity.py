@@ -96,10 +96,12 @@ def fit_cell_rates(daily: DataFrame, cutoff: Column, horizon_days: int) -> DataF
 
 
 def _scored(profiles: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each profile with its cell's rate; a cell unseen in training gets the overall rate."""
     # The rate table has at most 5 x 5 x 3 rows, so it is broadcast.
-    cells = F.broadcast(rates.select(*CELL, "propensity", "overall_rate"))
+    cells = F.broadcast(rates.select(*CELL, "propensity"))
+    overall = rates.select(F.max("overall_rate")).scalar()
     return profiles.join(cells, CELL, "left").withColumn(
-        "propensity", F.coalesce("propensity", "overall_rate").cast("double")
+        "propensity", F.coalesce(F.col("propensity"), overall).cast("double")
     )
 
 
