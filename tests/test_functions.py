@@ -59,3 +59,22 @@ def test_split_statements_respects_quotes_and_comments():
         "INSERT INTO z VALUES ('it''s;fine')",
         'SELECT "q;uoted" FROM `we;ird`',
     ]
+
+
+def test_generated_tables_do_not_depend_on_partitioning(spark, sf0001):
+    from tillroll.plans import generate
+    from tillroll.sources import raw
+
+    def run(partitions):
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        lines = raw.raw_order_lines(spark, sf0001).repartition(partitions)
+        customers = raw.raw_customers(spark, sf0001).repartition(partitions)
+        products = raw.raw_products(spark, sf0001)
+        orders = sorted(map(tuple, generate.generate_orders(lines, customers, products).collect()))
+        people = sorted(map(tuple, generate.generate_customers(customers).collect()))
+        return orders, people
+
+    try:
+        assert run(3) == run(11)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
