@@ -110,3 +110,31 @@ def test_reports_from_loaded_lines_equal_reports_from_raw_lines(spark, sf0001, s
     loaded = SalesData.with_loaded_lines(spark, sf0001, store.read("order_lines"))
     for report in (trends.monthly_kpis, customers.customer_summary, products.product_summary, trends.running_sales_total):
         assert sorted(map(tuple, report(loaded).collect())) == sorted(map(tuple, report(raw_sales).collect()))
+
+
+def test_period_filter_reaches_the_scan_and_matches_a_later_filter(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from tillroll.operators.sales import SalesData
+    from tillroll.plans import trends
+
+    period = SalesData.from_raw(spark, sf0001, start="2025-10-01", end="2025-12-31")
+    got = [tuple(r) for r in trends.monthly_kpis(period).collect()]
+    whole = trends.monthly_kpis(SalesData.from_raw(spark, sf0001))
+    expected = [tuple(r) for r in whole.where(F.col("month").between("2025-10", "2025-12")).collect()]
+    assert got == expected
+    text = period.lines._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(order_date,2025-10-01)" in text
+
+
+def test_month_partitioned_lines_prune_folders(spark, sf0001, scratch):
+    from pyspark.sql import functions as F
+
+    store = TableStore(spark, scratch)
+    tables.load_sales_tables(spark, sf0001, store, partition_lines_by_month=True)
+    lines = store.read("order_lines")
+    assert "order_month" in lines.columns
+    december = lines.where(F.col("order_month") == "2025-12")
+    text = december._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_month" in text
+    assert december.count() == lines.where(F.month("order_date") == 12).count()

@@ -41,9 +41,17 @@ class SalesData:
             self.line_rows = self.lines
 
     @classmethod
-    def from_raw(cls, spark: SparkSession, tables_dir: str) -> "SalesData":
-        """Clean view of the raw tables: valid, de-duplicated lines and typed dimensions."""
-        raw_lines = raw.raw_order_lines(spark, tables_dir)
+    def from_raw(
+        cls, spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None
+    ) -> "SalesData":
+        """Clean view of the raw tables: valid, de-duplicated lines and typed dimensions.
+
+        ``start`` and ``end`` (``yyyy-MM-dd``, both included) limit the lines to
+        a period.  Valid dates are exactly ISO text, so the range is compared
+        on the stored text and pushed into the Parquet scan, which skips row
+        groups and files outside it.
+        """
+        raw_lines = within_period(raw.raw_order_lines(spark, tables_dir), start, end)
         lines = valid_lines(raw_lines)
         rows = valid_line_rows(raw_lines)
         products = raw.raw_products(spark, tables_dir).select(
@@ -104,6 +112,15 @@ class SalesData:
         return self._products_for_join
 
 
+def within_period(lines: DataFrame, start: str | None, end: str | None, column: str = "order_date") -> DataFrame:
+    """Rows whose ISO order-date text lies in [start, end]; no filter when both are None."""
+    if start is not None:
+        lines = lines.where(F.col(column) >= F.lit(start))
+    if end is not None:
+        lines = lines.where(F.col(column) <= F.lit(end))
+    return lines
+
+
 def revenue_lines(sales: SalesData, extra_product_cols: tuple[str, ...] = ("category",)) -> DataFrame:
     """Valid lines whose product is known, with price and revenue."""
     cols = ["product_id", "price", *extra_product_cols]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions.dates import iso_date
+from tillroll.functions.dates import iso_date, month_label
 from tillroll.functions.money import PRICE_TYPE, to_price
 from tillroll.operators.cleaning import first_failure, is_valid_line, line_failure, one_per_order
 from tillroll.operators.joins import broadcast_if_bounded
@@ -61,13 +61,19 @@ def _split(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return fixed.where(F.col("reason").isNull()).drop("reason"), fixed.where(F.col("reason").isNotNull())
 
 
-def load_sales_tables(spark: SparkSession, raw_dir: str, store: TableStore) -> DataFrame:
+def load_sales_tables(
+    spark: SparkSession, raw_dir: str, store: TableStore, partition_lines_by_month: bool = False
+) -> DataFrame:
     """Load raw customers, products and order lines into typed, checked tables.
 
     Exact repeats are dropped; rows failing a required-value or date check go
     to ``<table>_quarantine`` with their first failing reason.  Orphan lines
     (unknown customer or product) still load and are counted.  Returns one row
     per table with rows read, loaded and quarantined and the orphan count.
+
+    With ``partition_lines_by_month`` the loaded lines get an ``order_month``
+    (``yyyy-MM``) column and one folder per month, so reports over a period
+    read only its months.
     """
     sources = {
         "customers": (raw.raw_customers(spark, raw_dir), _customer_failure(), ["customer_id"],
@@ -87,7 +93,12 @@ def load_sales_tables(spark: SparkSession, raw_dir: str, store: TableStore) -> D
     for name, (source, failure, key, required) in sources.items():
         tagged = source.distinct().withColumn("reason", failure)
         good, bad = _split(tagged)
-        store.publish(name, typers[name](good), key=key, required=required)
+        typed = typers[name](good)
+        partition_by = None
+        if name == "order_lines" and partition_lines_by_month:
+            typed = typed.withColumn("order_month", month_label("order_date"))
+            partition_by = ["order_month"]
+        store.publish(name, typed, key=key, required=required, partition_by=partition_by)
         store.publish(f"{name}_quarantine", bad)
         stats[name] = [source.count(), store.read(name).count(), store.read(f"{name}_quarantine").count()]
 

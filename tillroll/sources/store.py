@@ -123,12 +123,24 @@ class TableStore:
                 raise TableCheckError(f"{name}: NULL in required column(s) {nulls}; not published")
 
     def publish(
-        self, name: str, df: DataFrame, key: list[str] | None = None, required: list[str] | None = None
+        self,
+        name: str,
+        df: DataFrame,
+        key: list[str] | None = None,
+        required: list[str] | None = None,
+        partition_by: list[str] | None = None,
     ) -> int:
-        """Write ``df`` as the next full version of ``name`` and publish it if its checks pass."""
+        """Write ``df`` as the next full version of ``name`` and publish it if its checks pass.
+
+        ``partition_by`` writes one folder per value (for example per order
+        month), so readers filtering on it read only the matching folders.
+        """
         version = self._next_version(name)
         path = self.version_path(name, version)
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         self._check(name, self.spark.read.parquet(path), key, required)
         self._mark(path, PUBLISHED_MARKER)
         return version
