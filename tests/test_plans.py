@@ -46,3 +46,12 @@ def test_top_customers_per_region_limited_before_the_shuffle(spark, sf001):
 def test_order_details_cuts_each_customer_before_joining_the_list(spark, sf001):
     text = plan(jobs.order_details(spark, sf001))
     assert "WindowGroupLimit" in text
+
+
+def test_reports_read_only_the_columns_they_use(spark, sf001):
+    text = plan(jobs.top_products(spark, sf001))
+    read = [line for line in text.splitlines() if "order_lines.parquet" in line][0]
+    assert "loaded_at" not in read
+    region = plan(jobs.revenue_by_region(spark, sf001))
+    customer_scan = [line for line in region.splitlines() if "customers.parquet" in line][0]
+    assert "customer_name" not in customer_scan and "signup_date" not in customer_scan
