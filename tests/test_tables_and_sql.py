@@ -138,3 +138,14 @@ def test_month_partitioned_lines_prune_folders(spark, sf0001, scratch):
     text = december._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(order_month" in text
     assert december.count() == lines.where(F.month("order_date") == 12).count()
+
+
+def test_loaded_tables_have_the_declared_types(spark, sf0001, scratch):
+    from tillroll import schemas
+
+    store = TableStore(spark, scratch)
+    tables.load_sales_tables(spark, sf0001, store)
+    for name, schema in [("customers", schemas.LOADED_CUSTOMERS), ("products", schemas.LOADED_PRODUCTS),
+                         ("order_lines", schemas.LOADED_ORDER_LINES)]:
+        got = [(f.name, f.dataType) for f in store.read(name).schema.fields]
+        assert got == [(f.name, f.dataType) for f in schema.fields], name
