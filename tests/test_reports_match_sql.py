@@ -52,6 +52,7 @@ CASES = {
     "new_vs_returning_by_month": trends.NEW_VS_RETURNING_BY_MONTH_SQL,
     "monthly_sales_trend": trends.MONTHLY_SALES_TREND_SQL,
     "monthly_cohort_retention": trends.MONTHLY_COHORT_RETENTION_SQL,
+    "monthly_revenue_restatement": trends.MONTHLY_REVENUE_RESTATEMENT_SQL,
     "revenue_reconciliation": trends.REVENUE_RECONCILIATION_SQL,
     "check_primary_key": quality.CHECK_PRIMARY_KEY_SQL,
     "check_not_null": quality.CHECK_NOT_NULL_SQL,
@@ -83,7 +84,7 @@ ORDERED = {
     "units_by_product", "high_volume_products", "top_products", "revenue_by_category", "category_performance",
     "recent_orders", "order_details", "order_revenue_preview", "daily_sales", "late_line_counts", "weekday_sales", "revenue_by_region",
     "monthly_sales", "monthly_revenue_change", "monthly_growth", "running_sales_total", "monthly_kpis",
-    "new_vs_returning_by_month", "monthly_cohort_retention", "check_not_null", "segment_counts", "top_products_by_category",
+    "new_vs_returning_by_month", "monthly_cohort_retention", "monthly_revenue_restatement", "check_not_null", "segment_counts", "top_products_by_category",
     "top_customers_by_region", "category_month_revenue", "category_running_total", "sql_script",
 }
 

@@ -70,3 +70,8 @@ def growth_pct(current: str | Column, previous: str | Column) -> Column:
     """
     change_bp = (to_cents(current) - to_cents(previous)) * F.lit(10000)
     return cents_to_amount(div_round_half_away(change_bp, to_cents(previous)))
+
+
+def share_pct(part: str | Column, whole: str | Column) -> Column:
+    """part * 100 / whole for amounts, rounded half away from zero to 2 decimals; NULL when whole is 0 or NULL."""
+    return cents_to_amount(div_round_half_away(to_cents(part) * F.lit(10000), to_cents(whole)))

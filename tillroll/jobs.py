@@ -265,6 +265,10 @@ def monthly_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.monthly_cohort_retention(_sales(spark, tables_dir))
 
 
+def monthly_revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.monthly_revenue_restatement(_sales(spark, tables_dir))
+
+
 def monthly_sales_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.monthly_sales_trend(_sales(spark, tables_dir))
 

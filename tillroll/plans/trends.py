@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import month_label, month_number, month_label_from_number
-from tillroll.functions.money import AMOUNT_TYPE, growth_pct, mean_amount
+from tillroll.functions.dates import day_start_micros, month_label, month_label_from_number, month_number
+from tillroll.functions.money import AMOUNT_TYPE, growth_pct, mean_amount, share_pct
 from tillroll.operators.sales import (
     SALES_SQL,
     SalesData,
     buyer_spend,
     lines_with_revenue,
     monthly_revenue,
+    revenue_lines,
     rounded_mean_sql,
 )
 
@@ -306,3 +307,48 @@ SELECT printf('%04d-%02d', a.cohort_m // 12, a.cohort_m % 12 + 1) AS cohort,
        CAST(s.cohort_size AS BIGINT) AS cohort_size, a.active_buyers / s.cohort_size AS retention
 FROM active a JOIN sizes s ON a.cohort_m = s.cohort_m ORDER BY cohort, month
 """
+
+
+def monthly_revenue_restatement(sales: SalesData) -> DataFrame:
+    """Per month: revenue known when the month closed, final revenue, and the late part.
+
+    A line counts as known at close when it reached the warehouse before
+    00:00 UTC on the first day of the next month.  Late lines restate the
+    month afterwards; ``late_share_pct`` is their share of the final revenue,
+    rounded half away from zero to 2 decimals.  One aggregate over the lines.
+    """
+    lines = revenue_lines(sales, ()).withColumn("month", month_label("order_date"))
+    next_month_start = F.add_months(F.trunc("order_date", "month"), 1)
+    on_time = F.unix_micros("loaded_at") < day_start_micros(next_month_start)
+    per_month = lines.groupBy("month").agg(
+        F.sum(F.when(on_time, F.col("revenue"))).cast(AMOUNT_TYPE).alias("revenue_at_close"),
+        F.sum("revenue").cast(AMOUNT_TYPE).alias("final_revenue"),
+        F.count(F.when(~on_time, 1)).cast("bigint").alias("late_lines"),
+    )
+    late = (F.col("final_revenue") - F.coalesce("revenue_at_close", F.lit(0).cast(AMOUNT_TYPE))).cast(AMOUNT_TYPE)
+    return per_month.select(
+        "month",
+        "revenue_at_close",
+        "final_revenue",
+        late.alias("late_revenue"),
+        "late_lines",
+        share_pct(late, "final_revenue").alias("late_share_pct"),
+    ).orderBy("month")
+
+
+MONTHLY_REVENUE_RESTATEMENT_SQL = SALES_SQL + """
+, l AS (SELECT month, revenue,
+               epoch_us(v.loaded_at) < CAST(epoch(CAST(date_trunc('month', r.order_date) + INTERVAL 1 MONTH AS TIMESTAMP))
+                                            AS BIGINT) * 1000000 AS on_time
+        FROM revenue_lines r JOIN valid_lines v ON r.order_id = v.order_id),
+m AS (SELECT month, CAST(sum(revenue) FILTER (WHERE on_time) AS DECIMAL(38,2)) AS revenue_at_close,
+             CAST(sum(revenue) AS DECIMAL(38,2)) AS final_revenue,
+             CAST(count(*) FILTER (WHERE NOT on_time) AS BIGINT) AS late_lines
+      FROM l GROUP BY month),
+c AS (SELECT *, CAST(final_revenue - coalesce(revenue_at_close, 0) AS DECIMAL(38,2)) AS late_revenue FROM m),
+q AS (SELECT *, CAST(late_revenue * 100 * 10000 AS HUGEINT) AS n, CAST(NULLIF(final_revenue, 0) * 100 AS HUGEINT) AS d FROM c)
+SELECT month, revenue_at_close, final_revenue, late_revenue, late_lines,
+       CAST(CAST(sign(n) * sign(d) * ((2 * abs(n) + abs(d)) // (2 * abs(d))) AS DECIMAL(38,0)) * 0.01
+            AS DECIMAL(38,2)) AS late_share_pct
+FROM q ORDER BY month
+"""
