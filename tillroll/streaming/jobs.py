@@ -1,19 +1,22 @@
 """Streaming versions of the headline reports and of the order-line upsert.
 
 Order lines arrive as Parquet files in a landing folder, in ``loaded_at``
-order.  Each stream:
+order.  The aggregating and ingest streams:
 
-* keeps only valid lines and drops repeats with
+* keep only valid lines and drop repeats with
   ``dropDuplicatesWithinWatermark`` on order_id, bounded by a watermark on
   ``loaded_at`` (a re-sent line carries its original ``loaded_at``, so its
   copy is always within the delay; the state stays small);
-* aggregates with **no** watermark on the order date, so a line for an old
+* aggregate with **no** watermark on the order date, so a line for an old
   month still revises that month however late it arrives;
-* writes, per micro-batch, only the groups that changed (``update`` mode)
+* write, per micro-batch, only the groups that changed (``update`` mode)
   through ``foreachBatch`` into ``<output>/batch_id=<n>``.  A replayed batch
   overwrites its own folder, so a restart from the checkpoint neither loses
   nor doubles anything.  The current result is the newest row per key.
 
+The upsert stream keeps no state: it logs each micro-batch's valid lines
+and the merge on read keeps the newest version per order_id.
+
 Static tables (products, customers) are joined per micro-batch; the
 catalogue is broadcast behind a size check, and the customer list is joined
 only when the result is read, on per-customer state, so a large customer
