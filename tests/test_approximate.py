@@ -70,3 +70,13 @@ def test_trend_matches_least_squares(spark, sf001):
     assert math.isclose(got["slope"], slope, rel_tol=1e-9)
     assert math.isclose(got["intercept"], intercept, rel_tol=1e-9)
     assert math.isclose(got["forecast"], intercept + slope * (xs[-1] + 1), rel_tol=1e-9)
+
+
+def test_quarters_come_from_merged_month_sketches(spark, sf001):
+    sales = SalesData.from_raw(spark, sf001)
+    quarter = F.concat(F.year("order_date").cast("string"), F.lit("-Q"), F.quarter("order_date").cast("string"))
+    exact = dict(sales.lines.groupBy(quarter.alias("q")).agg(F.countDistinct("customer_id")).collect())
+    approx = dict(jobs.approx_distinct_buyers_by_quarter(spark, sf001).collect())
+    assert set(exact) == set(approx)
+    for q, n in exact.items():
+        assert abs(approx[q] - n) <= 0.05 * n

@@ -277,6 +277,10 @@ def approx_distinct_buyers_by_month(spark: SparkSession, tables_dir: str) -> Dat
     return trends.approx_distinct_buyers_by_month(_sales(spark, tables_dir))
 
 
+def approx_distinct_buyers_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.approx_distinct_buyers_by_quarter(_sales(spark, tables_dir))
+
+
 def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.revenue_reconciliation(_sales(spark, tables_dir))
 

@@ -205,13 +205,17 @@ FROM f
 """
 
 
-def monthly_buyer_sketches(sales: SalesData, lg_config_k: int = 12) -> DataFrame:
-    """One HyperLogLog sketch of buyer ids per month (a few KB each, mergeable)."""
+def monthly_buyer_sketches(sales: SalesData, lg_config_k: int = 14) -> DataFrame:
+    """One HyperLogLog sketch of buyer ids per month (about 16 KB each, mergeable).
+
+    lgConfigK 14 gives a relative standard error near 0.8%, so a 5% error
+    bound sits beyond six standard errors.
+    """
     rows = sales.line_rows.select(month_label("order_date").alias("month"), "customer_id")
     return rows.groupBy("month").agg(F.hll_sketch_agg("customer_id", lg_config_k).alias("sketch"))
 
 
-def approx_distinct_buyers_by_month(sales: SalesData, lg_config_k: int = 12) -> DataFrame:
+def approx_distinct_buyers_by_month(sales: SalesData, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct buyers per month from per-month sketches."""
     sketches = monthly_buyer_sketches(sales, lg_config_k)
     return sketches.select("month", F.hll_sketch_estimate("sketch").cast("double").alias("approx_buyers")).orderBy(
@@ -219,6 +223,22 @@ def approx_distinct_buyers_by_month(sales: SalesData, lg_config_k: int = 12) ->
     )
 
 
+def approx_distinct_buyers_by_quarter(sales: SalesData, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct buyers per calendar quarter, by merging the monthly sketches.
+
+    No line is read again for the quarters: each is the union of its three
+    monthly sketches.
+    """
+    sketches = monthly_buyer_sketches(sales, lg_config_k)
+    quarter = F.concat(
+        F.substring("month", 1, 4), F.lit("-Q"), (F.floor((F.substring("month", 6, 2).cast("int") - 1) / 3) + 1).cast("string")
+    )
+    merged = sketches.groupBy(quarter.alias("quarter")).agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select("quarter", F.hll_sketch_estimate("sketch").cast("double").alias("approx_buyers")).orderBy(
+        "quarter"
+    )
+
+
 def merged_buyer_estimate(sketches: DataFrame, months: list[str]) -> DataFrame:
     """Estimated distinct buyers over several months by merging their sketches (no rescan)."""
     chosen = sketches.where(F.col("month").isin(months))
