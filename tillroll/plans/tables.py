@@ -167,9 +167,19 @@ def merge_incoming_lines(store: TableStore, incoming: DataFrame, table: str = "o
     return store.read(table)
 
 
-def replace_table(store: TableStore, name: str, rows: DataFrame, key: list[str], required: list[str]) -> DataFrame:
-    """Replace ``name`` with ``rows`` once the key and required-value checks pass."""
-    store.publish(name, rows, key=key, required=required)
+def replace_table(
+    store: TableStore,
+    name: str,
+    rows: DataFrame,
+    key: list[str],
+    required: list[str],
+    partition_by: list[str] | None = None,
+) -> DataFrame:
+    """Replace ``name`` with ``rows`` once the key and required-value checks pass.
+
+    ``partition_by`` writes one folder per value of those columns.
+    """
+    store.publish(name, rows, key=key, required=required, partition_by=partition_by)
     return store.read(name)
 
 
