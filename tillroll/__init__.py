@@ -16,6 +16,7 @@ operators/  reusable relational building blocks (valid lines, revenue,
 plans/      the reports and jobs themselves, one function per question
 streaming/  Structured Streaming versions of the reports and upserts
 jobs.py     one entry point per job, each taking (spark, tables_dir)
+__main__.py command line: ``python -m tillroll <job> <tables_dir>``
 """
 
 __all__ = ["jobs"]
