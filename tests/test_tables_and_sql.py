@@ -149,3 +149,15 @@ def test_loaded_tables_have_the_declared_types(spark, sf0001, scratch):
                          ("order_lines", schemas.LOADED_ORDER_LINES)]:
         got = [(f.name, f.dataType) for f in store.read(name).schema.fields]
         assert got == [(f.name, f.dataType) for f in schema.fields], name
+
+
+def test_load_refuses_a_key_with_conflicting_rows(spark, scratch):
+    from fixture_tables import write_shop
+    from tillroll import schemas
+
+    folder = write_shop(spark, f"{scratch}/shop")
+    # made-up conflicting customer row: same id as customer 1, different name
+    spark.createDataFrame([(1, "Someone Else", "North", "2024-01-01")], schemas.RAW_CUSTOMERS) \
+        .write.mode("append").parquet(f"{folder}/customers.parquet")
+    with pytest.raises(TableCheckError):
+        tables.load_sales_tables(spark, folder, TableStore(spark, f"{scratch}/store"))

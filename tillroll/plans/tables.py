@@ -19,7 +19,7 @@ from tillroll.functions.money import PRICE_TYPE, to_price
 from tillroll.operators.cleaning import first_failure, is_valid_line, line_failure, one_per_order
 from tillroll.operators.joins import broadcast_if_bounded
 from tillroll.sources import raw
-from tillroll.sources.store import TableStore
+from tillroll.sources.store import TableCheckError, TableStore
 
 LINE_COLUMNS = schemas.ORDER_LINE_COLUMNS
 LINE_REQUIRED = ["order_id", "customer_id", "product_id", "quantity", "order_date"]
@@ -61,6 +61,26 @@ def _split(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return fixed.where(F.col("reason").isNull()).drop("reason"), fixed.where(F.col("reason").isNotNull())
 
 
+def unique_rows(source: DataFrame, key: list[str], name: str) -> DataFrame:
+    """One row per key, dropping exact repeats; refuses keys stored with different values.
+
+    A single aggregate keyed on ``key`` takes the smallest and the largest
+    row of each key: equal means the rows are copies, different means the
+    key is held by conflicting rows.  The partial aggregation collapses
+    copies map-side, and this one shuffle replaces both a full-row
+    ``distinct`` and a separate key check.
+    """
+    cols = [c for c in source.columns if c not in key]
+    grouped = source.groupBy(*key).agg(F.min(F.struct(*cols)).alias("lo"), F.max(F.struct(*cols)).alias("hi"))
+    rows = grouped.select(
+        *key, *[F.col(f"hi.{c}").alias(c) for c in cols], (~F.col("lo").eqNullSafe(F.col("hi"))).alias("_conflict")
+    )
+    fixed = rows.checkpoint(eager=True)
+    if fixed.where(F.col("_conflict")).limit(1).count():
+        raise TableCheckError(f"{name}: a key of {key} is stored with different values; not published")
+    return fixed.select(*source.columns)
+
+
 def load_sales_tables(
     spark: SparkSession, raw_dir: str, store: TableStore, partition_lines_by_month: bool = False
 ) -> DataFrame:
@@ -91,14 +111,17 @@ def load_sales_tables(
     }
     stats = {}
     for name, (source, failure, key, required) in sources.items():
-        tagged = source.distinct().withColumn("reason", failure)
-        good, bad = _split(tagged)
+        # unique_rows is checkpointed, so both outputs are cheap projections of it
+        tagged = unique_rows(source, key, name).withColumn("reason", failure)
+        good = tagged.where(F.col("reason").isNull()).drop("reason")
+        bad = tagged.where(F.col("reason").isNotNull())
         typed = typers[name](good)
         partition_by = None
         if name == "order_lines" and partition_lines_by_month:
             typed = typed.withColumn("order_month", month_label("order_date"))
             partition_by = ["order_month"]
-        store.publish(name, typed, key=key, required=required, partition_by=partition_by)
+        # unique_rows already refused conflicting keys, so only required values are checked here
+        store.publish(name, typed, required=required, partition_by=partition_by)
         store.publish(f"{name}_quarantine", bad)
         stats[name] = [source.count(), store.read(name).count(), store.read(f"{name}_quarantine").count()]
 
