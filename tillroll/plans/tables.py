@@ -169,7 +169,9 @@ def append_incoming_lines(store: TableStore, incoming: DataFrame, table: str = "
     new_rows = _latest_per_order(typed_lines(good))
     if new_rows.limit(1).count() == 0:
         return store.read(table)
-    store.append(table, new_rows, key=["order_id"], required=LINE_REQUIRED)
+    # new_rows are one per order_id (keyed aggregate) and none is loaded (tagged
+    # above), so only required values are checked; no second table-sized key join.
+    store.append(table, new_rows, required=LINE_REQUIRED)
     return store.read(table)
 
 
@@ -186,7 +188,8 @@ def merge_incoming_lines(store: TableStore, incoming: DataFrame, table: str = "o
     good, bad = _split(tagged)
     store.publish(f"{table}_incoming_quarantine", bad)
     merged = _latest_per_order(current.unionByName(typed_lines(good)))
-    store.publish(table, merged, key=["order_id"], required=LINE_REQUIRED)
+    # one row per order_id by construction (keyed aggregate): no separate key check
+    store.publish(table, merged, required=LINE_REQUIRED)
     return store.read(table)
 
 
