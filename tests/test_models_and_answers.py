@@ -23,3 +23,16 @@ def test_business_answers_are_written_and_read_back(spark, sf0001, scratch):
         written = sorted(map(tuple, store.read(name).collect()))
         assert written == sorted(map(tuple, build(sales).collect()))
         assert summary[name] == len(written)
+
+
+def test_added_reports_hold_their_invariants(spark, sf001):
+    from decimal import Decimal
+
+    from tillroll import jobs
+
+    shares = [r["revenue_share_pct"] for r in jobs.weekday_sales(spark, sf001).collect()]
+    assert len(shares) == 7 and abs(sum(shares) - Decimal(100)) <= Decimal("0.05")
+    for r in jobs.monthly_revenue_restatement(spark, sf001).collect():
+        assert (r["revenue_at_close"] or 0) + r["late_revenue"] == r["final_revenue"]
+    cohorts = jobs.monthly_cohort_retention(spark, sf001).collect()
+    assert all(r["retention"] == 1.0 for r in cohorts if r["months_since"] == 0)
