@@ -78,3 +78,8 @@ def test_generated_tables_do_not_depend_on_partitioning(spark, sf0001):
         assert run(3) == run(11)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_split_statements_handles_backslash_escapes_and_unterminated_comments():
+    script = "SELECT 'it\\'s;one' AS a; SELECT \"x\\\";y\" AS b; SELECT 1 /* open comment ; never closed"
+    assert split_statements(script) == ["SELECT 'it\\'s;one' AS a", 'SELECT "x\\";y" AS b', "SELECT 1"]
