@@ -1,11 +1,12 @@
 """Joining near copies: documents whose sets of word shingles overlap by a given Jaccard similarity.
 
-Shingles are hashed and ordered by hash, the same way everywhere.  Two similar
-sets differ in few elements, so they agree on the start of that order but for a few
-places.  A prefix of length 0.15 n + 1 must share one element with every partner;
-a longer one must share a run of several neighbouring elements, which unrelated
-documents hardly ever do.  The longer a document, the more partners would share
-single elements by chance, so prefixes grow, and with them the runs that must match.
+Shingles are hashed and ordered the same way everywhere: those that many documents
+have come last, for they would bring many candidates.  Two similar sets differ in
+few elements, so they agree on the start of that order but for a few places.  A
+prefix of length 0.15 n + 1 must share one element with every partner; a longer one
+must share a run of several neighbouring elements, which unrelated documents hardly
+ever do.  The longer a document, the more partners would share single elements by
+chance, so prefixes grow, and with them the runs that must match.
 
 Documents that share a run form candidate groups.  Within these all sets are
 compared exactly, large groups in pairs of blocks of bounded size, and only links
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -64,12 +66,53 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     return np.unique(mixed([hashes[i : len(words) - size + 1 + i] for i in range(size)]))
 
 
+def cells(elements: np.ndarray) -> np.ndarray:
+    """Hashes by their first 20 bits."""
+    return (elements >> np.uint64(44)).astype(np.int64)
+
+
+def frequent_cells(texts: DataFrame, shingle_words: int) -> np.ndarray:
+    """Which of 2**20 cells hold far more occurrences of shingles than chance would put there.
+
+    Counts of all texts are added up in two steps, so that no task reads those of
+    very many others.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, held = np.zeros(2**20, np.int64), []
+        for part in slices(batches):
+            held += [cells(shingle_set(text, shingle_words)) for text in part["text"].to_pylist()]
+            if sum(map(len, held)) > 2**20:
+                totals += np.bincount(np.concatenate(held), minlength=2**20)
+                held = []
+        totals += np.bincount(np.concatenate([np.zeros(0, np.int64), *held]), minlength=2**20)
+        parts = pa.array([part.tobytes() for part in np.split(totals, 64)], pa.binary())
+        yield pa.record_batch([np.arange(64), np.full(64, TaskContext.get().partitionId() // 128), parts], ["part", "tasks", "counts"])
+
+    def add_up(group: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(counts, np.int64) for counts in group["counts"].to_pylist())
+        return group.slice(0, 1).set_column(2, "counts", pa.array([total.tobytes()], pa.binary()))
+
+    kind = "part long, tasks long, counts binary"
+    counted = texts.select("text").mapInArrow(count, kind).groupBy("part", "tasks").applyInArrow(add_up, kind)
+    rows = counted.groupBy("part").applyInArrow(add_up, kind).collect()
+    totals = np.zeros((64, 2**14))
+    for row in rows:
+        totals[row.part] = np.frombuffer(row.counts, np.int64)
+    return totals.ravel() > totals.mean() + 8 * np.sqrt(totals.mean()) + 8
+
+
+def rare_first(elements: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    late = frequent[cells(elements)]
+    return np.concatenate([elements[~late], elements[late]])
+
+
 def run_length(n: int) -> int:
     return sum(n >= least for least in LONGER_RUNS_FROM)
 
 
 def prefix_runs(elements: np.ndarray, similarity: float) -> np.ndarray:
-    """Hashes of the neighbouring elements in a set's prefix, of which similar sets share one at least.
+    """Hashes of the neighbouring elements in an ordered set's prefix, of which similar sets share one at least.
 
     Say k elements differ between two sets.  Among their first (k + 1)(run - 1) + 1
     common elements, some `run` must then be neighbours in both, and these lie
@@ -131,6 +174,8 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, bloc
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 
+    frequent = frequent_cells(texts, shingle_words)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             sets = [shingle_set(text, shingle_words) for text in part["text"].to_pylist()]
@@ -148,7 +193,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, bloc
                     if len(seen) > 200_000:
                         seen.clear()
                     seen.add(key)
-                    found.append(prefix_runs(elements, percent / 100))
+                    found.append(prefix_runs(rare_first(elements, frequent), percent / 100))
                     ids.append(np.full(len(found[-1]), doc_id, np.int64))
             if ids:
                 yield pa.record_batch([np.concatenate(found).view(np.int64), np.concatenate(ids)], ["run", "doc_id"])
