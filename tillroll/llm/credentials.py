@@ -80,10 +80,11 @@ def with_credentials(docs: DataFrame, column: str = "credentials", scope: int =
     One row per input row; a null or empty text has none.  Positions count code points.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    # The key is a text's own, so that rows that repeat or share an id get the same spans.
-    texts = docs.select(text.alias("text")).withColumn("text_key", F.sha2("text", 256))
+    # Copies of a text have different keys by their ids, so that they don't meet in one task.
+    key = F.sha2(F.concat_ws(":", F.col("doc_id").cast("string"), text), 256).alias("text_key")
+    texts = docs.select(text.alias("text"), key)
     strong = reduce(F.concat, [spans_of(text, kind, pattern) for kind, pattern in STRONG.items()])
-    own = docs.select(F.struct("*").alias("doc"), F.sha2(text, 256).alias("text_key"), strong.alias("strong"))
+    own = docs.select(F.struct("*").alias("doc"), key, strong.alias("strong"))
     joined = own.join(linked_parts(texts, scope), "text_key", "left")
     spans = F.array_sort(F.concat("strong", F.coalesce("linked", F.array().cast(f"array<{SPAN}>"))))
     return joined.select("doc.*", spans.alias(column))
