@@ -65,7 +65,7 @@ CASES = {
     "load_sales_tables": tables.LOAD_SALES_TABLES_SQL,
     "append_incoming_lines": tables.APPEND_INCOMING_LINES_SQL,
     "merge_incoming_lines": tables.MERGE_INCOMING_LINES_SQL,
-    "table_append": tables.APPEND_INCOMING_LINES_SQL,
+    "table_append": tables.TABLE_APPEND_SQL,
     "scan_order_lines": raw.SCAN_ORDER_LINES_SQL,
     "scan_customers": raw.SCAN_CUSTOMERS_SQL,
     "scan_products": raw.SCAN_PRODUCTS_SQL,

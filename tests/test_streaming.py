@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tillroll import jobs
+from tillroll.plans.tables import valid_loaded_lines
 from tillroll.sources import raw
 from tillroll.streaming import jobs as st
 
@@ -56,3 +57,13 @@ def test_ingest_drops_repeats_and_quarantines_invalid_lines(spark, sf0001, scrat
     assert clean.count() == clean.select("order_id").distinct().count()
     expected = jobs.dedupe_order_lines(spark, sf0001).count() - jobs.quarantine_bad_lines(spark, sf0001).count()
     assert clean.count() == expected
+
+
+def test_lines_that_land_in_reverse_order_all_count(spark, sf0001, scratch):
+    lines = raw.raw_order_lines(spark, sf0001)
+    paths = st.StreamPaths(f"{scratch}/checkpoint", f"{scratch}/result", f"{scratch}/quarantine")
+    for folder, part in reversed(_land(lines, f"{scratch}/landing", 3)):
+        part.coalesce(1).write.parquet(folder)
+        st.start_ingest_stream(st.order_line_stream(spark, f"{scratch}/landing/*"), paths).awaitTermination()
+    clean = st.clean_table(spark, paths.output)
+    assert clean.count() == valid_loaded_lines(lines).count() == clean.select("order_id").distinct().count()

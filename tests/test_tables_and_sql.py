@@ -161,3 +161,33 @@ def test_load_refuses_a_key_with_conflicting_rows(spark, scratch):
         .write.mode("append").parquet(f"{folder}/customers.parquet")
     with pytest.raises(TableCheckError):
         tables.load_sales_tables(spark, folder, TableStore(spark, f"{scratch}/store"))
+
+
+def test_failing_checks_are_reported_and_nothing_is_written(spark, scratch):
+    store = TableStore(spark, scratch)
+    kind = "product_id bigint, product_name string, price double"
+    good = spark.createDataFrame([(1, "Lamp", 5.0), (2, "Kettle", 7.5)], kind)
+    assert tables.replace_table(store, "products", good, "product_id", ["product_name", "price"]).count() == 0
+    bad = spark.createDataFrame([(1, "Lamp", None), (1, None, 2.0), (None, "Pan", None), (3, "Pot", 1.0)], kind)
+    report = {tuple(row) for row in tables.replace_table(store, "products", bad, "product_id", ["product_name", "price"]).collect()}
+    assert report == {("primary_key", "product_id", 3), ("not_null", "product_name", 1), ("not_null", "price", 2)}
+    batch = spark.createDataFrame([(2, "Kettle", 7.5), (4, "Mug", 3.0), (4, "Mug", 3.0)], kind)
+    report = {tuple(row) for row in tables.append_rows(store, "products", batch, "product_id", ["product_name"]).collect()}
+    assert report == {("duplicate_key", "product_id", 2), ("existing_key", "product_id", 1)}
+    assert {tuple(row) for row in store.read("products").collect()} == {tuple(row) for row in good.collect()}
+    more = spark.createDataFrame([(5, "Tray", 9.0)], kind)
+    assert tables.append_rows(store, "products", more, "product_id", ["product_name"]).count() == 0
+    assert store.read("products").count() == 3
+
+
+def test_an_invalid_row_does_not_block_the_valid_one_with_its_key(spark, scratch):
+    spark.createDataFrame([(1, "Ann", "North", "2024-05-01"), (1, "Ann", None, "2024-05-01")], "customer_id bigint, customer_name string, region string, signup_date string").write.parquet(f"{scratch}/customers.parquet")
+    spark.createDataFrame([(1, "Lamp", "Books", 5.0)], "product_id bigint, product_name string, category string, price double").write.parquet(f"{scratch}/products.parquet")
+    lines = spark.sql("SELECT 1L order_id, 1L customer_id, 1L product_id, 2L quantity, '2025-07-01' order_date, timestamp'2025-07-01 10:00:00' loaded_at")
+    lines.write.parquet(f"{scratch}/order_lines.parquet")
+    found = {row.table_name: tuple(row)[1:] for row in tables.load_sales_tables(spark, scratch, TableStore(spark, f"{scratch}/store")).collect()}
+    assert found == {"customers": (2, 1, 1, 0), "products": (1, 1, 0, 0), "order_lines": (1, 1, 0, 0)}
+
+
+def test_hints_stay_in_scripts():
+    assert sqlrun.split_statements("SELECT /*+ BROADCAST(t) */ 1 /* note */; SELECT 2") == ["SELECT /*+ BROADCAST(t) */ 1", "SELECT 2"]

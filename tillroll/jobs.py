@@ -121,7 +121,7 @@ def top_customers(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFram
     return customers.top_customers(_sales(spark, tables_dir), n)
 
 
-def top_customers_by_region(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+def top_customers_by_region(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     return customers.top_customers_by_region(_sales(spark, tables_dir), n)
 
 
@@ -352,21 +352,18 @@ def merge_incoming_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the stored catalogue with the typed raw catalogue after the checks."""
+    """Replace the stored catalogue with the raw one if its checks pass; the failing checks are the result."""
     store = TableStore(spark, new_work_dir(spark, "table_replace"))
-    return tables.replace_table(
-        store, "products", raw.scan_products(spark, tables_dir), ["product_id"], ["product_id", "product_name"]
-    )
+    products = raw.scan_products(spark, tables_dir)
+    return tables.replace_table(store, "products", products, "product_id", ["product_name", "category", "price"])
 
 
 def table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the new, valid incoming lines (latest version of each) to the loaded lines."""
-    store = _store_with_loaded_lines(spark, tables_dir, "table_append")
-    loaded = store.read("order_lines").select("order_id")
+    """Append the incoming batch as it is to the stored lines if its checks pass; the failing checks are the result."""
+    store = TableStore(spark, new_work_dir(spark, "table_append"))
+    store.publish("order_lines", raw.raw_order_lines(spark, tables_dir).distinct())
     incoming = raw.raw_incoming_lines(spark, tables_dir)
-    batch = tables.valid_loaded_lines(incoming.join(loaded, "order_id", "left_anti"))
-    latest = tables._latest_per_order(batch)
-    return tables.append_rows(store, "order_lines", latest, ["order_id"], tables.LINE_REQUIRED)
+    return tables.append_rows(store, "order_lines", incoming, "order_id", ["customer_id", "product_id", "quantity", "order_date"])
 
 
 def table_update(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -424,8 +421,9 @@ SELECT region, n FROM per_region WHERE coalesce(region, '') <> 'a;b' ORDER BY n
 
 def sql_query(spark: SparkSession, tables_dir: str, region: str = "North") -> DataFrame:
     """Customers of one region through a SQL query with a bound parameter."""
-    raw.raw_customers(spark, tables_dir).createOrReplaceTempView("customers")
-    return sqlrun.run_query(spark, CUSTOMERS_BY_REGION_QUERY, {"region": region})
+    db = tables.sales_catalog(spark, tables_dir, new_work_dir(spark, "sql_query"))
+    with sqlrun.current_database(spark, db):
+        return sqlrun.run_query(spark, CUSTOMERS_BY_REGION_QUERY, {"region": region})
 
 
 def sql_execute(spark: SparkSession, tables_dir: str, min_qty: int = 5) -> DataFrame:

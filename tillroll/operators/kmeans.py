@@ -64,14 +64,14 @@ def initial_centers(df: DataFrame, value: str) -> list[Fraction]:
     return [lo, med, hi]
 
 
-def kmeans_1d(df: DataFrame, value: str, max_rounds: int = 1000) -> tuple[list[Decimal], list[Fraction]]:
+def kmeans_1d(df: DataFrame, value: str) -> tuple[list[Decimal], list[Fraction]]:
     """Run the rounds on ``df`` (which should be checkpointed) and return (thresholds, centres)."""
     centers = initial_centers(df, value)
     if not centers:
         return [], []
     previous: list[Decimal] | None = None
     final_centers = sorted(set(centers))
-    for _ in range(max_rounds):
+    while True:  # each round lowers the squared distances, so assignments settle
         distinct = sorted(set(final_centers))
         thresholds = _thresholds(distinct)
         if thresholds == previous:

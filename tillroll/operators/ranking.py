@@ -3,10 +3,10 @@
 ``RANK() OVER (ORDER BY v DESC)`` with no partition sends every row to one
 task.  Here the rows are first collapsed to one row per distinct value with
 its count (a partial aggregation, so a value shared by a third of the rows
-costs nothing extra).  The distinct values are cut into buckets at
-approximate quantiles; each bucket is ranked by its own window, and the
-count of rows in higher buckets is added.  Equal values always share a
-bucket, so the result is exact; the approximation only balances the buckets.
+costs nothing extra).  The distinct values are dealt to range partitions,
+which are the buckets; each bucket is ranked by its own window, and the count
+of rows in higher buckets is added.  The result is exact wherever the ranges
+are cut.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import checkpointed
+
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets is not None:
@@ -29,17 +31,9 @@ def value_counts_ranked(df: DataFrame, value: str, buckets: int | None = None) -
     larger value), ``smaller`` (rows with a smaller value) and ``n_rows``
     (all non-NULL rows).
     """
-    b = _bucket_count(df, buckets)
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("cnt"))
-    if b > 1:
-        probs = [i / b for i in range(1, b)]
-        cuts = counts.select(F.percentile_approx(value, probs, 10000).alias("cuts")).scalar()
-        # Position of the value among the distinct cut points merged with it:
-        # 1 + number of distinct cuts below it, a step function of the value.
-        merged = F.sort_array(F.array_union(cuts, F.array(F.col(value))))
-        bucketed = counts.withColumn("bucket", F.array_position(merged, F.col(value)))
-    else:
-        bucketed = counts.withColumn("bucket", F.lit(0))
+    parts = counts.repartitionByRange(_bucket_count(df, buckets), value)
+    bucketed = checkpointed(parts.withColumn("bucket", F.spark_partition_id()))
 
     # Rows per bucket: at most b rows, so one small ordered window is fine.
     per_bucket = bucketed.groupBy("bucket").agg(F.sum("cnt").alias("bucket_rows"))

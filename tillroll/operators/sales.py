@@ -13,7 +13,7 @@ Buyer spend and monthly revenue are defined once here and reused.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import iso_date, month_label
 from tillroll.functions.money import AMOUNT_TYPE, to_price
 from tillroll.operators.cleaning import valid_line_rows, valid_lines
-from tillroll.operators.joins import broadcast_if_bounded
 from tillroll.sources import raw
 
 
@@ -31,7 +30,6 @@ class SalesData:
     products: DataFrame
     customers: DataFrame
     line_rows: DataFrame | None = None
-    _products_for_join: DataFrame | None = field(default=None, repr=False)
 
     def __post_init__(self) -> None:
         # Valid rows before removing repeats.  Reports that are unaffected by
@@ -87,7 +85,7 @@ class SalesData:
         call :meth:`release` when done.
         """
         lines = self.lines.persist()
-        return SalesData(lines, self.products, self.customers, lines, self._products_for_join)
+        return SalesData(lines, self.products, self.customers, lines)
 
     def release(self) -> None:
         self.lines.unpersist()
@@ -102,14 +100,9 @@ class SalesData:
         No hint is forced: the planner broadcasts it only while its estimated
         size is under ``spark.sql.autoBroadcastJoinThreshold`` and adaptive
         execution re-checks the real size at run time; a catalogue beyond
-        that is joined by a shuffled sort-merge join instead.  Set
-        ``tillroll.broadcast.checkRows=true`` to add an explicit row-count
-        check (one small job) before broadcasting.
+        that is joined by a shuffled sort-merge join instead.
         """
-        if self._products_for_join is None:
-            check = self.spark.conf.get("tillroll.broadcast.checkRows", "false").lower() == "true"
-            self._products_for_join = broadcast_if_bounded(self.products) if check else self.products
-        return self._products_for_join
+        return self.products
 
 
 def within_period(lines: DataFrame, start: str | None, end: str | None, column: str = "order_date") -> DataFrame:

@@ -13,16 +13,16 @@ from tillroll.plans import customers, products, regions, trends
 from tillroll.sources.store import TableStore
 
 QUESTIONS = [
-    ("top_products", "Top 5 products by sales", lambda s: products.top_products(s, 5)),
-    ("monthly_sales", "Monthly sales trend", trends.monthly_sales),
-    ("customer_segments", "Customer segmentation by spend", customers.customer_segments),
-    ("revenue_by_region", "Revenue by region", regions.revenue_by_region),
-    ("avg_order_value", "Average order value per customer", customers.avg_order_value),
-    ("repeat_customers", "Repeat against one-time customers", customers.repeat_customers),
-    ("category_performance", "Product category performance", products.category_performance),
-    ("monthly_growth", "Month-over-month sales growth", trends.monthly_growth),
-    ("top_customers", "Top 10 customers by total spend", lambda s: customers.top_customers(s, 10)),
-    ("running_sales_total", "Running total of monthly sales", trends.running_sales_total),
+    ("top_products", "Which products earn the most?", lambda s: products.top_products(s, 5)),
+    ("monthly_sales", "How much does the shop sell each month?", trends.monthly_sales),
+    ("customer_segments", "Who are the high, medium and low spenders?", customers.customer_segments),
+    ("revenue_by_region", "What does each region bring in?", regions.revenue_by_region),
+    ("avg_order_value", "What does a buyer's order come to?", customers.avg_order_value),
+    ("repeat_customers", "How many buyers come back?", customers.repeat_customers),
+    ("category_performance", "How do the categories compare?", products.category_performance),
+    ("monthly_growth", "How fast do sales grow from month to month?", trends.monthly_growth),
+    ("top_customers", "Who spends the most?", lambda s: customers.top_customers(s, 10)),
+    ("running_sales_total", "What have sales added up to by each month?", trends.running_sales_total),
 ]
 
 

@@ -22,6 +22,7 @@ from tillroll.operators.sales import (
     revenue_lines,
     rounded_mean_sql,
 )
+from tillroll.session import checkpointed
 
 CANONICAL_REGIONS = ["North", "South", "East", "West"]
 
@@ -85,7 +86,7 @@ def above_average_customers(sales: SalesData) -> DataFrame:
     from one scalar subquery over the per-buyer spend, which is checkpointed
     first so the lines are aggregated once, not once per use.
     """
-    spend = buyer_spend(sales).where(F.col("total_spend").isNotNull()).checkpoint(eager=True)
+    spend = checkpointed(buyer_spend(sales).where(F.col("total_spend").isNotNull()))
     stats = spend.select(
         F.struct(F.sum("total_spend").alias("total"), F.count(F.lit(1)).alias("buyers")).alias("s")
     ).scalar()
@@ -107,7 +108,7 @@ def customer_spend_rank(sales: SalesData) -> DataFrame:
     """Every buyer with total spend and a gapped rank (1 = largest spend)."""
     # Ranking reads the spend several times (cut points, counts, join back);
     # checkpointing the customer-sized table scans the lines only once.
-    spend = buyer_spend(sales).checkpoint(eager=True)
+    spend = checkpointed(buyer_spend(sales))
     return rank_descending(spend, "total_spend", "spend_rank").select(
         "customer_id", "total_spend", "spend_rank"
     )
@@ -216,7 +217,7 @@ ORDER BY rank, customer_id LIMIT 10
 """
 
 
-def top_customers_by_region(sales: SalesData, n: int = 3) -> DataFrame:
+def top_customers_by_region(sales: SalesData, n: int = 5) -> DataFrame:
     """The ``n`` biggest-spending listed customers within each stored region value.
 
     The per-region cut (``row_number <= n``) is applied partially on each map
@@ -235,28 +236,26 @@ def top_customers_by_region(sales: SalesData, n: int = 3) -> DataFrame:
         "customer_id",
         "customer_name",
         "total_spend",
-        F.rank().over(w_rank).cast("bigint").alias("region_rank"),
-        F.col("position").cast("bigint").alias("position"),
-    ).orderBy(F.asc_nulls_first("region"), "position")
+        F.rank().over(w_rank).cast("bigint").alias("rank"),
+    ).orderBy(F.asc_nulls_first("region"), "rank", "customer_id")
 
 
 TOP_CUSTOMERS_BY_REGION_SQL = SALES_SQL + """
 SELECT region, customer_id, customer_name, total_spend,
-       CAST(rank() OVER (PARTITION BY region ORDER BY total_spend DESC NULLS LAST) AS BIGINT) AS region_rank,
-       position
+       CAST(rank() OVER (PARTITION BY region ORDER BY total_spend DESC NULLS LAST) AS BIGINT) AS rank
 FROM (
     SELECT c.region, s.customer_id, c.customer_name, s.total_spend,
            CAST(row_number() OVER (PARTITION BY c.region
                                    ORDER BY s.total_spend DESC NULLS LAST, s.customer_id) AS BIGINT) AS position
     FROM buyer_spend s JOIN customer_rows c ON s.customer_id = c.customer_id)
-WHERE position <= 3
-ORDER BY region NULLS FIRST, position
+WHERE position <= 5
+ORDER BY region NULLS FIRST, rank, customer_id
 """
 
 
 def customer_spend_percentile(sales: SalesData) -> DataFrame:
     """Each buyer's exact percent rank on the spend distribution and its decile."""
-    spend = buyer_spend(sales).where(F.col("total_spend").isNotNull()).checkpoint(eager=True)
+    spend = checkpointed(buyer_spend(sales).where(F.col("total_spend").isNotNull()))
     stats = value_counts_ranked(spend, "total_spend")
     joined = spend.join(stats.select("total_spend", "smaller", "n_rows"), "total_spend", "inner")
     denom = F.col("n_rows") - 1
@@ -351,7 +350,7 @@ def spend_kmeans_segments(sales: SalesData) -> DataFrame:
     is checkpointed once so every round rereads it instead of the lines.
     """
     spend = buyer_spend(sales).where(F.col("total_spend").isNotNull())
-    fixed = spend.checkpoint(eager=True)
+    fixed = checkpointed(spend)
     thresholds, centers = kmeans_1d(fixed, "total_spend")
     return assign_clusters(fixed, "total_spend", thresholds, centers).select(
         "customer_id", "total_spend", "cluster", "center"

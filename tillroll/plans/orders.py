@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import MICROS_PER_DAY, day_start_micros, month_label
-from tillroll.functions.money import AMOUNT_TYPE
+from tillroll.functions.money import AMOUNT_TYPE, share_pct
 from tillroll.operators.sales import SALES_SQL, SalesData, lines_with_revenue, revenue_lines
 from tillroll.operators.topn import first_distinct_lines
 
@@ -186,7 +186,7 @@ def weekday_sales(sales: SalesData) -> DataFrame:
         "day_name",
         "lines",
         "revenue",
-        F.round(F.col("revenue") * 100 / total, 2).cast("decimal(5,2)").alias("revenue_share_pct"),
+        share_pct("revenue", total).cast("decimal(5,2)").alias("revenue_share_pct"),
     ).orderBy("weekday")
 
 

@@ -69,9 +69,9 @@ def top_products_by_category(sales: SalesData, n: int = 3) -> DataFrame:
     )
     w = Window.partitionBy("category").orderBy(F.desc_nulls_last("total_sales"), "product_name")
     return (
-        per_name.withColumn("position", F.row_number().over(w).cast("bigint"))
-        .where(F.col("position") <= n)
-        .orderBy(F.asc_nulls_first("category"), "position")
+        per_name.withColumn("rank", F.row_number().over(w).cast("bigint"))
+        .where(F.col("rank") <= n)
+        .orderBy(F.asc_nulls_first("category"), "rank")
     )
 
 
@@ -79,9 +79,9 @@ TOP_PRODUCTS_BY_CATEGORY_SQL = SALES_SQL + """
 SELECT * FROM (
     SELECT category, product_name, CAST(sum(revenue) AS DECIMAL(38,2)) AS total_sales,
            CAST(row_number() OVER (PARTITION BY category
-                                   ORDER BY sum(revenue) DESC NULLS LAST, product_name) AS BIGINT) AS position
+                                   ORDER BY sum(revenue) DESC NULLS LAST, product_name) AS BIGINT) AS rank
     FROM revenue_lines GROUP BY category, product_name)
-WHERE position <= 3 ORDER BY category NULLS FIRST, position
+WHERE rank <= 3 ORDER BY category NULLS FIRST, rank
 """
 
 

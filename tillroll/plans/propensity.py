@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import AMOUNT_TYPE
 from tillroll.operators.sales import SalesData, lines_with_revenue
 from tillroll.plans.customers import segment_of
+from tillroll.session import checkpointed
 
 PRIOR_WEIGHT = 20.0
 
@@ -46,12 +47,8 @@ def daily_buyer_lines(sales: SalesData) -> DataFrame:
     Much smaller than the lines (one row per buyer and day), so it is
     checkpointed once and every later step rereads it instead of the lines.
     """
-    return (
-        lines_with_revenue(sales)
-        .groupBy("customer_id", "order_date")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("revenue"))
-        .checkpoint(eager=True)
-    )
+    per_day = lines_with_revenue(sales).groupBy("customer_id", "order_date")
+    return checkpointed(per_day.agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("revenue")))
 
 
 def buyer_profiles(daily: DataFrame, as_of: Column) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import dedupe_order_lines, quarantine_bad_lines
-from tillroll.operators.joins import broadcast_if_bounded
 
 __all__ = [
     "check_primary_key",
@@ -59,7 +58,7 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, column: str, parent_c
     """Rows of ``child`` whose non-NULL ``column`` names no row of ``parent`` (repeats kept)."""
     pcol = parent_column or column
     keys = parent.select(F.col(pcol).alias(column)).where(F.col(column).isNotNull())
-    orphans = child.where(F.col(column).isNotNull()).join(broadcast_if_bounded(keys), column, "left_anti")
+    orphans = child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
     return orphans.select(*child.columns)
 
 

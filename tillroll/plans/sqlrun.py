@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from tillroll.session import checkpointed
 
 
 def run_query(spark: SparkSession, sql: str, params: dict | None = None) -> DataFrame:
@@ -68,7 +69,7 @@ def split_statements(script: str) -> list[str]:
             end = script.find("\n", i)
             i = n if end < 0 else end
             continue
-        elif script.startswith("/*", i):
+        elif script.startswith("/*", i) and not script.startswith("/*+", i):
             end = script.find("*/", i + 2)
             i = n if end < 0 else end + 2
             buf.append(" ")
@@ -112,7 +113,7 @@ def run_script(spark: SparkSession, script: str, params: dict | None = None) ->
     for no, stmt in enumerate(split_statements(script), start=1):
         df = spark.sql(stmt, args=params or {})
         if df.columns:
-            fixed = df.checkpoint(eager=True)
+            fixed = checkpointed(df)
             results.append(fixed)
             rows.append((no, "query", fixed.count()))
         else:

@@ -17,7 +17,8 @@ from tillroll import schemas
 from tillroll.functions.dates import iso_date, month_label
 from tillroll.functions.money import PRICE_TYPE, to_price
 from tillroll.operators.cleaning import first_failure, is_valid_line, line_failure, one_per_order
-from tillroll.operators.joins import broadcast_if_bounded
+from tillroll.plans.quality import check_not_null
+from tillroll.session import checkpointed
 from tillroll.sources import raw
 from tillroll.sources.store import TableCheckError, TableStore
 
@@ -57,7 +58,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 
 def _split(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows without a reason, rows with one) from a checkpointed, tagged frame."""
-    fixed = tagged.checkpoint(eager=True)
+    fixed = checkpointed(tagged)
     return fixed.where(F.col("reason").isNull()).drop("reason"), fixed.where(F.col("reason").isNotNull())
 
 
@@ -75,7 +76,7 @@ def unique_rows(source: DataFrame, key: list[str], name: str) -> DataFrame:
     rows = grouped.select(
         *key, *[F.col(f"hi.{c}").alias(c) for c in cols], (~F.col("lo").eqNullSafe(F.col("hi"))).alias("_conflict")
     )
-    fixed = rows.checkpoint(eager=True)
+    fixed = checkpointed(rows)
     if fixed.where(F.col("_conflict")).limit(1).count():
         raise TableCheckError(f"{name}: a key of {key} is stored with different values; not published")
     return fixed.select(*source.columns)
@@ -111,10 +112,10 @@ def load_sales_tables(
     }
     stats = {}
     for name, (source, failure, key, required) in sources.items():
-        # unique_rows is checkpointed, so both outputs are cheap projections of it
-        tagged = unique_rows(source, key, name).withColumn("reason", failure)
-        good = tagged.where(F.col("reason").isNull()).drop("reason")
-        bad = tagged.where(F.col("reason").isNotNull())
+        # Invalid rows are set aside first: their keys say nothing about the valid ones.
+        tagged = source.withColumn("reason", failure)
+        good = unique_rows(tagged.where(F.col("reason").isNull()).drop("reason"), key, name)
+        bad = tagged.where(F.col("reason").isNotNull()).distinct()
         typed = typers[name](good)
         partition_by = None
         if name == "order_lines" and partition_lines_by_month:
@@ -126,7 +127,7 @@ def load_sales_tables(
         stats[name] = [source.count(), store.read(name).count(), store.read(f"{name}_quarantine").count()]
 
     lines = store.read("order_lines")
-    known_products = broadcast_if_bounded(store.read("products").select("product_id", F.lit(True).alias("known")))
+    known_products = store.read("products").select("product_id", F.lit(True).alias("known"))
     per_customer = (
         lines.join(known_products, "product_id", "left")
         .groupBy("customer_id")
@@ -193,27 +194,48 @@ def merge_incoming_lines(store: TableStore, incoming: DataFrame, table: str = "o
     return store.read(table)
 
 
+def check_report(rows: DataFrame, key: str, key_check: str, required: list[str]) -> DataFrame:
+    """check_name, column_name and violations of each failing check, in one pass and one keyed aggregate.
+
+    Rows that repeat a key, or have none, violate ``key_check``; NULLs in required columns 'not_null'.
+    """
+    keys = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where((F.col("n") > 1) | F.col(key).isNull())
+    repeated = keys.select(F.lit(key_check).alias("check_name"), F.lit(key).alias("column_name"), F.col("n"))
+    repeated = repeated.groupBy("check_name", "column_name").agg(F.sum("n").alias("violations"))
+    nulls = check_not_null(rows, required).select(F.lit("not_null").alias("check_name"), "column_name", F.col("null_count").alias("violations"))
+    return repeated.unionByName(nulls).where(F.col("violations") > 0)
+
+
 def replace_table(
-    store: TableStore,
-    name: str,
-    rows: DataFrame,
-    key: list[str],
-    required: list[str],
-    partition_by: list[str] | None = None,
+    store: TableStore, name: str, rows: DataFrame, key: str, required: list[str], partition_by: list[str] | None = None
 ) -> DataFrame:
-    """Replace ``name`` with ``rows`` once the key and required-value checks pass.
+    """Replace ``name`` with ``rows`` if no check fails, and return the report of failing checks.
 
+    A report with rows means that nothing was written and the earlier table stands.
     ``partition_by`` writes one folder per value of those columns.
     """
-    store.publish(name, rows, key=key, required=required, partition_by=partition_by)
-    return store.read(name)
+    rows = checkpointed(rows)
+    report = checkpointed(check_report(rows, key, "primary_key", required))
+    if report.isEmpty():
+        store.publish(name, rows, partition_by=partition_by)
+    return report
 
 
-def append_rows(store: TableStore, name: str, batch: DataFrame, key: list[str], required: list[str]) -> DataFrame:
-    """Append ``batch`` to ``name``, refusing a batch that repeats a key (inside itself or
-    against stored rows) or holds a NULL required value.  Only the batch is written."""
-    store.append(name, batch, key=key, required=required)
-    return store.read(name)
+def append_rows(store: TableStore, name: str, batch: DataFrame, key: str, required: list[str]) -> DataFrame:
+    """Append ``batch`` to ``name`` if no check fails, and return the report of failing checks.
+
+    The batch must not repeat a key, hold a key already stored, or hold a NULL
+    required value.  A report with rows means that the table is unchanged.
+    """
+    batch = checkpointed(batch)
+    # Keys of the batch that are stored: the small side can be broadcast, so the table isn't shuffled for it.
+    stored = store.read(name).select(key).join(batch.select(key).distinct(), key, "left_semi").distinct()
+    existing = batch.join(stored, key, "left_semi").agg(F.count(F.lit(1)).alias("violations")).where(F.col("violations") > 0)
+    existing = existing.select(F.lit("existing_key").alias("check_name"), F.lit(key).alias("column_name"), "violations")
+    report = checkpointed(check_report(batch, key, "duplicate_key", required).unionByName(existing))
+    if report.isEmpty():
+        store.append(name, batch)
+    return report
 
 
 def update_rows(
@@ -289,7 +311,7 @@ def table_inventory(spark: SparkSession, db: str) -> DataFrame:
     entries = spark.catalog.listTables(db)
     parts = [
         spark.table(f"{db}.{t.name}").select(
-            F.lit(t.name).alias("table_name"),
+            F.lit(t.name).alias("name"),
             F.lit("view" if t.tableType == "VIEW" else "table").alias("kind"),
             F.count(F.lit(1)).cast("bigint").alias("row_count"),
         )
@@ -297,7 +319,7 @@ def table_inventory(spark: SparkSession, db: str) -> DataFrame:
         if not t.isTemporary
     ]
     if not parts:
-        return spark.createDataFrame([], "table_name string, kind string, row_count bigint")
+        return spark.createDataFrame([], "name string, kind string, row_count bigint")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -362,7 +384,27 @@ FROM l JOIN products p ON l.product_id = p.product_id
 """
 
 TABLE_REPLACE_SQL = """
-SELECT product_id, product_name, category, CAST(price AS DECIMAL(12,2)) AS price FROM products
+SELECT * FROM (
+    SELECT 'primary_key' AS check_name, 'product_id' AS column_name,
+           (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM products GROUP BY product_id
+                                             HAVING count(*) > 1 OR product_id IS NULL))::BIGINT AS violations
+    UNION ALL SELECT 'not_null', 'product_name', count(*) FILTER (WHERE product_name IS NULL) FROM products
+    UNION ALL SELECT 'not_null', 'category', count(*) FILTER (WHERE category IS NULL) FROM products
+    UNION ALL SELECT 'not_null', 'price', count(*) FILTER (WHERE price IS NULL) FROM products)
+WHERE violations > 0
+"""
+
+TABLE_APPEND_SQL = """
+SELECT * FROM (
+    SELECT 'duplicate_key' AS check_name, 'order_id' AS column_name,
+           (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM incoming_lines GROUP BY order_id
+                                             HAVING count(*) > 1))::BIGINT AS violations
+    UNION ALL SELECT 'existing_key', 'order_id', count(*) FROM incoming_lines WHERE order_id IN (SELECT order_id FROM order_lines)
+    UNION ALL SELECT 'not_null', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM incoming_lines
+    UNION ALL SELECT 'not_null', 'product_id', count(*) FILTER (WHERE product_id IS NULL) FROM incoming_lines
+    UNION ALL SELECT 'not_null', 'quantity', count(*) FILTER (WHERE quantity IS NULL) FROM incoming_lines
+    UNION ALL SELECT 'not_null', 'order_date', count(*) FILTER (WHERE order_date IS NULL) FROM incoming_lines)
+WHERE violations > 0
 """
 
 TABLE_UPDATE_SQL = """
@@ -374,7 +416,7 @@ FROM products
 """
 
 TABLE_INVENTORY_SQL = """
-SELECT 'customers' AS table_name, 'table' AS kind, count(*) AS row_count FROM customers
+SELECT 'customers' AS name, 'table' AS kind, count(*) AS row_count FROM customers
 UNION ALL SELECT 'incoming_lines', 'table', count(*) FROM incoming_lines
 UNION ALL SELECT 'order_lines', 'table', count(*) FROM order_lines
 UNION ALL SELECT 'products', 'table', count(*) FROM products

@@ -11,10 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
-
-BROADCAST_MAX_ROWS_CONF = "tillroll.broadcast.maxRows"
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -38,10 +35,6 @@ def build_session(app_name: str = "tillroll", master: str | None = None, **conf:
     return builder.getOrCreate()
 
 
-def broadcast_max_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_MAX_ROWS_CONF, str(DEFAULT_BROADCAST_MAX_ROWS)))
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up when it is missing.
 
@@ -62,6 +55,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return configured.rstrip("/") if configured else current.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, which is set up first where it is missing."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tillroll/{name}/{uuid.uuid4().hex}"

@@ -40,6 +40,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, target = _fs(spark, path)
+    return bool(fs.exists(target))
+
+
 def key_violations(df: DataFrame, key: list[str]) -> int:
     """Number of key values stored more than once (0 when the key is unique)."""
     dup = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
@@ -54,6 +59,18 @@ def null_violations(df: DataFrame, required: list[str]) -> dict[str, int]:
     return {c: int(row[c]) for c in required}
 
 
+def check_rows(name: str, rows: DataFrame, key: list[str] | None, required: list[str] | None) -> None:
+    """Raise a TableCheckError where a key repeats or a required value is NULL."""
+    if key:
+        dups = key_violations(rows, key)
+        if dups:
+            raise TableCheckError(f"{name}: {dups} key value(s) of {key} stored more than once; not published")
+    if required:
+        nulls = {c: n for c, n in null_violations(rows, required).items() if n}
+        if nulls:
+            raise TableCheckError(f"{name}: NULL in required column(s) {nulls}; not published")
+
+
 @dataclass
 class TableStore:
     spark: SparkSession
@@ -112,16 +129,6 @@ class TableStore:
         versions = self._list_versions(name)
         return (versions[-1][0] + 1) if versions else 1
 
-    def _check(self, name: str, written: DataFrame, key: list[str] | None, required: list[str] | None) -> None:
-        if key:
-            dups = key_violations(written, key)
-            if dups:
-                raise TableCheckError(f"{name}: {dups} key value(s) of {key} stored more than once; not published")
-        if required:
-            nulls = {c: n for c, n in null_violations(written, required).items() if n}
-            if nulls:
-                raise TableCheckError(f"{name}: NULL in required column(s) {nulls}; not published")
-
     def publish(
         self,
         name: str,
@@ -141,7 +148,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._check(name, self.spark.read.parquet(path), key, required)
+        check_rows(name, self.spark.read.parquet(path), key, required)
         self._mark(path, PUBLISHED_MARKER)
         return version
 
@@ -158,7 +165,7 @@ class TableStore:
         path = self.version_path(name, version)
         rows.select(*current.columns).write.mode("errorifexists").parquet(path)
         written = self.spark.read.parquet(path)
-        self._check(name, written, key, required)
+        check_rows(name, written, key, required)
         if key and written.select(*key).join(current.select(*key), key, "left_semi").limit(1).count():
             raise TableCheckError(f"{name}: the batch holds key values already stored; not published")
         self._mark(path, APPEND_MARKER)

@@ -3,10 +3,9 @@
 Order lines arrive as Parquet files in a landing folder, in ``loaded_at``
 order.  The aggregating and ingest streams:
 
-* keep only valid lines and drop repeats with
-  ``dropDuplicatesWithinWatermark`` on order_id, bounded by a watermark on
-  ``loaded_at`` (a re-sent line carries its original ``loaded_at``, so its
-  copy is always within the delay; the state stays small);
+* keep only valid lines and count each order_id once, in whatever order and
+  however late its copies arrive; the ids seen are the stream's state, which
+  grows with the table and belongs in RocksDB;
 * aggregate with **no** watermark on the order date, so a line for an old
   month still revises that month however late it arrives;
 * write, per micro-batch, only the groups that changed (``update`` mode)
@@ -18,7 +17,7 @@ The upsert stream keeps no state: it logs each micro-batch's valid lines
 and the merge on read keeps the newest version per order_id.
 
 Static tables (products, customers) are joined per micro-batch; the
-catalogue is broadcast behind a size check, and the customer list is joined
+planner broadcasts the catalogue where it is small, and the customer list is joined
 only when the result is read, on per-customer state, so a large customer
 table is never shuffled once per micro-batch.
 """
@@ -35,11 +34,9 @@ from tillroll import schemas
 from tillroll.functions.dates import month_label
 from tillroll.functions.money import AMOUNT_TYPE
 from tillroll.operators.cleaning import is_valid_line, line_failure
-from tillroll.operators.joins import broadcast_if_bounded
 from tillroll.plans.tables import typed_lines
-from tillroll.sources.store import TableStore
-
-DEDUPE_DELAY = "1 day"
+from tillroll.session import checkpointed
+from tillroll.sources.store import TableStore, path_exists
 
 
 @dataclass
@@ -60,10 +57,9 @@ def order_line_stream(spark: SparkSession, landing_dir: str, files_per_trigger:
     )
 
 
-def valid_unique_lines(stream: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Valid, typed lines with repeats of an order_id dropped (state bounded by ``delay``)."""
-    valid = typed_lines(stream.where(is_valid_line()))
-    return valid.withWatermark("loaded_at", delay).dropDuplicatesWithinWatermark(["order_id"])
+def valid_unique_lines(stream: DataFrame) -> DataFrame:
+    """Valid, typed lines, the first of each order_id."""
+    return typed_lines(stream.where(is_valid_line())).dropDuplicates(["order_id"])
 
 
 def _write_batch(output: str):
@@ -110,7 +106,7 @@ def compact_result(spark: SparkSession, output: str, key: list[str]) -> int | No
     current = _current_log(spark, output, key)
     if current is None:
         return None
-    fixed = current.checkpoint(eager=True)
+    fixed = checkpointed(current)
     upto = fixed.agg(F.max("batch_id")).first()[0]
     if upto is not None:
         _compacted(spark, output).publish("result", fixed, key=key)
@@ -120,10 +116,9 @@ def compact_result(spark: SparkSession, output: str, key: list[str]) -> int | No
 def _current_log(spark: SparkSession, output: str, key: list[str]) -> DataFrame | None:
     store = _compacted(spark, output)
     base = store.read("result") if store.exists("result") else None
-    try:
-        log = spark.read.parquet(output)
-    except Exception:  # no batch written yet
+    if not path_exists(spark, output):  # no batch written yet
         return base
+    log = spark.read.parquet(output)
     if base is not None:
         upto = base.agg(F.max("batch_id")).first()[0]
         log = base.unionByName(log.where(F.col("batch_id") > F.lit(upto)))
@@ -142,7 +137,7 @@ def latest_result(spark: SparkSession, output: str, key: list[str], schema: str)
 
 
 def _with_revenue(lines: DataFrame, products: DataFrame, how: str) -> DataFrame:
-    prods = broadcast_if_bounded(products.select("product_id", "price"))
+    prods = products.select("product_id", "price")
     joined = lines.join(prods, "product_id", how)
     return joined.withColumn("revenue", (F.col("quantity") * F.col("price")).cast(AMOUNT_TYPE))
 
@@ -204,9 +199,7 @@ def region_result(customer_revenue: DataFrame, customers: DataFrame) -> DataFram
 # --- ingest and upsert ---------------------------------------------------------
 
 
-def start_ingest_stream(
-    raw_lines: DataFrame, paths: StreamPaths, delay: str = DEDUPE_DELAY, available_now: bool = True
-) -> StreamingQuery:
+def start_ingest_stream(raw_lines: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
     """Write valid, de-duplicated lines to a clean table and invalid ones to quarantine.
 
     Copies of an order_id share their validity, so de-duplicating before the
@@ -216,7 +209,7 @@ def start_ingest_stream(
     if paths.quarantine is None:
         raise ValueError("the ingest stream needs a quarantine folder")
     tagged = raw_lines.withColumn("reason", line_failure())
-    unique = tagged.withWatermark("loaded_at", delay).dropDuplicatesWithinWatermark(["order_id"])
+    unique = tagged.dropDuplicates(["order_id"])
     clean = _write_batch(paths.output)
     rejects = _write_batch(paths.quarantine)
 
