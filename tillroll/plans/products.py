@@ -1,7 +1,7 @@
 """Product and category reports.
 
-The catalogue does not grow with the order data, so it is broadcast behind a
-row-count check; the order lines are only ever scanned and aggregated.
+The catalogue does not grow with the order data, and the planner broadcasts it
+where it is small; the order lines are only ever scanned and aggregated.
 """
 
 from __future__ import annotations
