@@ -3,13 +3,17 @@
 import pytest
 
 from tillroll import jobs
-from tillroll.plans import customers, generate, orders, products, quality, regions, tables, trends
+from tillroll.plans import customers, generate, orders, products, quality, regions, tables, trends, upkeep
 from tillroll.sources import lineitem, raw
 
 from oracle import duck, same_rows
 
 CASES = {
     "customers_in_region": customers.CUSTOMERS_IN_REGION_SQL,
+    "clean_customers": customers.CLEAN_CUSTOMERS_SQL,
+    "validate_sales_tables": quality.VALIDATE_SALES_TABLES_SQL,
+    "price_change_impact": upkeep.PRICE_CHANGE_IMPACT_SQL,
+    "refresh_monthly_sales": upkeep.REFRESH_MONTHLY_SALES_SQL,
     "region_value_counts": customers.REGION_VALUE_COUNTS_SQL,
     "order_counts_by_customer": customers.ORDER_COUNTS_BY_CUSTOMER_SQL,
     "above_average_customers": customers.ABOVE_AVERAGE_CUSTOMERS_SQL,

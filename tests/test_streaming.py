@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tillroll import jobs
 from tillroll.plans.tables import valid_loaded_lines
 from tillroll.sources import raw
+from tillroll.sources.store import TableStore
 from tillroll.streaming import jobs as st
 
 
@@ -67,3 +68,17 @@ def test_lines_that_land_in_reverse_order_all_count(spark, sf0001, scratch):
         st.start_ingest_stream(st.order_line_stream(spark, f"{scratch}/landing/*"), paths).awaitTermination()
     clean = st.clean_table(spark, paths.output)
     assert clean.count() == valid_loaded_lines(lines).count() == clean.select("order_id").distinct().count()
+
+
+def test_upserts_reach_the_stored_table_and_survive_a_restart(spark, sf0001, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    store.publish("order_lines", valid_loaded_lines(raw.raw_order_lines(spark, sf0001)))
+    incoming = raw.raw_incoming_lines(spark, sf0001)
+    unfit = incoming.limit(1).withColumn("quantity", F.lit(None).cast("bigint"))
+    for folder, part in _land(incoming.union(unfit), f"{scratch}/landing", 2):
+        part.coalesce(1).write.parquet(folder)
+        stream = st.order_line_stream(spark, f"{scratch}/landing/*")
+        st.start_upsert_stream(stream, store, f"{scratch}/checkpoint", f"{scratch}/quarantine").awaitTermination()
+    merged = sorted(map(tuple, store.read("order_lines").collect()))
+    assert merged == sorted(map(tuple, jobs.merge_incoming_lines(spark, sf0001).collect()))
+    assert not spark.read.parquet(f"{scratch}/quarantine").where("reason = 'null quantity'").isEmpty()

@@ -1,9 +1,12 @@
 """Publishing checks, rerun safety of the table jobs, and bound SQL parameters."""
 
+from datetime import datetime
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.plans import sqlrun, tables
+from tillroll.plans import customers, sqlrun, tables, upkeep
 from tillroll.sources import raw
 from tillroll.sources.store import TableCheckError, TableStore
 
@@ -102,7 +105,7 @@ def test_script_file(spark, scratch):
 
 def test_reports_from_loaded_lines_equal_reports_from_raw_lines(spark, sf0001, scratch):
     from tillroll.operators.sales import SalesData
-    from tillroll.plans import customers, products, trends
+    from tillroll.plans import products, trends
 
     store = TableStore(spark, scratch)
     tables.load_sales_tables(spark, sf0001, store)
@@ -191,3 +194,57 @@ def test_an_invalid_row_does_not_block_the_valid_one_with_its_key(spark, scratch
 
 def test_hints_stay_in_scripts():
     assert sqlrun.split_statements("SELECT /*+ BROADCAST(t) */ 1 /* note */; SELECT 2") == ["SELECT /*+ BROADCAST(t) */ 1", "SELECT 2"]
+
+
+LINES = "order_id bigint, customer_id bigint, product_id bigint, quantity bigint, order_date string, loaded_at timestamp"
+
+
+def test_lines_stored_by_month_take_appends_and_merges(spark, sf0001, scratch):
+    plain, by_month = TableStore(spark, f"{scratch}/plain"), TableStore(spark, f"{scratch}/by_month")
+    tables.load_sales_tables(spark, sf0001, plain)
+    tables.load_sales_tables(spark, sf0001, by_month, partition_lines_by_month=True)
+    incoming = raw.raw_incoming_lines(spark, sf0001)
+    for job in (tables.append_incoming_lines, tables.merge_incoming_lines):
+        stored = job(by_month, incoming)
+        assert stored.where("order_month <> date_format(order_date, 'yyyy-MM')").isEmpty()
+        assert sorted(map(tuple, stored.drop("order_month").select(tables.LINE_COLUMNS).collect())) == sorted(
+            map(tuple, job(plain, incoming).select(tables.LINE_COLUMNS).collect())
+        )
+
+
+def test_names_and_views_follow_every_write(spark, scratch):
+    store = tables.named_store(spark, scratch)
+    rows = "product_id bigint, category string, price decimal(12,2)"
+    store.publish("products", spark.createDataFrame([(1, "Books", Decimal("1.05")), (2, "Toys", Decimal("3.00"))], rows))
+    view = f"{store.database}.prices"
+    tables.create_view(spark, view, f"SELECT product_id, price FROM {store.database}.products")
+    condition, assignments = tables.raise_price("Books", 10)
+    tables.update_rows(store, "products", condition, assignments, ["product_id"], ["product_id"])
+    store.append("products", spark.createDataFrame([(3, "Books", None)], rows))
+    assert {tuple(row) for row in spark.table(view).collect()} == {(1, Decimal("1.16")), (2, Decimal("3.00")), (3, None)}
+
+
+def test_a_correction_moves_a_line_to_another_month(spark, scratch):
+    # made-up order lines for the test
+    day = datetime(2025, 3, 1)
+    store = TableStore(spark, scratch)
+    lines = spark.createDataFrame([(1, 1, 1, 2, "2025-01-05", day), (2, 1, 1, 1, "2025-02-05", day), (3, 1, 9, 1, "2025-02-06", day)], LINES)
+    store.publish("order_lines", tables.valid_loaded_lines(lines))
+    store.publish("products", spark.createDataFrame([(1, Decimal("5.00"))], "product_id bigint, price decimal(12,2)"))
+    upkeep.store_monthly_sales(store)
+    batch = spark.createDataFrame(
+        [(1, 1, 1, 3, "2025-02-07", day), (2, 1, 1, None, "2025-02-05", datetime(2025, 3, 2)), (4, 2, 1, 1, "2025-03-01", day)], LINES
+    )
+    assert {tuple(row) for row in upkeep.refresh_monthly_sales(store, batch).collect()} == {
+        ("2025-01", 1, 0, Decimal("10.00"), None), ("2025-02", 1, 2, Decimal("5.00"), Decimal("20.00")), ("2025-03", 0, 1, None, Decimal("5.00"))
+    }
+    again = upkeep.refresh_monthly_sales(store, batch)
+    assert again.where("lines_before <> lines_after OR revenue_before <> revenue_after").isEmpty() and again.count() == 2
+
+
+def test_regions_are_mended_only_where_one_name_is_near(spark):
+    # made-up spellings for the test
+    found = {"\u00a0nORTH\t": "North", "Nort": "North", "Soutth": "South", "Wast": None, "Eest": None, "Easst": "East", "W\u00e9st": "West", "": None, "Centre": None, None: None}
+    rows = [(i, None, stored, None) for i, stored in enumerate(found)]
+    cleaned = customers.clean_customers(spark.createDataFrame(rows + rows, "customer_id bigint, customer_name string, region string, signup_date string"))
+    assert {row.region_stored: row.region for row in cleaned.collect()} == found and cleaned.count() == len(found)

@@ -24,6 +24,7 @@ from tillroll.plans import (
     sqlrun,
     tables,
     trends,
+    upkeep,
 )
 from tillroll.session import new_work_dir
 from tillroll.sources import lineitem, raw
@@ -56,6 +57,13 @@ def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_primary_key(raw.raw_order_lines(spark, tables_dir), ["order_id"])
 
 
+def validate_sales_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations of every key, required column and reference of the three sales tables."""
+    return quality.validate_sales_tables(
+        raw.raw_customers(spark, tables_dir), raw.raw_products(spark, tables_dir), raw.raw_order_lines(spark, tables_dir)
+    )
+
+
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_not_null(raw.raw_order_lines(spark, tables_dir))
 
@@ -85,6 +93,11 @@ def region_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.region_value_counts(raw.raw_customers(spark, tables_dir))
 
 
+def clean_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per customer with misspelt regions mended."""
+    return customers.clean_customers(raw.raw_customers(spark, tables_dir))
+
+
 def order_counts_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.order_counts_by_customer(_sales(spark, tables_dir))
 
@@ -329,13 +342,14 @@ def generate_and_load_sales_data(spark: SparkSession, tables_dir: str, seed: int
 # --- tables ----------------------------------------------------------------
 
 
-def load_sales_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = TableStore(spark, new_work_dir(spark, "load_sales_tables"))
+def load_sales_tables(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Load the sales tables; they can then be queried by name in ``database`` (a new one if not given)."""
+    store = tables.named_store(spark, new_work_dir(spark, "load_sales_tables"), database)
     return tables.load_sales_tables(spark, tables_dir, store)
 
 
 def _store_with_loaded_lines(spark: SparkSession, tables_dir: str, job: str) -> TableStore:
-    store = TableStore(spark, new_work_dir(spark, job))
+    store = tables.named_store(spark, new_work_dir(spark, job))
     base = tables.valid_loaded_lines(raw.raw_order_lines(spark, tables_dir))
     store.publish("order_lines", base, key=["order_id"], required=tables.LINE_REQUIRED)
     return store
@@ -351,6 +365,21 @@ def merge_incoming_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.merge_incoming_lines(store, raw.raw_incoming_lines(spark, tables_dir))
 
 
+def price_change_impact(spark: SparkSession, tables_dir: str, category: str = "Books", percent: int = 10) -> DataFrame:
+    """Revenue per category before and after raising the stored prices of one category."""
+    store = _store_with_loaded_lines(spark, tables_dir, "price_change_impact")
+    store.publish("products", raw.scan_products(spark, tables_dir), key=["product_id"])
+    return upkeep.price_change_impact(store, category, percent)
+
+
+def refresh_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and revenue per month before and after taking in the incoming batch."""
+    store = _store_with_loaded_lines(spark, tables_dir, "refresh_monthly_sales")
+    store.publish("products", raw.scan_products(spark, tables_dir), key=["product_id"])
+    upkeep.store_monthly_sales(store)
+    return upkeep.refresh_monthly_sales(store, raw.raw_incoming_lines(spark, tables_dir))
+
+
 def table_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the stored catalogue with the raw one if its checks pass; the failing checks are the result."""
     store = TableStore(spark, new_work_dir(spark, "table_replace"))
@@ -368,7 +397,7 @@ def table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raise the price of every Books product by ten percent, to the cent."""
-    store = TableStore(spark, new_work_dir(spark, "table_update"))
+    store = tables.named_store(spark, new_work_dir(spark, "table_update"))
     store.publish("products", raw.scan_products(spark, tables_dir), key=["product_id"], required=["product_id"])
     condition, assignments = tables.raise_price("Books", 10)
     return tables.update_rows(store, "products", condition, assignments, ["product_id"], ["product_id"])

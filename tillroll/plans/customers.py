@@ -8,6 +8,8 @@ map-side partial aggregation instead of overloading a join task.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -355,3 +357,36 @@ def spend_kmeans_segments(sales: SalesData) -> DataFrame:
     return assign_clusters(fixed, "total_spend", thresholds, centers).select(
         "customer_id", "total_spend", "cluster", "center"
     )
+
+
+REGIONS = ["North", "South", "East", "West"]
+
+
+def clean_customers(raw_customers: DataFrame) -> DataFrame:
+    """One row per customer with the region spelt as one of REGIONS, or NULL where it can't be told.
+
+    White space around the stored value and the case of its letters don't
+    count. A value one character away from exactly one region is that region.
+    """
+    trimmed = F.regexp_replace("region", r"(?U)\A\s+|\s+\z", "")
+    stored = F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase)
+    distances = {name: F.levenshtein(stored, F.lit(name.lower()), 1) for name in REGIONS}
+    near = F.array_compact(F.array(*[F.when(d == 1, name) for name, d in distances.items()]))
+    region = F.coalesce(*[F.when(d == 0, name) for name, d in distances.items()], F.when(F.size(near) == 1, F.get(near, F.lit(0))))
+    unique = raw_customers.dropDuplicates(["customer_id"])
+    return unique.select("customer_id", "customer_name", region.alias("region"), "signup_date", F.col("region").alias("region_stored"))
+
+
+CLEAN_CUSTOMERS_SQL = r"""
+WITH unique_rows AS (SELECT DISTINCT customer_id, customer_name, region, signup_date FROM customers),
+near AS (
+    SELECT u.customer_id, r.name, levenshtein(lower(regexp_replace(u.region, '^[\s\v\x{85}\p{Z}]+|[\s\v\x{85}\p{Z}]+$', '', 'g')), lower(r.name)) AS d
+    FROM unique_rows u CROSS JOIN (VALUES ('North'), ('South'), ('East'), ('West')) r(name)
+),
+chosen AS (
+    SELECT customer_id, coalesce(max(name) FILTER (WHERE d = 0), CASE WHEN count(*) FILTER (WHERE d = 1) = 1 THEN max(name) FILTER (WHERE d = 1) END) AS region
+    FROM near GROUP BY customer_id
+)
+SELECT customer_id, customer_name, c.region, signup_date, u.region AS region_stored
+FROM unique_rows u JOIN chosen c USING (customer_id)
+"""

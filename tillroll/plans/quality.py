@@ -6,6 +6,8 @@ the checks run as ordinary Spark jobs and return the offending rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,6 +69,70 @@ SELECT * FROM order_lines o
 WHERE o.product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = o.product_id)
 """
 
+
+
+def key_and_null_counts(rows: DataFrame, key: str, key_check: str, required: list[str]) -> DataFrame:
+    """check_name, column_name and violations of the key and of each required column, zero counts included.
+
+    Rows that repeat a key, or have none, violate ``key_check``; NULLs in required columns 'not_null'.
+    """
+    keys = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where((F.col("n") > 1) | F.col(key).isNull())
+    repeated = keys.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations"))
+    nulls = check_not_null(rows, required)
+    return repeated.select(F.lit(key_check).alias("check_name"), F.lit(key).alias("column_name"), "violations").unionByName(
+        nulls.select(F.lit("not_null").alias("check_name"), "column_name", F.col("null_count").alias("violations"))
+    )
+
+
+def reference_counts(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
+    """How many rows of ``child`` name a ``column`` value that ``parent`` lacks, in the columns of the other checks.
+
+    Rows are counted per value before the join, so a frequent value is one row there.
+    """
+    values = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    missing = values.join(parent.select(column), column, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations"))
+    return missing.select(F.lit("foreign_key").alias("check_name"), F.lit(column).alias("column_name"), "violations")
+
+
+def validate_sales_tables(customers: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
+    """Violations of every key, required column and reference declared for the sales tables, one row each."""
+    checks = [
+        ("customers", key_and_null_counts(customers, "customer_id", "primary_key", ["customer_name", "region", "signup_date"])),
+        ("products", key_and_null_counts(products, "product_id", "primary_key", ["product_name", "category", "price"])),
+        ("order_lines", key_and_null_counts(lines, "order_id", "primary_key", ["customer_id", "product_id", "quantity", "order_date"])),
+        ("order_lines", reference_counts(lines, customers, "customer_id")),
+        ("order_lines", reference_counts(lines, products, "product_id")),
+    ]
+    named = [found.select(F.lit(table).alias("table_name"), "*") for table, found in checks]
+    return reduce(DataFrame.unionByName, named)
+
+
+VALIDATE_SALES_TABLES_SQL = """
+SELECT 'customers' AS table_name, 'primary_key' AS check_name, 'customer_id' AS column_name,
+       (SELECT count(*) FROM customers WHERE customer_id IS NULL OR customer_id IN
+           (SELECT customer_id FROM customers GROUP BY ALL HAVING count(*) > 1)) AS violations
+UNION ALL SELECT 'products', 'primary_key', 'product_id',
+       (SELECT count(*) FROM products WHERE product_id IS NULL OR product_id IN
+           (SELECT product_id FROM products GROUP BY ALL HAVING count(*) > 1))
+UNION ALL SELECT 'order_lines', 'primary_key', 'order_id',
+       (SELECT count(*) FROM order_lines WHERE order_id IS NULL OR order_id IN
+           (SELECT order_id FROM order_lines GROUP BY ALL HAVING count(*) > 1))
+UNION ALL SELECT 'customers', 'not_null', 'customer_name', count(*) - count(customer_name) FROM customers
+UNION ALL SELECT 'customers', 'not_null', 'region', count(*) - count(region) FROM customers
+UNION ALL SELECT 'customers', 'not_null', 'signup_date', count(*) - count(signup_date) FROM customers
+UNION ALL SELECT 'products', 'not_null', 'product_name', count(*) - count(product_name) FROM products
+UNION ALL SELECT 'products', 'not_null', 'category', count(*) - count(category) FROM products
+UNION ALL SELECT 'products', 'not_null', 'price', count(*) - count(price) FROM products
+UNION ALL SELECT 'order_lines', 'not_null', 'customer_id', count(*) - count(customer_id) FROM order_lines
+UNION ALL SELECT 'order_lines', 'not_null', 'product_id', count(*) - count(product_id) FROM order_lines
+UNION ALL SELECT 'order_lines', 'not_null', 'quantity', count(*) - count(quantity) FROM order_lines
+UNION ALL SELECT 'order_lines', 'not_null', 'order_date', count(*) - count(order_date) FROM order_lines
+UNION ALL SELECT 'order_lines', 'foreign_key', 'customer_id', count(*) FROM order_lines o
+    WHERE customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = o.customer_id)
+UNION ALL SELECT 'order_lines', 'foreign_key', 'product_id', count(*) FROM order_lines o
+    WHERE product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = o.product_id)
+"""
+
 DEDUPE_ORDER_LINES_SQL = """
 SELECT DISTINCT order_id, customer_id, product_id, quantity, order_date, loaded_at FROM order_lines
 """

@@ -17,7 +17,7 @@ from tillroll import schemas
 from tillroll.functions.dates import iso_date, month_label
 from tillroll.functions.money import PRICE_TYPE, to_price
 from tillroll.operators.cleaning import first_failure, is_valid_line, line_failure, one_per_order
-from tillroll.plans.quality import check_not_null
+from tillroll.plans.quality import key_and_null_counts
 from tillroll.session import checkpointed
 from tillroll.sources import raw
 from tillroll.sources.store import TableCheckError, TableStore
@@ -143,11 +143,21 @@ def load_sales_tables(
     )
 
 
-def _latest_per_order(lines: DataFrame) -> DataFrame:
-    """The row with the latest loaded_at for each order_id (map-side partial aggregation)."""
+def latest_per_order(lines: DataFrame, precedence: Column | None = None) -> DataFrame:
+    """The row with the latest loaded_at for each order_id; at equal times that with ``precedence`` (0 or 1).
+
+    One maximum per fixed-width column keeps this a hash aggregate with a map-side step.
+    """
+    order = F.unix_micros("loaded_at") * 2 + (F.lit(0) if precedence is None else precedence)
     cols = [c for c in LINE_COLUMNS if c != "order_id"]
-    latest = lines.groupBy("order_id").agg(F.max_by(F.struct(*cols), "loaded_at").alias("r"))
-    return latest.select("order_id", *[F.col(f"r.{c}").alias(c) for c in cols])
+    return lines.groupBy("order_id").agg(*[F.max_by(c, order).alias(c) for c in cols])
+
+
+def _laid_out_like(stored: DataFrame, lines: DataFrame) -> tuple[DataFrame, list[str] | None]:
+    """``lines`` with the month column of a table stored by month, and the columns to partition it by."""
+    if "order_month" in stored.columns:
+        return lines.withColumn("order_month", month_label("order_date")), ["order_month"]
+    return lines, None
 
 
 def append_incoming_lines(store: TableStore, incoming: DataFrame, table: str = "order_lines") -> DataFrame:
@@ -158,52 +168,55 @@ def append_incoming_lines(store: TableStore, incoming: DataFrame, table: str = "
     job again with the same batch adds nothing, so the table is unchanged.
     """
     current = store.read(table)
-    loaded_ids = current.select("order_id", F.lit(True).alias("loaded"))
+    batch = checkpointed(incoming.distinct())
+    # Only the batch's ids are looked up; a small batch is broadcast and the stored lines aren't shuffled.
+    loaded = current.select("order_id").join(batch.select("order_id").distinct(), "order_id", "left_semi")
     tagged = (
-        incoming.distinct()
-        .join(loaded_ids, "order_id", "left")
+        batch.join(loaded.withColumn("loaded", F.lit(True)), "order_id", "left")
         .withColumn("reason", F.coalesce(line_failure(), F.when(F.col("loaded"), F.lit("order_id already loaded"))))
         .drop("loaded")
     )
     good, bad = _split(tagged)
     store.publish(f"{table}_incoming_quarantine", bad)
-    new_rows = _latest_per_order(typed_lines(good))
-    if new_rows.limit(1).count() == 0:
-        return store.read(table)
+    new_rows, partition_by = _laid_out_like(current, latest_per_order(typed_lines(good)))
+    if new_rows.isEmpty():
+        return current
     # new_rows are one per order_id (keyed aggregate) and none is loaded (tagged
     # above), so only required values are checked; no second table-sized key join.
-    store.append(table, new_rows, required=LINE_REQUIRED)
+    store.append(table, new_rows, required=LINE_REQUIRED, partition_by=partition_by)
     return store.read(table)
 
 
 def merge_incoming_lines(store: TableStore, incoming: DataFrame, table: str = "order_lines") -> DataFrame:
-    """Upsert incoming lines: for each order_id the newest valid version wins.
+    """Upsert incoming lines: for each order_id the newest valid version wins, at equal times the incoming one.
 
     Invalid incoming rows (for example a correction with a NULL quantity)
     neither replace nor delete anything; they are published to
     ``<table>_incoming_quarantine``.  Merging the same batch again changes
     nothing.
     """
-    current = store.read(table)
-    tagged = incoming.distinct().withColumn("reason", line_failure())
-    good, bad = _split(tagged)
+    good, bad = _split(incoming.distinct().withColumn("reason", line_failure()))
     store.publish(f"{table}_incoming_quarantine", bad)
-    merged = _latest_per_order(current.unionByName(typed_lines(good)))
-    # one row per order_id by construction (keyed aggregate): no separate key check
-    store.publish(table, merged, required=LINE_REQUIRED)
+    upsert_lines(store, typed_lines(good), table)
     return store.read(table)
 
 
-def check_report(rows: DataFrame, key: str, key_check: str, required: list[str]) -> DataFrame:
-    """check_name, column_name and violations of each failing check, in one pass and one keyed aggregate.
+def upsert_lines(store: TableStore, lines: DataFrame, table: str = "order_lines") -> None:
+    """Publish ``table`` with valid, typed ``lines`` merged in.
 
-    Rows that repeat a key, or have none, violate ``key_check``; NULLs in required columns 'not_null'.
+    Stored lines that the batch doesn't name are copied without a shuffle where the batch is small.
     """
-    keys = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where((F.col("n") > 1) | F.col(key).isNull())
-    repeated = keys.select(F.lit(key_check).alias("check_name"), F.lit(key).alias("column_name"), F.col("n"))
-    repeated = repeated.groupBy("check_name", "column_name").agg(F.sum("n").alias("violations"))
-    nulls = check_not_null(rows, required).select(F.lit("not_null").alias("check_name"), "column_name", F.col("null_count").alias("violations"))
-    return repeated.unionByName(nulls).where(F.col("violations") > 0)
+    current = store.read(table)
+    newest = checkpointed(latest_per_order(lines))
+    if newest.isEmpty():
+        return
+    ids = newest.select("order_id")
+    named = current.join(ids, "order_id", "left_semi").select(*LINE_COLUMNS, F.lit(0).alias("incoming"))
+    settled = latest_per_order(named.unionByName(newest.withColumn("incoming", F.lit(1))), F.col("incoming"))
+    merged = current.join(ids, "order_id", "left_anti").select(*LINE_COLUMNS).unionByName(settled.select(*LINE_COLUMNS))
+    merged, partition_by = _laid_out_like(current, merged)
+    # one row per order_id by construction: no separate key check
+    store.publish(table, merged, required=LINE_REQUIRED, partition_by=partition_by)
 
 
 def replace_table(
@@ -215,7 +228,7 @@ def replace_table(
     ``partition_by`` writes one folder per value of those columns.
     """
     rows = checkpointed(rows)
-    report = checkpointed(check_report(rows, key, "primary_key", required))
+    report = checkpointed(key_and_null_counts(rows, key, "primary_key", required).where("violations > 0"))
     if report.isEmpty():
         store.publish(name, rows, partition_by=partition_by)
     return report
@@ -232,7 +245,8 @@ def append_rows(store: TableStore, name: str, batch: DataFrame, key: str, requir
     stored = store.read(name).select(key).join(batch.select(key).distinct(), key, "left_semi").distinct()
     existing = batch.join(stored, key, "left_semi").agg(F.count(F.lit(1)).alias("violations")).where(F.col("violations") > 0)
     existing = existing.select(F.lit("existing_key").alias("check_name"), F.lit(key).alias("column_name"), "violations")
-    report = checkpointed(check_report(batch, key, "duplicate_key", required).unionByName(existing))
+    failing = key_and_null_counts(batch, key, "duplicate_key", required).where("violations > 0")
+    report = checkpointed(failing.unionByName(existing))
     if report.isEmpty():
         store.append(name, batch)
     return report
@@ -286,6 +300,13 @@ def sales_catalog(spark: SparkSession, raw_dir: str, location: str, name: str |
     return db
 
 
+def named_store(spark: SparkSession, root: str, name: str | None = None) -> TableStore:
+    """A table store whose tables can be queried by name in a catalog database, always at their current version."""
+    db = name or f"sales_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/_names'")
+    return TableStore(spark, root, db)
+
+
 def create_view(spark: SparkSession, name: str, sql: str, temporary: bool = False) -> DataFrame:
     """Create a view if it does not exist (an existing one wins) and read it.
 

@@ -17,11 +17,16 @@ marker; readers union it with the versions before it, back to the last full
 version.  So appending a small batch writes only the batch, not the table.
 
 Older versions are kept; nothing is deleted.
+
+With a ``database``, each table is also a name in that catalog database. The
+name is pointed at the new version on publishing, so SQL and views over it
+follow every write.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +80,7 @@ def check_rows(name: str, rows: DataFrame, key: list[str] | None, required: list
 class TableStore:
     spark: SparkSession
     root: str
+    database: str | None = None
 
     def table_dir(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -119,12 +125,18 @@ class TableStore:
         chain = self.version_chain(name)
         if not chain:
             raise FileNotFoundError(f"no published version of table {name!r} under {self.root}")
-        return self.spark.read.parquet(*[self.version_path(name, v) for v in chain])
+        # Each version may have folders of its own per month, so each is read by itself.
+        return reduce(DataFrame.unionByName, [self.spark.read.parquet(self.version_path(name, v)) for v in chain])
 
     def _mark(self, path: str, marker: str) -> None:
         fs, target = _fs(self.spark, f"{path}/{marker}")
         fs.create(target, True).close()
 
+    def _point_name(self, name: str) -> None:
+        if self.database:
+            parts = [f"SELECT * FROM parquet.`{self.version_path(name, v)}`" for v in self.version_chain(name)]
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS {' UNION ALL '.join(parts)}")
+
     def _next_version(self, name: str) -> int:
         versions = self._list_versions(name)
         return (versions[-1][0] + 1) if versions else 1
@@ -150,24 +162,32 @@ class TableStore:
         writer.parquet(path)
         check_rows(name, self.spark.read.parquet(path), key, required)
         self._mark(path, PUBLISHED_MARKER)
+        self._point_name(name)
         return version
 
     def append(
-        self, name: str, rows: DataFrame, key: list[str] | None = None, required: list[str] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: list[str] | None = None,
+        required: list[str] | None = None,
+        partition_by: list[str] | None = None,
     ) -> int:
         """Publish ``rows`` as an append version of ``name``; only the new rows are written.
 
         The batch must not repeat a key, hold a NULL required value, or hold a
         key already stored (checked with a semi-join on the key columns).
+        ``partition_by`` must be that of the table.
         """
         current = self.read(name)
         version = self._next_version(name)
         path = self.version_path(name, version)
-        rows.select(*current.columns).write.mode("errorifexists").parquet(path)
+        rows.select(*current.columns).write.mode("errorifexists").partitionBy(*partition_by or []).parquet(path)
         written = self.spark.read.parquet(path)
         check_rows(name, written, key, required)
         if key and written.select(*key).join(current.select(*key), key, "left_semi").limit(1).count():
             raise TableCheckError(f"{name}: the batch holds key values already stored; not published")
         self._mark(path, APPEND_MARKER)
         self._mark(path, PUBLISHED_MARKER)
+        self._point_name(name)
         return version

@@ -13,8 +13,8 @@ order.  The aggregating and ingest streams:
   overwrites its own folder, so a restart from the checkpoint neither loses
   nor doubles anything.  The current result is the newest row per key.
 
-The upsert stream keeps no state: it logs each micro-batch's valid lines
-and the merge on read keeps the newest version per order_id.
+The upsert stream keeps no state: it merges each micro-batch into the stored
+order lines, where the newest version per order_id wins.
 
 Static tables (products, customers) are joined per micro-batch; the
 planner broadcasts the catalogue where it is small, and the customer list is joined
@@ -34,7 +34,7 @@ from tillroll import schemas
 from tillroll.functions.dates import month_label
 from tillroll.functions.money import AMOUNT_TYPE
 from tillroll.operators.cleaning import is_valid_line, line_failure
-from tillroll.plans.tables import typed_lines
+from tillroll.plans.tables import typed_lines, upsert_lines
 from tillroll.session import checkpointed
 from tillroll.sources.store import TableStore, path_exists
 
@@ -232,34 +232,23 @@ def clean_table(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(output).drop("batch_id")
 
 
-def start_upsert_stream(raw_incoming: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
-    """Log each micro-batch's valid incoming lines (and quarantine the rest) by batch id.
+def start_upsert_stream(
+    raw_incoming: DataFrame, store: TableStore, checkpoint: str, quarantine: str, available_now: bool = True
+) -> StreamingQuery:
+    """Merge each micro-batch's valid lines into the stored order_lines, and set the rest aside by batch id.
 
-    The log is merged on read by :func:`merged_lines`: newest ``loaded_at`` per
-    order_id wins, so replays and repeated batches change nothing.
+    The newest ``loaded_at`` per order_id wins, so replays and repeated batches
+    change nothing. Each micro-batch writes a new version of the table: for a
+    large table, let many files share one (``files_per_trigger``).
     """
-    if paths.quarantine is None:
-        raise ValueError("the upsert stream needs a quarantine folder")
-    changes = _write_batch(paths.output)
-    rejects = _write_batch(paths.quarantine)
+    rejects = _write_batch(quarantine)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("reason", line_failure()).persist()
-        try:
-            changes(typed_lines(tagged.where(F.col("reason").isNull()).drop("reason")), batch_id)
-            rejects(tagged.where(F.col("reason").isNotNull()), batch_id)
-        finally:
-            tagged.unpersist()
+        tagged = checkpointed(batch.distinct().withColumn("reason", line_failure()))
+        rejects(tagged.where(F.col("reason").isNotNull()), batch_id)
+        upsert_lines(store, typed_lines(tagged.where(F.col("reason").isNull())))
 
-    writer = raw_incoming.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write)
+    writer = raw_incoming.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
-
-
-def merged_lines(base: DataFrame, changes: DataFrame) -> DataFrame:
-    """Newest valid version per order_id over the loaded lines and the logged changes."""
-    cols = [c for c in schemas.ORDER_LINE_COLUMNS if c != "order_id"]
-    union = base.select(*schemas.ORDER_LINE_COLUMNS).unionByName(changes.select(*schemas.ORDER_LINE_COLUMNS))
-    latest = union.groupBy("order_id").agg(F.max_by(F.struct(*cols), "loaded_at").alias("r"))
-    return latest.select("order_id", *[F.col(f"r.{c}").alias(c) for c in cols])
