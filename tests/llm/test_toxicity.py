@@ -19,7 +19,7 @@ def test_held_out_labels_are_ranked_well(spark, tables):
     wins = sum((t.score > o.score) + (t.score == o.score) / 2 for t in toxic for o in ordinary) / len(toxic) / len(ordinary)
     recall, alarms = sum(t.predicted for t in toxic) / len(toxic), sum(o.predicted for o in ordinary) / len(ordinary)
     print(f"AUC {wins:.3f}, recall {recall:.3f}, false alarms {alarms:.4f}")
-    assert wins > 0.9 and recall > 0.5 and alarms < 0.02
+    assert wins > 0.95 and recall > 0.75 and alarms < 0.02
 
 
 def test_odd_rows_and_missing_labels(spark):

@@ -1,9 +1,10 @@
 """Toxicity scores by compression distance.
 
-Two zstandard dictionaries hold the same sample of ordinary text; one ends in text
-from toxic passages, the other in as many neutral bytes.  A window of words that
-resembles toxic text compresses shorter with the first.  The distribution of these
-savings over a document's windows gives its score.
+Two zstandard dictionaries hold the same sample of ordinary text; one also holds the
+wording found in toxic text, the other as many neutral bytes.  A window of text that
+resembles toxic wording compresses shorter with the first.  The distribution of these
+savings over a document's windows gives its score.  Windows are single words: toxic
+words stand scattered, and in longer windows the cost of their matches hides them.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -20,7 +22,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WINDOW_WORDS = 12
+#: Both dictionaries and every window end in these bytes. zstandard seeks no matches in the last
+#: bytes of its input, and stores an input as it is unless matches shorten it.
+ENDING = bytes(range(1, 32)) + bytes(range(128, 160))
 #: Savings count by their excess over each of these, in bytes; small ones are often chance.
 EXCESS_OVER = (0, 1, 2, 3, 4, 6)
 PUNCTUATION = b".,%&$#*!?;:\"'()|"
@@ -36,24 +40,33 @@ class ToxicityModel:
 
 
 @lru_cache(maxsize=4)
-def compressors(ordinary: bytes, toxic: bytes) -> list[zstandard.ZstdCompressor]:
-    """Level 6 is the first that looks up every position of a dictionary."""
-    dictionaries = [zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT) for content in (ordinary, toxic)]
-    for dictionary in dictionaries:
-        dictionary.precompute_compress(level=6)
-    return [zstandard.ZstdCompressor(level=6, dict_data=d, write_content_size=False, write_dict_id=False) for d in dictionaries]
+def word_savings(ordinary: bytes, toxic: bytes) -> Callable[[bytes], int]:
+    """A function that tells how many bytes shorter a word compresses with the toxic dictionary."""
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        6, source_size=200, dict_size=len(ordinary), min_match=5, write_content_size=False, write_dict_id=False
+    )
+    sides = []
+    for content in (ordinary, toxic):
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        sides.append(zstandard.ZstdCompressor(compression_params=settings, dict_data=dictionary).compress)
 
+    def saved(word: bytes) -> int:
+        window = b" " + word + b" " + ENDING
+        return len(sides[0](window)) - len(sides[1](window))
 
-def word_windows(text: str, words: int) -> list[bytes]:
-    """The words of a whole text in lower case, so many at a time."""
-    found = text.encode("utf-8", "replace").lower().split()
-    return [b" " + b" ".join(found[i : i + words]) + b" " for i in range(0, len(found), words)]
+    remembered = lru_cache(maxsize=100_000)(saved)
+    return lambda word: remembered(word) if len(word) <= 40 else saved(word)
+
+
+def plain_words(text: str) -> list[bytes]:
+    """The words of a whole text in lower case, without punctuation around them."""
+    return [word.strip(PUNCTUATION) for word in text.encode("utf-8", "replace").lower().split()]
 
 
 def features(text: str, ordinary: bytes, toxic: bytes) -> np.ndarray:
     """The windows' savings in excess of several limits: their means and, on a logarithmic scale, their sums."""
-    plain, other = (compressor.compress for compressor in compressors(ordinary, toxic))
-    saved = np.array([len(plain(window)) - len(other(window)) for window in word_windows(text, WINDOW_WORDS)], int)
+    saved = np.fromiter(map(word_savings(ordinary, toxic), plain_words(text)), int)
     excess = np.array([np.maximum(saved - limit, 0).sum() for limit in EXCESS_OVER])
     return np.r_[excess / max(1, len(saved)), np.log1p(excess), math.log1p(len(saved))]
 
@@ -88,14 +101,28 @@ def distinctive_starts(toxic: list[str], ordinary: list[str], least_documents: i
     return {start for start, n in in_toxic.items() if n - expected[start] > deviations * math.sqrt(expected[start])}
 
 
-def train_dictionary(samples: list[bytes], size: int, **options: int) -> bytes:
-    """Dictionary contents, or the samples themselves where they are too few to train on."""
+def ordinary_dictionary(texts: list[str], size: int = 16_384) -> bytes:
+    """Dictionary contents trained on ordinary texts, or the texts themselves where they are too few to train on."""
+    words = [text.encode("utf-8", "replace").lower().split() for text in texts]
+    samples = [b" " + b" ".join(found[i : i + 16]) + b" " for found in words for i in range(0, len(found), 16)]
+    samples = [samples[i] for i in np.random.default_rng(1).permutation(len(samples))[:40_000]]
     try:
-        return zstandard.train_dictionary(size, samples, **options).as_bytes()
+        return zstandard.train_dictionary(size, samples).as_bytes()
     except zstandard.ZstdError:
         return b"".join(samples)[-size:]
 
 
+def toxic_dictionary(toxic: list[str], ordinary: list[str], size: int = 2048) -> bytes:
+    """The distinctive starts of the words in toxic texts, the most frequent last, where matches cost least."""
+    starts = distinctive_starts(toxic, ordinary)
+    found: Counter = Counter()
+    for word, n in Counter(word for text in toxic for word in plain_words(text)).items():
+        longest = max((k for k in range(4, len(word) + 1) if word[:k] in starts), default=0)
+        if longest:
+            found[word[:longest]] += n
+    return b" ".join([b"", *sorted(found, key=lambda start: (found[start], start)), b""])[-size:]
+
+
 def fit_weights(rows: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """Logistic regression by Newton's method; both classes weigh the same."""
     rows = np.c_[np.ones(len(rows)), rows]
@@ -118,15 +145,8 @@ def fit_model(toxic: list[str], ordinary: list[str], false_alarms: float = 0.01)
     """
     if len(toxic) < 4 or len(ordinary) < 4:
         return ToxicityModel(b"", b"", (-30.0,))
-    starts = distinctive_starts(toxic, ordinary)
-    found = [word.strip(PUNCTUATION) for text in toxic for window in word_windows(text, 64) for word in window.split()]
-    found = [b" " + word for word in found if any(word[:n] in starts for n in range(4, len(word) + 1))]
-    found = [found[i] for i in np.random.default_rng(0).permutation(len(found))]
-    passages = [b"".join(found[i : i + 8]) for i in range(0, len(found), 8)]
-    tail = train_dictionary(passages, 1024, k=40, d=6)[-900:] + b" "
-    windows = [window for text in ordinary for window in word_windows(text, 16)]
-    base = train_dictionary([windows[i] for i in np.random.default_rng(1).permutation(len(windows))[:40_000]], 16_384)
-    sides = base + bytes(len(tail)), base + tail
+    base, wording = ordinary_dictionary(ordinary), toxic_dictionary(toxic, ordinary)
+    sides = base + bytes(len(wording)) + ENDING, base + wording + ENDING
     labels = np.r_[np.ones(len(toxic)), np.zeros(len(ordinary))]
     rows = np.array([features(text, *sides) for text in toxic + ordinary])
     weights = fit_weights(rows, labels)
