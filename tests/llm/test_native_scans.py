@@ -82,3 +82,20 @@ def test_redaction_leaves_no_credential(docs):
     assert texts[6] == "[credential] at [credential] with [credential]"
     assert with_credentials(clean, "left").where("size(left) > 0").count() == 0
     assert redact_credentials(docs.limit(0)).count() == 0
+
+
+# Made-up credentials.
+ACCESS_ID, SECRET = "AKIA" + "B2" * 8, "wX7/aB3dE+" * 4
+
+
+def redacted(spark, *texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [row.text for row in redact_credentials(docs).orderBy("doc_id").collect()]
+
+
+def test_secrets_right_after_an_equals_sign(spark):
+    settings = "AWS_ACCESS_KEY_ID={}\nAWS_SECRET_ACCESS_KEY={}\nAWS_ENDPOINT_URL={}"
+    login = "LOGIN=alice;SECRET_KEY={};URL={}"
+    url, gone = "https://store.example.com/a", "[credential]"
+    found = redacted(spark, settings.format(ACCESS_ID, SECRET, url), login.format(SECRET + "==", url))
+    assert found == [settings.format(gone, gone, gone), "[credential];SECRET_KEY=[credential];URL=[credential]"]

@@ -22,7 +22,7 @@ STRONG = {"assign": ASSIGNMENT, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{
 
 WEAK = {
     "name": r"""\b(?i:user(?:name)?|login|client_?id|account_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@-]{3,}""",
-    "key": r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]{0,31}[0-9])(?=[a-z0-9+/]{0,31}[A-Z])[A-Za-z0-9+/]{32,}={0,2}",
+    "key": r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]{0,31}[0-9])(?=[a-z0-9+/]{0,31}[A-Z])[A-Za-z0-9+/]{32,}={0,2}",
     "endpoint": r"""\b(?:https?|wss?|s3|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+""",
 }
 
