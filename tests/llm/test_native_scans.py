@@ -99,3 +99,13 @@ def test_secrets_right_after_an_equals_sign(spark):
     url, gone = "https://store.example.com/a", "[credential]"
     found = redacted(spark, settings.format(ACCESS_ID, SECRET, url), login.format(SECRET + "==", url))
     assert found == [settings.format(gone, gone, gone), "[credential];SECRET_KEY=[credential];URL=[credential]"]
+
+
+def test_an_access_id_and_its_secret_need_no_endpoint(spark):
+    pair, login = f"[default]\naws_access_key_id = {ACCESS_ID}\naws_secret_access_key = {SECRET}", f"login: alice {SECRET}"
+    apart, long_id = f"{ACCESS_ID} {'far away ' * 100}{SECRET}", ACCESS_ID * 2
+    gone = "[credential]"
+    assert redacted(spark, pair, login, apart, long_id) == [
+        pair.replace(ACCESS_ID, gone).replace(SECRET, gone), login, apart.replace(ACCESS_ID, gone), gone
+    ]
+    assert with_credentials(spark.createDataFrame([(1, long_id)], "doc_id long, text string")).where("size(credentials) = 1").count() == 1

@@ -3,8 +3,9 @@
 Strong patterns (assignments to secret-like names, access key ids, long hex
 strings) count wherever they occur.  A long random-looking string, a login name or
 an endpoint alone is weak evidence: such parts are joined by their positions, and
-reported only where a string, a name or key id, and an endpoint lie within one
-scope of each other.  All work is done by Spark's own functions.
+reported only where they complete each other within one scope.  An access key id
+completes a string by itself; a login name does so only with an endpoint.  All work
+is done by Spark's own functions.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ STRONG = {"assign": ASSIGNMENT, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{
 
 WEAK = {
     "name": r"""\b(?i:user(?:name)?|login|client_?id|account_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@-]{3,}""",
-    "key": r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]{0,31}[0-9])(?=[a-z0-9+/]{0,31}[A-Z])[A-Za-z0-9+/]{32,}={0,2}",
+    # An access key id is no secret that could complete itself.
+    "key": r"(?<![A-Za-z0-9+/])(?!AKIA[A-Z0-9]{16,}(?![A-Za-z0-9+/]))(?=[A-Za-z+/]{0,31}[0-9])(?=[a-z0-9+/]{0,31}[A-Z])[A-Za-z0-9+/]{32,}={0,2}",
     "endpoint": r"""\b(?:https?|wss?|s3|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+""",
 }
 
@@ -58,9 +60,9 @@ def linked_parts(texts: DataFrame, scope: int) -> DataFrame:
 
     A range window over a text's parts joins each with those whose start is near.
     """
-    names, keys, endpoints = (KINDS.index(kind) for kind in ("name", "key", "endpoint"))
+    ids, names, keys, endpoints = (KINDS.index(kind) for kind in ("access", "name", "key", "endpoint"))
     text = F.col("text")
-    complete = text.rlike(WEAK["key"]) & text.rlike(WEAK["endpoint"])
+    complete = text.rlike(WEAK["key"]) & (text.rlike(STRONG["access"]) | text.rlike(WEAK["endpoint"]))
     parts = texts.where(complete).select(
         "text_key", F.explode(F.concat(spans_of(text, "access", STRONG["access"]), *[spans_of(text, kind, pattern) for kind, pattern in WEAK.items()])).alias("span")
     )
@@ -69,7 +71,7 @@ def linked_parts(texts: DataFrame, scope: int) -> DataFrame:
     def has(*kinds: int) -> Column:
         return F.max(F.col("span.kind").isin(*kinds)).over(near)
 
-    together = has(keys) & has(endpoints) & has(names, KINDS.index("access"))
+    together = (F.col("span.kind") == keys) & has(ids) | has(keys) & has(endpoints) & has(names, ids)
     linked = parts.withColumn("together", together).where(F.col("together") & F.col("span.kind").isin(names, keys, endpoints))
     return linked.groupBy("text_key").agg(F.collect_set("span").alias("linked"))
 
