@@ -68,6 +68,13 @@ def test_similar_sets_always_share_a_run():
             assert set(prefix_runs(np.unique(one), 0.85)) & set(prefix_runs(np.unique(other), 0.85)) or len(other) == n == len(np.intersect1d(one, other))
 
 
+def test_short_texts_at_exactly_the_given_similarity(spark):
+    text = "one two three four five six seven eight"  # 4 shingles of 5 words; one more word makes 5
+    docs = spark.createDataFrame([(1, text), (2, f"{text} nine"), (3, f"zero {text}"), (4, f"{text} nine ten")], "doc_id long, text string")
+    assert {row.doc_id: row.component_id for row in near_copies(docs.where("doc_id < 4"), 5, 80).collect()} == {1: 1, 2: 1, 3: 1}
+    assert {row.doc_id: row.component_id for row in near_copies(docs.where("doc_id in (1, 4)"), 5, 80).collect()} == {1: 1, 4: 4}
+
+
 def test_missing_ids_repeated_rows_and_no_rows(spark):
     text = "one two three four five six seven eight nine ten " * 3
     docs = spark.createDataFrame([(2, text), (2, text), (None, text), (1, text), (3, "x" * 100_000)], "doc_id long, text string")

@@ -120,7 +120,7 @@ def prefix_runs(elements: np.ndarray, similarity: float) -> np.ndarray:
     length goes by the smaller set, so a set near a limit takes part with both.
     """
     n = len(elements)
-    if n * (1 - similarity) < similarity:
+    if n * (1 - similarity) < similarity - 1e-9:
         return np.zeros(0, np.uint64)  # only an equal set is so similar
     found = []
     for run in {run_length(n), run_length(int(np.ceil(n * similarity - 1e-9)))}:
