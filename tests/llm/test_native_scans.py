@@ -25,7 +25,8 @@ def plain_verdict(url):
 def test_rules_and_templates(spark):
     learned = [f"http://www.cheap-pills.example.com/en/{i}" for i in range(9)] + [f"http://good.example.com/{lang}/{i}" for i in range(9) for lang in ("de", "en")]
     urls = URLS + learned
-    pages = spark.createDataFrame([(i, url, "x") for i, url in enumerate(urls)] + [(3, "", "repeated id")], "page_id long, url string, host string")
+    html = ["<footer>Cheap pills</footer>" if url and "pills" in url else None for url in urls]
+    pages = spark.createDataFrame([(i, url, "x", html[i]) for i, url in enumerate(urls)] + [(3, "", "repeated id", "")], "page_id long, url string, host string, html string")
     found = judge_urls(pages, RULES).collect()
     assert len(found) == len(urls) + 1
     for row in found:
@@ -35,6 +36,20 @@ def test_rules_and_templates(spark):
     assert judge_urls(pages.limit(0), RULES).count() == 0
 
 
+def test_pages_are_judged_by_the_html_of_their_siblings(spark):
+    # Made-up pages: running text, junk, and pages that tell nothing.
+    prose = "<script>var t = 1</script><p>" + " ".join(f"word{c}{d}," for c in "abcdefgh" for d in "klmnop")
+    junk, empty = "<p>" + "x1 | 22 | " * 40, "<p>"
+    pages = [
+        *[(f"http://a.example.com/offers/{name}", html, "block") for name, html in (("one", junk), ("two", junk), ("three", empty), ("four", None))],
+        *[(f"http://a.example.com/news/{name}", html, "allow") for name, html in (("one", prose), ("two", prose), ("three", empty))],
+        *[(f"http://b.example.com/{i}", junk if i == 1 else prose, "allow") for i in range(9)],
+        ("http://c.example.com/x/one", junk, "block"), ("http://c.example.com/x/two", empty, "allow"), ("http://casino.example.com/1", prose, "allow"),
+    ]
+    found = judge_urls(spark.createDataFrame([(i, url, html) for i, (url, html, _) in enumerate(pages)], "page_id long, url string, html string"), RULES)
+    assert {row.page_id: row.verdict for row in found.collect()} == {i: verdict for i, (_, _, verdict) in enumerate(pages)}
+
+
 # Made-up credentials.
 TEXTS = {
     1: None, 2: "", 3: "clean text about a token of esteem",

@@ -1,11 +1,12 @@
 """Filtering pages by URL: given rules first, then path templates learned per host.
 
-URLs that a rule decides, and hosts whose name holds a word of a short list, are
-labelled examples.  Each host's paths form a tree of templates in which variable
+URLs that a rule decides, and pages whose own html shows that they are good or bad,
+are labelled examples.  Each host's paths form a tree of templates in which variable
 segments (numbers, identifiers, long slugs) are wildcards.  A branch whose labels
-differ from all its siblings' together by no more than chance is merged with them.
-A template is rejected when the smoothed share of good labels of its branch is low;
-without labels that share stays at one half and the page is kept.
+differ from all its siblings' together by no more than chance is merged with them,
+and one without labels follows its siblings where several of them agree.  A template
+is rejected when the smoothed share of good labels of its branch is low; pages of
+which nothing is known are kept.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 #: Host and path prefix to verdict; a rule holds for subdomains too.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
-#: Words that mark a host's pages as unwanted examples.
-UNWANTED_HOST_WORDS = ("adult", "ads", "bets", "casino", "pills", "porn", "spam", "warez", "xxx")
+#: Words by which unwanted pages name themselves in title or footer.
+UNWANTED_WORDS = ("adult", "ads", "bets", "casino", "pills", "porn", "spam", "warez", "xxx")
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -47,6 +48,24 @@ def path_template(path: Column) -> Column:
     return F.array_join(F.transform(segments, lambda part: F.when(part.rlike("[0-9*]|^.{17}"), "*").otherwise(part)), "/")
 
 
+def page_label(html: Column, unwanted: tuple[str, ...] = UNWANTED_WORDS) -> Column:
+    """allow for running text, block for junk and for pages that name themselves by an unwanted word; null where the html doesn't tell.
+
+    Junk has few plain words, or the same ones again and again, among its first thousand.
+    """
+    named = F.array_join(F.regexp_extract_all(html, F.lit(r"(?is)<(title|footer)\b(.*?)(?:</\1|\z)"), F.lit(2)), " ")
+    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|</?[a-z!][^>]*(?:>|\z)", " ")
+    words = F.slice(F.split(F.trim(text), r"\s+", 1001), 1, 1000)
+
+    def label(words: Column) -> Column:
+        plain = F.size(F.filter(words, lambda word: word.rlike(r"^\p{Punct}*[\p{L}\p{M}'’-]+\p{Punct}*$"))) / F.size(words)
+        distinct = F.size(F.array_distinct(words)) / F.size(words)
+        return F.when(F.size(words) < 30, None).when((plain < 0.5) | (distinct < 0.2), "block").when((plain >= 0.7) & (distinct >= 0.3), "allow")
+
+    by_text = F.get(F.transform(F.array(words), label), 0)
+    return F.when(named.rlike(r"(?i)\b(?:" + "|".join(unwanted) + r")\b"), "block").otherwise(by_text)
+
+
 def rejected_templates(urls: DataFrame, smoothing: float = 2.0, least_purity: float = 0.4, deviations: float = 2.0) -> DataFrame:
     """host, template and purity of the templates to reject.
 
@@ -55,31 +74,32 @@ def rejected_templates(urls: DataFrame, smoothing: float = 2.0, least_purity: fl
     `deviations`: standard deviations up to which a branch counts as similar.
     """
     good, labels = F.count_if(F.col("label") == "allow"), F.count("label")
-    templates = urls.groupBy("host", "template").agg(good.alias("good"), labels.alias("labels")).where("labels > 0")
+    templates = urls.groupBy("host", "template").agg(good.alias("good"), labels.alias("labels"))
     # The parent has a wildcard in the place of the template's last literal segment.
     templates = templates.withColumn("parent", F.regexp_replace("template", r"[^/*]+((?:/\*)*)$", r"*$1"))
     parents = templates.groupBy("host", "parent").agg(F.sum("good").alias("all_good"), F.sum("labels").alias("all_labels"))
-    share = F.col("all_good") / F.col("all_labels")
-    similar = F.abs(F.col("good") / F.col("labels") - share) <= deviations * F.sqrt(share * (1 - share) / F.col("labels"))
-    branches = templates.join(parents, ["host", "parent"]).withColumn("branch", F.when(similar, F.col("parent")).otherwise(F.col("template")))
+    share = F.try_divide("all_good", "all_labels")
+    similar = F.abs(F.try_divide("good", "labels") - share) <= deviations * F.sqrt(F.try_divide(share * (1 - share), F.col("labels")))
+    joins = (F.col("labels") == 0) | similar
+    branches = templates.join(parents, ["host", "parent"]).withColumn("branch", F.when(joins, F.col("parent")).otherwise(F.col("template")))
     merged = branches.groupBy("host", "branch").agg(
-        ((F.sum("good") + smoothing / 2) / (F.sum("labels") + smoothing)).alias("purity")
+        ((F.sum("good") + smoothing / 2) / (F.sum("labels") + smoothing)).alias("purity"), F.count_if(F.col("labels") > 0).alias("agreeing")
     )
-    return branches.join(merged.where(F.col("purity") < least_purity), ["host", "branch"]).select("host", "template", "purity")
+    known = (F.col("labels") > 0) | (F.col("agreeing") > 1)
+    return branches.join(merged.where(F.col("purity") < least_purity), ["host", "branch"]).where(known).select("host", "template", "purity")
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], unwanted: tuple[str, ...] = UNWANTED_HOST_WORDS) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], unwanted: tuple[str, ...] = UNWANTED_WORDS) -> DataFrame:
     """page_id, host, path, rule, verdict (allow or block), template and purity of every page's URL.
 
     One row per input row.  A null URL has an empty host and path and is allowed.
-    Columns of `pages` other than page_id and url are ignored.
+    Columns of `pages` other than page_id, url and html are ignored.
     """
     host, path = host_and_path(F.col("url"))
-    urls = pages.select("page_id", host.alias("host"), path.alias("path"))
+    urls = pages.select("page_id", host.alias("host"), path.alias("path"), "html")
     urls = urls.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules)).withColumn("template", path_template(F.col("path")))
     by_rule = F.coalesce(*[F.when(F.col("rule") == rule, verdict) for rule, verdict in rules.items()], F.lit(None).cast("string"))
-    marked = F.col("host").rlike("(^|[.-])(" + "|".join(unwanted) + ")([.-]|$)")
-    label = F.coalesce(by_rule, F.when(marked, "block"))
+    label = F.coalesce(by_rule, page_label(F.col("html"), unwanted))
     rejected = rejected_templates(urls.select("host", "template", label.alias("label")))
     learned = F.when(F.col("purity").isNotNull(), "block").otherwise("allow")
     return urls.join(rejected, ["host", "template"], "left").select(
