@@ -20,9 +20,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies: that with the smallest id. Rows without id stay."""
-    copies = near_copies(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies: that with the smallest id.
+
+    Of rows with the same id and text one stays.  Rows without id take part under a
+    key made from their text, which comes after usual ids.
+    """
+    key = F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(2**62))
+    keyed = docs.select(F.struct("*").alias("doc"), key.alias("doc_id"), "text", F.coalesce(F.sha2("text", 256), F.lit("")).alias("text_key"))
+    copies = near_copies(keyed).where("component_id <> doc_id").select("doc_id").distinct()
+    # Both keys, so that texts are shuffled once, after each task has dropped its repeated rows.
+    removed = keyed.select("doc_id", "text_key").distinct().join(copies, "doc_id")
+    single = keyed.select("doc", "doc_id", "text_key").dropDuplicates(["doc_id", "text_key"])
+    return single.join(removed, ["doc_id", "text_key"], "left_anti").select("doc.*")
 
 
 def redact(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -25,3 +25,12 @@ def test_empty_documents(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, sf0001).count() == 0
+
+
+def test_repeated_rows_and_rows_without_id_stay_once(spark, sf0001):
+    one, two, three = (" ".join(f"{word}{i}" for i in range(20)) for word in ("one", "two", "three"))
+    rows = [(5, one), (5, one), (5, one), (6, one), (None, one), (None, two), (None, two), (None, f"{three} end"), (7, three), (8, None), (8, None), (9, "")]
+    docs = spark.createDataFrame([(text, doc_id, "x") for doc_id, text in rows], "text string, doc_id long, source string").repartition(3)
+    left = corpus_pipeline.drop_near_copies(spark, docs, sf0001)
+    assert left.columns == docs.columns
+    assert sorted(((row.doc_id or 0, row.text) for row in left.collect()), key=str) == [(0, two), (5, one), (7, three), (8, None), (9, "")]
