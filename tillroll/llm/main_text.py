@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.url_filter import host_and_path
 from tillroll.llm.vocabulary import slices
-from tillroll.session import new_work_dir
+from tillroll.session import checkpointed
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -230,10 +230,12 @@ def site_templates(read: DataFrame, least_articles: int = 5, least_share: float
     Copies of an article count once, so what they share stays.  least_share: of the
     host's different articles; it also bounds the length of the array.
     """
-    articles = read.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("articles"))
-    subtrees = read.select("host", "content", F.explode(F.array_distinct(F.flatten("blocks.subtrees"))).alias("subtree"))
-    beside = subtrees.distinct().groupBy("host", "subtree").agg(F.count("*").alias("beside")).where(F.col("beside") >= least_articles)
-    recurring = beside.join(articles, "host").where(F.col("beside") >= least_share * F.col("articles"))
+    # Null stands for the article itself, so that its row counts the host's different articles.
+    subtrees = F.explode(F.concat(F.array_distinct(F.flatten("blocks.subtrees")), F.array(F.lit(None).cast("long"))))
+    beside = read.select("host", "content", subtrees.alias("subtree")).distinct().groupBy("host", "subtree").agg(F.count("*").alias("beside"))
+    beside = checkpointed(beside.where(F.col("subtree").isNull() | (F.col("beside") >= least_articles)))
+    articles = beside.where(F.col("subtree").isNull()).select("host", F.col("beside").alias("articles"))
+    recurring = beside.where(F.col("subtree").isNotNull()).join(articles, "host").where(F.col("beside") >= least_share * F.col("articles"))
     return recurring.groupBy("host").agg(F.collect_list("subtree").alias("template"))
 
 
@@ -246,10 +248,7 @@ def extract_main_text(pages: DataFrame, spread: int = 64) -> DataFrame:
     which a host's pages are joined with its template, so that a large host isn't one
     task's work.
     """
-    spark = pages.sparkSession
-    folder = new_work_dir(spark, "pages")
-    read_pages(pages).write.parquet(folder)
-    read = spark.read.parquet(folder)
+    read = read_pages(pages)  # read twice, which costs less than to store all texts in between
     parts = F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("part")
     templates = site_templates(read).select("host", "template", parts)
     own = read.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(spread)).cast("int"))
