@@ -64,14 +64,17 @@ def test_no_rows_and_no_phrases(spark):
     assert collocations(spark.createDataFrame([(1, "en", "one two", "", "")], SCHEMA)).count() == 0
 
 
+def automaton_of(phrases):
+    return CountAutomaton((phrase[:-1], [(phrase[-1], n, 0)]) for phrase, n in sorted(phrases.items()))
+
+
 def test_automaton_keeps_counts_and_shares_endings():
     phrases = {(b"a",): 2, (b"a", b"b"): 3, (b"a", b"b", b"c"): 1, (b"b",): 7, (b"d", b"b", b"c"): 1}
-    automaton = CountAutomaton(sorted(phrases.items()))
-    assert dict(automaton.phrases()) == phrases
+    automaton = automaton_of(phrases)
+    assert {(*before, word): n for before, arcs in automaton.phrases() for word, n, _ in arcs if n} == phrases
     wanted = sorted([*phrases, (b"a", b"c"), (b"z",), (b"d",), (b"d", b"b", b"c", b"x")])
     assert list(automaton.look_up(wanted)) == [phrases.get(phrase, 0) for phrase in wanted]
-    same = CountAutomaton([((bytes([first]), b"x", b"y"), 1) for first in range(65, 90)])
-    assert len(same.states) == 3
+    assert len(automaton_of({(bytes([first]), b"x", b"y"): 1 for first in range(65, 90)}).states) == 3
 
 
 def test_ranges_divide_frequent_first_words():

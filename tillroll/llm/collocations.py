@@ -14,7 +14,7 @@ import pickle
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import compress
+from itertools import repeat
 from operator import itemgetter
 
 import numpy as np
@@ -36,7 +36,8 @@ ENDS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
 SET_BITS = 2**26
 
 Phrase = tuple[bytes, ...]
-State = tuple[tuple[bytes, int, int], ...]
+Arc = tuple[bytes, int, int]
+State = tuple[Arc, ...]
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -47,14 +48,15 @@ def tokens_of(text: str | None) -> list[bytes]:
 class CountAutomaton:
     """Phrases with counts. A state is the tuple of its arcs (word, count of the phrase ending there, next state).
 
-    It is built from sorted phrases: what lies off the path to the newest phrase is
-    final, and is kept once for all phrases that end alike.
+    It is built from sorted phrases, given as their first words and the arcs that follow
+    these.  What lies off the path to the newest phrase is final, and is kept once for all
+    phrases that end alike.
     """
 
-    def __init__(self, phrases: Iterable[tuple[Phrase, int]]):
+    def __init__(self, phrases: Iterable[tuple[Phrase, Iterable[Arc]]]):
         self.states: list[State] = [()]
         known: dict[State, int] = {(): 0}
-        path: list[list[tuple[bytes, int, int]]] = [[]]  # arcs of the unfinished states along the newest phrase
+        path: list[list[Arc]] = [[]]  # the unfinished states along the newest phrase
         begun: Phrase = ()  # the words that lead to the last of these
 
         def finish(depth: int) -> None:
@@ -66,37 +68,27 @@ class CountAutomaton:
                 word, count, _ = path[-1][-1]
                 path[-1][-1] = word, count, number
 
-        for phrase, count in phrases:
-            before = phrase[:-1]
-            if before != begun:
-                common = 0
-                while common < min(len(begun), len(before)) and begun[common] == before[common]:
-                    common += 1
-                finish(common)
-                for word in before[common:]:
-                    if not path[-1] or path[-1][-1][0] != word:
-                        path[-1].append((word, 0, 0))
-                    path.append([])
-                begun = before
-            path[-1].append((phrase[-1], count, 0))
+        for before, arcs in phrases:
+            common = 0
+            while common < min(len(begun), len(before)) and begun[common] == before[common]:
+                common += 1
+            finish(common)
+            for word in before[common:]:
+                if not path[-1] or path[-1][-1][0] != word:
+                    path[-1].append((word, 0, 0))
+                path.append([])
+            begun = before
+            path[-1].extend(arcs)
         finish(0)
         self.start: State = tuple(path[0])
 
-    def phrases(self) -> Iterator[tuple[Phrase, int]]:
-        """All phrases with their counts, sorted."""
-        waiting = [((), iter(self.start))]
+    def phrases(self) -> Iterator[tuple[Phrase, State]]:
+        """The first words of phrases with the arcs that follow them."""
+        waiting: list[tuple[Phrase, State]] = [((), self.start)]
         while waiting:
-            before, arcs = waiting[-1]
-            arc = next(arcs, None)
-            if arc is None:
-                waiting.pop()
-                continue
-            word, count, after = arc
-            phrase = (*before, word)
-            if count:
-                yield phrase, count
-            if after:
-                waiting.append((phrase, iter(self.states[after])))
+            before, arcs = waiting.pop()
+            yield before, arcs
+            waiting.extend(((*before, word), self.states[after]) for word, _, after in arcs if after)
 
     def look_up(self, phrases: Iterable[Phrase]) -> Iterator[int]:
         """The count of each of the given phrases, in their order; neighbours that start alike share their steps."""
@@ -210,8 +202,22 @@ def counted_runs(numbers: np.ndarray, wanted: np.ndarray, length: int) -> tuple[
     return np.stack([numbers[at[first] + i] for i in range(length)], axis=1), counts
 
 
+def cut_automata(words: list[bytes], runs: np.ndarray, counts: np.ndarray, starts: list[Phrase]) -> Iterator[tuple[int, bytes]]:
+    """The number of each range that has any of the phrases, and their automaton. `runs`: sorted rows of places in `words`."""
+    arcs = list(zip(map(words.__getitem__, runs[:, -1].tolist()), counts.tolist(), repeat(0)))
+    changes = np.nonzero((runs[1:, :-1] != runs[:-1, :-1]).any(axis=1))[0] + 1  # where other first words begin
+    borders = [0, *(bisect_left(range(len(runs)), start, key=lambda i: tuple(words[j] for j in runs[i])) for start in starts), len(runs)]
+    for place, (first, end) in enumerate(zip(borders, borders[1:])):
+        if first < end:
+            inner = changes[slice(*np.searchsorted(changes, [first + 1, end]))].tolist()
+            heads = runs[[first, *inner], :-1].tolist()
+            phrases = ((tuple(words[j] for j in head), arcs[i:k]) for head, i, k in zip(heads, [first, *inner], [*inner, end]))
+            automaton = CountAutomaton(phrases)
+            yield place, pickle.dumps((automaton.states, automaton.start))
+
+
 def frequent_phrases(
-    texts: DataFrame, lengths: list[int], parts: np.ndarray, part_words: int, starts: list[Phrase], least: int, held: int = 4_000_000
+    texts: DataFrame, lengths: list[int], parts: np.ndarray, part_words: int, starts: list[Phrase], least: int, held: int = 3_000_000
 ) -> DataFrame:
     """lang, phrase (binary, words joined by spaces) and n of all phrases of these lengths found `least` times.
 
@@ -235,12 +241,7 @@ def frequent_phrases(
                     n = len(numbers) - length + 1
                     wanted = [inside[i : n + i] for i in range(length)] + [good[i : n + i] for i in range(length - part_words + 1)]
                     runs, counts = counted_runs(numbers, np.logical_and.reduce(wanted), length) if n > 0 else (np.zeros((0, length), int), np.zeros(0, int))
-                    phrases = list(zip(zip(*([words[i] for i in column] for column in runs.T.tolist())), counts.tolist()))
-                    borders = [0, *(bisect_left(phrases, start, key=itemgetter(0)) for start in starts), len(phrases)]
-                    for range_number, (first, end) in enumerate(zip(borders, borders[1:])):
-                        if first < end:
-                            automaton = CountAutomaton(phrases[first:end])
-                            yield lang, length, range_number, pickle.dumps((automaton.states, automaton.start))
+                    yield from ((lang, length, place, content) for place, content in cut_automata(words, runs, counts, starts))
 
         def flush() -> pa.RecordBatch:
             rows = list(automata())
@@ -261,14 +262,16 @@ def frequent_phrases(
         yield flush()
 
     def unite(group: pa.Table) -> pa.Table:
-        total: Counter = Counter()
+        total: dict[Phrase, dict[bytes, int]] = {}
         for content in group["automaton"]:
             automaton = CountAutomaton(())
             automaton.states, automaton.start = pickle.loads(content.as_py())
-            for phrase, n in automaton.phrases():
-                total[phrase] += n
-        frequent = [(phrase, n) for phrase, n in total.items() if n >= least]
-        lang, length = group["lang"][0].as_py(), group["length"][0].as_py()
+            for before, arcs in automaton.phrases():
+                own = total.setdefault(before, {})
+                for word, n, _ in arcs:
+                    own[word] = own.get(word, 0) + n
+        frequent = [((*before, word), n) for before, own in total.items() for word, n in own.items() if n >= least]
+        lang = group["lang"][0].as_py()
         columns = {
             "lang": pa.array([lang] * len(frequent), pa.string()),
             "phrase": pa.array([b" ".join(phrase) for phrase, _ in frequent], pa.binary()),
@@ -303,7 +306,7 @@ def part_counts(counted: DataFrame, starts: list[Phrase]) -> DataFrame:
         pieces = [tuple(piece.split(b" ")) for piece in group["piece"].to_pylist()]
         n, cuts, phrases = (group[name].to_pylist() for name in ("n", "cut", "phrase"))
         order = sorted(range(len(pieces)), key=pieces.__getitem__)
-        automaton = CountAutomaton((pieces[i], n[i]) for i in order if not cuts[i])
+        automaton = CountAutomaton((pieces[i][:-1], [(pieces[i][-1], n[i], 0)]) for i in order if not cuts[i])
         wanted = [i for i in order if cuts[i]]
         lang = group["lang"][0].as_py()
         found = [
@@ -339,7 +342,7 @@ def within_longer(counted: DataFrame) -> DataFrame:
     return longer.select("lang", "n", F.explode(inner).alias("phrase")).groupBy("lang", "phrase").agg(F.max("n").alias("longer"))
 
 
-def collocations(docs: DataFrame, longest: int = 4, least: int = 30, best: int = 2000, range_words: int = 4_000_000) -> DataFrame:
+def collocations(docs: DataFrame, longest: int = 4, least: int = 30, best: int = 2000, range_words: int = 1_000_000) -> DataFrame:
     """lang, rank, phrase, a, l, r, n and score of the `best` phrases of each language.
 
     Texts are cut at punctuation and line ends, so no phrase reaches over these.  a is a
