@@ -55,3 +55,8 @@ def test_reports_read_only_the_columns_they_use(spark, sf001):
     region = plan(jobs.revenue_by_region(spark, sf001))
     customer_scan = [line for line in region.splitlines() if "customers.parquet" in line][0]
     assert "customer_name" not in customer_scan and "signup_date" not in customer_scan
+
+
+def test_latest_orders_are_found_without_sorting_lines(spark, sf001):
+    text = plan(jobs.latest_order_per_customer(spark, sf001))
+    assert "HashAggregate" in text and "SortAggregate" not in text and "Sort [" not in text

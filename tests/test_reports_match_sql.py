@@ -3,7 +3,7 @@
 import pytest
 
 from tillroll import jobs
-from tillroll.plans import customers, generate, orders, products, quality, regions, tables, trends, upkeep
+from tillroll.plans import customers, extracts, generate, orders, products, profile, quality, regions, tables, trends, upkeep
 from tillroll.sources import lineitem, raw
 
 from oracle import duck, same_rows
@@ -12,6 +12,10 @@ CASES = {
     "customers_in_region": customers.CUSTOMERS_IN_REGION_SQL,
     "clean_customers": customers.CLEAN_CUSTOMERS_SQL,
     "validate_sales_tables": quality.VALIDATE_SALES_TABLES_SQL,
+    "profile_sales_tables": profile.PROFILE_SALES_TABLES_SQL,
+    "order_line_changes": upkeep.ORDER_LINE_CHANGES_SQL,
+    "anonymise_lapsed_customers": upkeep.ANONYMISE_LAPSED_CUSTOMERS_SQL,
+    "regional_sales_extracts": extracts.REGIONAL_SALES_EXTRACTS_SQL,
     "price_change_impact": upkeep.PRICE_CHANGE_IMPACT_SQL,
     "refresh_monthly_sales": upkeep.REFRESH_MONTHLY_SALES_SQL,
     "region_value_counts": customers.REGION_VALUE_COUNTS_SQL,

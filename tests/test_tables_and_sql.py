@@ -1,13 +1,16 @@
 """Publishing checks, rerun safety of the table jobs, and bound SQL parameters."""
 
+import uuid
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.plans import customers, sqlrun, tables, upkeep
-from tillroll.sources import raw
+from tillroll import jobs
+from tillroll.plans import customers, extracts, sqlrun, tables, upkeep
+from tillroll.sources import jdbc, raw
 from tillroll.sources.store import TableCheckError, TableStore
 
 
@@ -248,3 +251,113 @@ def test_regions_are_mended_only_where_one_name_is_near(spark):
     rows = [(i, None, stored, None) for i, stored in enumerate(found)]
     cleaned = customers.clean_customers(spark.createDataFrame(rows + rows, "customer_id bigint, customer_name string, region string, signup_date string"))
     assert {row.region_stored: row.region for row in cleaned.collect()} == found and cleaned.count() == len(found)
+
+
+def _line(order_id, day, quantity=1, loaded=1):
+    return order_id, 1, 1, quantity, day, datetime(2026, 7, loaded)
+
+
+def _stored_by_month(spark, scratch, database=False):
+    store = tables.named_store(spark, scratch) if database else TableStore(spark, scratch)
+    lines = [_line(1, "2026-01-05"), _line(2, "2026-02-05"), _line(3, "2026-03-05"), _line(4, "2026-03-06")]
+    tables.store_lines(store, tables.typed_lines(spark.createDataFrame(lines, raw.schemas.RAW_ORDER_LINES)), key=["order_id"])
+    return store
+
+
+def _months(path):
+    return sorted(entry.name for entry in Path(path).iterdir() if entry.is_dir())
+
+
+def test_a_merge_writes_only_the_months_it_touches(spark, scratch):
+    store = _stored_by_month(spark, scratch, database=True)
+    first = {file: file.read_bytes() for file in Path(scratch, "order_lines/v=1").rglob("*.parquet")}
+    before = store.read("order_lines")
+    # Line 1 moves from January to February; line 5 is new; line 4 comes again as it was.
+    batch = spark.createDataFrame([_line(1, "2026-02-07", 9, 2), _line(5, "2026-04-01"), _line(4, "2026-03-06")], raw.schemas.RAW_ORDER_LINES)
+    tables.merge_incoming_lines(store, batch)
+    assert _months(store.version_path("order_lines", 2)) == ["order_month=2026-02", "order_month=2026-04"]
+    now = {row.order_id: (str(row.order_date), row.quantity) for row in store.read("order_lines").collect()}
+    assert now == {1: ("2026-02-07", 9), 2: ("2026-02-05", 1), 3: ("2026-03-05", 1), 4: ("2026-03-06", 1), 5: ("2026-04-01", 1)}
+    assert sorted(map(tuple, spark.table(f"{store.database}.order_lines").collect())) == sorted(map(tuple, store.read("order_lines").collect()))
+    # Whoever read the table before still sees it whole, and nothing written before has changed.
+    assert before.count() == 4
+    assert {file: file.read_bytes() for file in first} == first
+    tables.merge_incoming_lines(store, batch)
+    assert store.current_version("order_lines") == 2  # nothing new, nothing written
+
+
+def test_an_update_writes_only_partitions_with_matching_rows(spark, scratch):
+    store = _stored_by_month(spark, scratch)
+    change = {"quantity": F.col("quantity") + 1}
+    stored = tables.update_rows(store, "order_lines", F.col("order_id") == 3, change, ["order_id"], tables.LINE_REQUIRED, "order_month")
+    assert {row.order_id: row.quantity for row in stored.collect()} == {1: 1, 2: 1, 3: 2, 4: 1}
+    assert _months(store.version_path("order_lines", 2)) == ["order_month=2026-03"]
+    tables.update_rows(store, "order_lines", F.col("order_id") == 99, change, ["order_id"], tables.LINE_REQUIRED, "order_month")
+    assert store.current_version("order_lines") == 2
+    with pytest.raises(ValueError):
+        tables.update_rows(store, "order_lines", F.lit(True), {"order_month": F.lit("x")}, ["order_id"], [], "order_month")
+    with pytest.raises(TableCheckError):
+        store.replace_partitions("order_lines", store.read("order_lines"), "order_month", ["2026-03"])
+
+
+def test_partitions_named_by_odd_texts_and_null(spark, scratch):
+    store = TableStore(spark, scratch)
+    rows = [(1, "it's"), (2, "a\\b"), (3, None), (4, "plain")]
+    store.publish("t", spark.createDataFrame(rows, "id bigint, kind string"), partition_by=["kind"])
+    store.replace_partitions("t", spark.createDataFrame([(9, None)], "id bigint, kind string"), "kind", ["it's", "a\\b", None])
+    assert sorted(row.id for row in store.read("t").collect()) == [4, 9]
+
+
+def test_names_catch_up_after_a_stop_before_renaming(spark, scratch):
+    store = _stored_by_month(spark, scratch, database=True)
+    batch = spark.createDataFrame([_line(7, "2026-04-01")], raw.schemas.RAW_ORDER_LINES)
+    tables.append_incoming_lines(TableStore(spark, scratch), batch)  # as if stopped: the name isn't renewed
+    assert spark.table(f"{store.database}.order_lines").count() == 4
+    tables.append_incoming_lines(store, batch)
+    assert spark.table(f"{store.database}.order_lines").count() == 5
+
+
+def test_counts_are_taken_without_reading_columns(spark, sf0001):
+    plan = jobs.table_inventory(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "products.parquet" in line and "ReadSchema" in line]
+    assert any(line.rstrip().endswith("ReadSchema: struct<>") for line in scans)
+
+
+def test_checks_read_each_table_once(spark, sf0001):
+    plan = jobs.validate_sales_tables(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 3
+
+
+def test_anonymising_twice_changes_nothing_and_refuses_to_keep_earlier_names(spark, sf0001, scratch):
+    lines = [raw.raw_order_lines(spark, sf0001)]
+    once = upkeep.anonymise_lapsed_customers(TableStore(spark, f"{scratch}/a"), raw.raw_customers(spark, sf0001), lines, "2026-05-01")
+    twice = upkeep.anonymise_lapsed_customers(TableStore(spark, f"{scratch}/b"), once, lines, "2026-05-01")
+    assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
+    assert 0 < once.where("anonymised").count() < once.count()
+    with pytest.raises(ValueError):
+        upkeep.anonymise_lapsed_customers(TableStore(spark, f"{scratch}/a"), once, lines, "2026-05-01")
+
+
+def test_extracts_are_one_folder_per_region_with_totals(spark, sf0001, scratch):
+    store = TableStore(spark, scratch)
+    sources = [read(spark, sf0001) for read in (raw.raw_customers, raw.raw_products, raw.raw_order_lines)]
+    for _ in range(2):  # a rerun replaces what the first run wrote
+        found = extracts.regional_sales_extracts(store, *sources)
+    names = _months(store.version_path("regional_extracts", 2))
+    assert names == ["region=" + name for name in ("East", "North", "South", "West", "__HIVE_DEFAULT_PARTITION__")]
+    totals = store.read("regional_extract_totals").collect()
+    assert len(totals) == 5 and sum(row.lines for row in totals) == found.count()
+
+
+def test_database_ranges_hold_equal_shares_of_rows(spark):
+    # Made-up values: nearly all ids lie together, a few far away; days too.
+    rows = [(i if i < 95 else i * 10**9, f"2026-01-{1 + i % 28:02d}", f"it's {i:03d}") for i in range(100)] + [(None, None, None)]
+    table = spark.createDataFrame(rows, "id long, day string, name string").withColumn("day", F.to_date("day"))
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    table.write.jdbc(url, "SPREAD")
+    for column in ("id", "day"):
+        found = jdbc.read_database(spark, url, "SPREAD", column, num_partitions=4)
+        sizes = found.groupBy(F.spark_partition_id()).count().collect()
+        assert len(sizes) == 4 and max(row["count"] for row in sizes) <= 33
+        assert sorted(map(str, found.collect())) == sorted(map(str, table.collect()))
+    assert jdbc.read_database(spark, url, "SPREAD").count() == 101

@@ -15,9 +15,11 @@ from tillroll.operators.sales import SalesData
 from tillroll.plans import (
     business,
     customers,
+    extracts,
     generate,
     orders,
     products,
+    profile,
     propensity,
     quality,
     regions,
@@ -64,6 +66,18 @@ def validate_sales_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def profile_sales_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps, odd values and dominant keys of every column of the raw tables."""
+    return profile.profile_tables(
+        {
+            "customers": raw.raw_customers(spark, tables_dir),
+            "products": raw.raw_products(spark, tables_dir),
+            "order_lines": raw.raw_order_lines(spark, tables_dir),
+            "incoming_lines": raw.raw_incoming_lines(spark, tables_dir),
+        }
+    )
+
+
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_not_null(raw.raw_order_lines(spark, tables_dir))
 
@@ -351,18 +365,18 @@ def load_sales_tables(spark: SparkSession, tables_dir: str, database: str | None
 def _store_with_loaded_lines(spark: SparkSession, tables_dir: str, job: str) -> TableStore:
     store = tables.named_store(spark, new_work_dir(spark, job))
     base = tables.valid_loaded_lines(raw.raw_order_lines(spark, tables_dir))
-    store.publish("order_lines", base, key=["order_id"], required=tables.LINE_REQUIRED)
+    tables.store_lines(store, base, key=["order_id"])
     return store
 
 
 def append_incoming_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store_with_loaded_lines(spark, tables_dir, "append_incoming_lines")
-    return tables.append_incoming_lines(store, raw.raw_incoming_lines(spark, tables_dir))
+    return tables.append_incoming_lines(store, raw.raw_incoming_lines(spark, tables_dir)).select(*tables.LINE_COLUMNS)
 
 
 def merge_incoming_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store_with_loaded_lines(spark, tables_dir, "merge_incoming_lines")
-    return tables.merge_incoming_lines(store, raw.raw_incoming_lines(spark, tables_dir))
+    return tables.merge_incoming_lines(store, raw.raw_incoming_lines(spark, tables_dir)).select(*tables.LINE_COLUMNS)
 
 
 def price_change_impact(spark: SparkSession, tables_dir: str, category: str = "Books", percent: int = 10) -> DataFrame:
@@ -380,6 +394,26 @@ def refresh_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upkeep.refresh_monthly_sales(store, raw.raw_incoming_lines(spark, tables_dir))
 
 
+def order_line_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New and corrected lines that the incoming batch brings, with old and new values."""
+    return upkeep.order_line_changes(raw.raw_order_lines(spark, tables_dir), raw.raw_incoming_lines(spark, tables_dir))
+
+
+def anonymise_lapsed_customers(spark: SparkSession, tables_dir: str, since: str = "2026-01-01") -> DataFrame:
+    """Store the customer list without names and signup days of customers inactive since a day."""
+    activity = [raw.raw_order_lines(spark, tables_dir), raw.raw_incoming_lines(spark, tables_dir)]
+    store = TableStore(spark, new_work_dir(spark, "anonymise_lapsed_customers"))
+    return upkeep.anonymise_lapsed_customers(store, raw.raw_customers(spark, tables_dir), activity, since)
+
+
+def regional_sales_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one extract of detailed order lines per region, with control totals, and read all back."""
+    store = TableStore(spark, new_work_dir(spark, "regional_sales_extracts"))
+    return extracts.regional_sales_extracts(
+        store, raw.raw_customers(spark, tables_dir), raw.raw_products(spark, tables_dir), raw.raw_order_lines(spark, tables_dir)
+    )
+
+
 def table_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the stored catalogue with the raw one if its checks pass; the failing checks are the result."""
     store = TableStore(spark, new_work_dir(spark, "table_replace"))

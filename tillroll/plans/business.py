@@ -32,8 +32,8 @@ def business_questions(spark: SparkSession, sales: SalesData, store: TableStore)
     shared = sales.persisted()  # ten reports read the same cleaned lines
     try:
         for no, (name, title, build) in enumerate(QUESTIONS, start=1):
-            version = store.publish(name, build(shared))
-            rows.append((no, name, title, store.version_path(name, version), store.read(name).count()))
+            row_count = store.publish(name, build(shared))
+            rows.append((no, name, title, store.version_path(name, store.current_version(name)), row_count))
     finally:
         shared.release()
     return spark.createDataFrame(

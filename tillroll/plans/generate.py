@@ -195,10 +195,8 @@ def generate_and_load_sales_data(
     for column, parent in (("customer_id", "customers"), ("product_id", "products")):
         if not check_foreign_key(tables["orders"], tables[parent], column).isEmpty():
             raise TableCheckError(f"orders: {column} names rows missing from the generated table")
-    for name, rows in tables.items():
-        store.publish(name, rows)
-    spark = customer_ids.sparkSession
-    return spark.createDataFrame([(name, store.read(name).count()) for name in tables], "table_name string, row_count bigint")
+    published = [(name, store.publish(name, rows)) for name, rows in tables.items()]
+    return customer_ids.sparkSession.createDataFrame(published, "table_name string, row_count bigint")
 
 
 GENERATE_AND_LOAD_SALES_DATA_SQL = """

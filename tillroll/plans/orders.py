@@ -8,6 +8,8 @@ de-duplication and a heavily re-sent line cannot crowd one task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,21 +66,14 @@ ORDER BY v.order_id LIMIT 10
 def latest_order_per_customer(sales: SalesData) -> DataFrame:
     """Each buyer's latest valid line (largest order_id among equal days), with rn = 1.
 
-    A max over a (date, order_id, ...) struct is an ordinary aggregate with a
-    map-side partial step, so a very large buyer does not form one sorted
-    window partition; repeats do not change a max, so no de-duplication runs.
+    Day and order_id make up one number, so this is a hash aggregate over fixed-width
+    columns with a map-side step: lines aren't sorted, and a very large buyer is no single
+    task's work.  Repeats do not change a maximum, so no de-duplication runs.
     """
-    latest = sales.line_rows.groupBy("customer_id").agg(
-        F.max(F.struct("order_date", "order_id", "product_id", "quantity")).alias("m")
-    )
-    return latest.select(
-        F.col("m.order_id").alias("order_id"),
-        "customer_id",
-        F.col("m.product_id").alias("product_id"),
-        F.col("m.quantity").alias("quantity"),
-        F.col("m.order_date").alias("order_date"),
-        F.lit(1).cast("bigint").alias("rn"),
-    )
+    order = F.unix_date("order_date").cast("decimal(10,0)") * F.lit(Decimal(10**19)) + F.col("order_id")
+    columns = ["order_id", "product_id", "quantity", "order_date"]
+    latest = sales.line_rows.groupBy("customer_id").agg(*[F.max_by(c, order).alias(c) for c in columns])
+    return latest.select("order_id", "customer_id", "product_id", "quantity", "order_date", F.lit(1).cast("bigint").alias("rn"))
 
 
 LATEST_ORDER_PER_CUSTOMER_SQL = SALES_SQL + """

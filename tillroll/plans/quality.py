@@ -6,9 +6,10 @@ the checks run as ordinary Spark jobs and return the offending rows.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import dedupe_order_lines, quarantine_bad_lines
@@ -84,27 +85,74 @@ def key_and_null_counts(rows: DataFrame, key: str, key_check: str, required: lis
     )
 
 
-def reference_counts(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
-    """How many rows of ``child`` name a ``column`` value that ``parent`` lacks, in the columns of the other checks.
+@dataclass(frozen=True)
+class TableRules:
+    """The constraints of a table: its key, its other required columns, and references (column -> name of the table it names)."""
 
-    Rows are counted per value before the join, so a frequent value is one row there.
+    key: str
+    required: tuple[str, ...]
+    references: tuple[tuple[str, str], ...] = ()
+
+
+SALES_RULES = {
+    "customers": TableRules("customer_id", ("customer_name", "region", "signup_date")),
+    "products": TableRules("product_id", ("product_name", "category", "price")),
+    "order_lines": TableRules(
+        "order_id", ("customer_id", "product_id", "quantity", "order_date"), (("customer_id", "customers"), ("product_id", "products"))
+    ),
+}
+
+
+def constraint_violations(tables: dict[str, DataFrame], rules: dict[str, TableRules]) -> DataFrame:
+    """table_name, check_name, column_name and violations of every constraint, zero counts included.
+
+    Each table is read once.  A row gives one entry for each constraint that it has a part
+    in: its own key, each value that refers to another table, each required value that is
+    missing, and for tables that refer to it the value that they may name.  Entries are
+    counted by constraint and value, which collapses frequent values before the shuffle.
+    Keys must be whole numbers.
     """
-    values = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    missing = values.join(parent.select(column), column, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations"))
-    return missing.select(F.lit("foreign_key").alias("check_name"), F.lit(column).alias("column_name"), "violations")
+    constraints = [
+        (table, check, column)
+        for table, own in rules.items()
+        for check, columns in (("primary_key", [own.key]), ("not_null", own.required), ("foreign_key", [c for c, _ in own.references]))
+        for column in columns
+    ]
+    number = {constraint: i for i, constraint in enumerate(constraints)}
+
+    def entry(constraint: tuple[str, str, str], value: Column, stored: int = 1) -> Column:
+        return F.struct(F.lit(number[constraint]).alias("rule"), value.cast("bigint").alias("value"), F.lit(stored).alias("stored"))
+
+    entries = []
+    for table, own in rules.items():
+        parts = [entry((table, "primary_key", own.key), F.col(own.key))]
+        parts += [F.when(F.col(c).isNull(), entry((table, "not_null", c), F.lit(None))) for c in own.required]
+        parts += [F.when(F.col(c).isNotNull(), entry((table, "foreign_key", c), F.col(c))) for c, _ in own.references]
+        parts += [
+            entry((child, "foreign_key", c), F.col(own.key), stored=0)
+            for child, others in rules.items()
+            for c, parent in others.references
+            if parent == table
+        ]
+        entries.append(tables[table].select(F.inline(F.array_compact(F.array(*parts)))))
+    values = reduce(DataFrame.unionAll, entries).groupBy("rule", "value").agg(F.sum("stored").alias("n"), F.min("stored").alias("unnamed"))
+
+    kind = {check: [i for (_, c, _), i in number.items() if c == check] for check in ("primary_key", "not_null", "foreign_key")}
+    broken = (
+        F.col("rule").isin(kind["not_null"])
+        | F.col("rule").isin(kind["primary_key"]) & (F.col("value").isNull() | (F.col("n") > 1))
+        | F.col("rule").isin(kind["foreign_key"]) & (F.col("unnamed") == 1)
+    )
+    found = values.where(broken).groupBy("rule").agg(F.sum("n").alias("violations"))
+    spark = values.sparkSession
+    named = spark.createDataFrame([(i, *c) for c, i in number.items()], "rule int, table_name string, check_name string, column_name string")
+    zero = F.coalesce("violations", F.lit(0).cast("bigint")).alias("violations")
+    return named.join(found, "rule", "left").select("table_name", "check_name", "column_name", zero)
 
 
 def validate_sales_tables(customers: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
     """Violations of every key, required column and reference declared for the sales tables, one row each."""
-    checks = [
-        ("customers", key_and_null_counts(customers, "customer_id", "primary_key", ["customer_name", "region", "signup_date"])),
-        ("products", key_and_null_counts(products, "product_id", "primary_key", ["product_name", "category", "price"])),
-        ("order_lines", key_and_null_counts(lines, "order_id", "primary_key", ["customer_id", "product_id", "quantity", "order_date"])),
-        ("order_lines", reference_counts(lines, customers, "customer_id")),
-        ("order_lines", reference_counts(lines, products, "product_id")),
-    ]
-    named = [found.select(F.lit(table).alias("table_name"), "*") for table, found in checks]
-    return reduce(DataFrame.unionByName, named)
+    return constraint_violations({"customers": customers, "products": products, "order_lines": lines}, SALES_RULES)
 
 
 VALIDATE_SALES_TABLES_SQL = """

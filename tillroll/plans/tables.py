@@ -20,7 +20,7 @@ from tillroll.operators.cleaning import first_failure, is_valid_line, line_failu
 from tillroll.plans.quality import key_and_null_counts
 from tillroll.session import checkpointed
 from tillroll.sources import raw
-from tillroll.sources.store import TableCheckError, TableStore
+from tillroll.sources.store import TableCheckError, TableStore, only
 
 LINE_COLUMNS = schemas.ORDER_LINE_COLUMNS
 LINE_REQUIRED = ["order_id", "customer_id", "product_id", "quantity", "order_date"]
@@ -65,21 +65,13 @@ def _split(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
 def unique_rows(source: DataFrame, key: list[str], name: str) -> DataFrame:
     """One row per key, dropping exact repeats; refuses keys stored with different values.
 
-    A single aggregate keyed on ``key`` takes the smallest and the largest
-    row of each key: equal means the rows are copies, different means the
-    key is held by conflicting rows.  The partial aggregation collapses
-    copies map-side, and this one shuffle replaces both a full-row
-    ``distinct`` and a separate key check.
+    An aggregate keyed on the whole row collapses copies before they are shuffled.  What it
+    leaves is one row per key, unless a key is held by conflicting rows.
     """
-    cols = [c for c in source.columns if c not in key]
-    grouped = source.groupBy(*key).agg(F.min(F.struct(*cols)).alias("lo"), F.max(F.struct(*cols)).alias("hi"))
-    rows = grouped.select(
-        *key, *[F.col(f"hi.{c}").alias(c) for c in cols], (~F.col("lo").eqNullSafe(F.col("hi"))).alias("_conflict")
-    )
-    fixed = checkpointed(rows)
-    if fixed.where(F.col("_conflict")).limit(1).count():
+    fixed = checkpointed(source.distinct())
+    if fixed.groupBy(*key).count().where("count > 1").limit(1).count():
         raise TableCheckError(f"{name}: a key of {key} is stored with different values; not published")
-    return fixed.select(*source.columns)
+    return fixed
 
 
 def load_sales_tables(
@@ -122,9 +114,8 @@ def load_sales_tables(
             typed = typed.withColumn("order_month", month_label("order_date"))
             partition_by = ["order_month"]
         # unique_rows already refused conflicting keys, so only required values are checked here
-        store.publish(name, typed, required=required, partition_by=partition_by)
-        store.publish(f"{name}_quarantine", bad)
-        stats[name] = [source.count(), store.read(name).count(), store.read(f"{name}_quarantine").count()]
+        loaded = store.publish(name, typed, required=required, partition_by=partition_by)
+        stats[name] = [source.count(), loaded, store.publish(f"{name}_quarantine", bad)]
 
     lines = store.read("order_lines")
     known_products = store.read("products").select("product_id", F.lit(True).alias("known"))
@@ -180,6 +171,7 @@ def append_incoming_lines(store: TableStore, incoming: DataFrame, table: str = "
     store.publish(f"{table}_incoming_quarantine", bad)
     new_rows, partition_by = _laid_out_like(current, latest_per_order(typed_lines(good)))
     if new_rows.isEmpty():
+        store.point_name(table)
         return current
     # new_rows are one per order_id (keyed aggregate) and none is loaded (tagged
     # above), so only required values are checked; no second table-sized key join.
@@ -201,22 +193,38 @@ def merge_incoming_lines(store: TableStore, incoming: DataFrame, table: str = "o
     return store.read(table)
 
 
+def store_lines(store: TableStore, lines: DataFrame, table: str = "order_lines", key: list[str] | None = None) -> int:
+    """Publish typed order lines with one folder per order month, so that later changes rewrite only the months they touch."""
+    return store.publish(table, lines.withColumn("order_month", month_label("order_date")), key, LINE_REQUIRED, ["order_month"])
+
+
 def upsert_lines(store: TableStore, lines: DataFrame, table: str = "order_lines") -> None:
     """Publish ``table`` with valid, typed ``lines`` merged in.
 
-    Stored lines that the batch doesn't name are copied without a shuffle where the batch is small.
+    Of a table stored by month, only the months that changed lines leave or enter are
+    read whole and written again.  Lines that bring nothing new write nothing.
     """
     current = store.read(table)
     newest = checkpointed(latest_per_order(lines))
-    if newest.isEmpty():
-        return
     ids = newest.select("order_id")
-    named = current.join(ids, "order_id", "left_semi").select(*LINE_COLUMNS, F.lit(0).alias("incoming"))
-    settled = latest_per_order(named.unionByName(newest.withColumn("incoming", F.lit(1))), F.col("incoming"))
-    merged = current.join(ids, "order_id", "left_anti").select(*LINE_COLUMNS).unionByName(settled.select(*LINE_COLUMNS))
-    merged, partition_by = _laid_out_like(current, merged)
-    # one row per order_id by construction: no separate key check
-    store.publish(table, merged, required=LINE_REQUIRED, partition_by=partition_by)
+    # The batch's ids are looked up in the whole table; a small batch is broadcast, so stored lines aren't shuffled.
+    named = checkpointed(current.join(ids, "order_id", "left_semi").select(*LINE_COLUMNS))
+    both = named.withColumn("incoming", F.lit(0)).unionByName(newest.withColumn("incoming", F.lit(1)))
+    settled = checkpointed(latest_per_order(both, F.col("incoming")).select(*LINE_COLUMNS))
+    changed = settled.exceptAll(named).select("order_id")
+    if "order_month" not in current.columns:
+        if not changed.isEmpty():
+            merged = current.join(ids, "order_id", "left_anti").select(*LINE_COLUMNS).unionByName(settled)
+            store.publish(table, merged, required=LINE_REQUIRED)  # one row per order_id by construction: no key check
+        return store.point_name(table)
+    moved = named.unionByName(settled).join(changed, "order_id", "left_semi")
+    months = sorted(row[0] for row in moved.select(month_label("order_date")).distinct().collect())
+    if months:
+        touched = current.where(F.col("order_month").isin(months))
+        kept = touched.join(ids, "order_id", "left_anti").select(*LINE_COLUMNS)
+        merged = kept.unionByName(settled).withColumn("order_month", month_label("order_date")).where(F.col("order_month").isin(months))
+        store.replace_partitions(table, merged, "order_month", months, LINE_REQUIRED)
+    store.point_name(table)
 
 
 def replace_table(
@@ -253,17 +261,39 @@ def append_rows(store: TableStore, name: str, batch: DataFrame, key: str, requir
 
 
 def update_rows(
-    store: TableStore, name: str, condition: Column, assignments: dict[str, Column], key: list[str], required: list[str]
+    store: TableStore,
+    name: str,
+    condition: Column,
+    assignments: dict[str, Column],
+    key: list[str],
+    required: list[str],
+    partition: str | None = None,
 ) -> DataFrame:
-    """Rewrite matching rows of ``name`` with ``assignments`` (column -> new value) and publish."""
+    """Give the matching rows of ``name`` new values (column -> value), publish the table and return it.
+
+    partition: the text column by which the table is partitioned.  Partitions without
+    matching rows are then left as they are; neither this column nor the key may change.
+    """
+    if partition and {partition, *key} & set(assignments):
+        raise ValueError(f"{name}: the update changes {partition} or its key {key}")
     current = store.read(name)
+    touched = current
+    if partition:
+        values = [row[0] for row in current.where(condition).select(partition).distinct().collect()]
+        if not values:
+            store.point_name(name)
+            return current
+        touched = current.where(only(partition, values))
     cols = []
     for c in current.columns:
         if c in assignments:
             cols.append(F.when(condition, assignments[c]).otherwise(F.col(c)).cast(current.schema[c].dataType).alias(c))
         else:
             cols.append(F.col(c))
-    store.publish(name, current.select(*cols), key=key, required=required)
+    if partition:
+        store.replace_partitions(name, touched.select(*cols), partition, values, required)
+    else:
+        store.publish(name, touched.select(*cols), key=key, required=required)
     return store.read(name)
 
 

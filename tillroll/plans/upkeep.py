@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import month_label
+from tillroll.functions.dates import iso_date, month_label
 from tillroll.functions.money import AMOUNT_TYPE
+from tillroll.operators.cleaning import is_valid_line
 from tillroll.operators.sales import SALES_SQL, SalesData, revenue_lines
-from tillroll.plans.tables import create_view, merge_incoming_lines, raise_price, update_rows
+from tillroll.plans.tables import create_view, latest_per_order, merge_incoming_lines, raise_price, typed_lines, update_rows
 from tillroll.sources.store import TableStore
 
 LOADED_ORDER_REVENUE_SQL = """
@@ -60,6 +63,47 @@ def refresh_monthly_sales(store: TableStore, incoming: DataFrame) -> DataFrame:
     return both.select("month", "lines_before", "lines_after", "revenue_before", "revenue_after")
 
 
+def order_line_changes(lines: DataFrame, incoming: DataFrame) -> DataFrame:
+    """What merging the raw incoming batch changes in the raw order lines: new and corrected lines, with old and new values.
+
+    Only the order_ids of the batch are looked up among the stored lines, so a small batch
+    doesn't shuffle them.  A later loaded_at alone is no change.
+    """
+    batch = typed_lines(incoming.where(is_valid_line())).withColumn("incoming", F.lit(1))
+    ids = batch.select("order_id").distinct()
+    named = typed_lines(lines.where(is_valid_line())).join(ids, "order_id", "left_semi")
+    values = ["customer_id", "product_id", "quantity", "order_date"]
+    # Stored copies of a line are equal, so a maximum per column gives the line itself.
+    before = named.groupBy("order_id").agg(*[F.max(c).alias(f"old_{c}") for c in values])
+    after = latest_per_order(named.withColumn("incoming", F.lit(0)).unionByName(batch), F.col("incoming"))
+    both = after.join(before, "order_id", "left")
+    new = F.col("old_order_date").isNull()
+    differs = reduce(Column.__or__, [F.col(c) != F.col(f"old_{c}") for c in values])
+    changes = both.withColumn("change", F.when(new, "new").when(differs, "corrected")).where("change is not null")
+    return changes.select("order_id", "change", *values, *[f"old_{c}" for c in values])
+
+
+def anonymise_lapsed_customers(store: TableStore, customers: DataFrame, activity: list[DataFrame], since: str) -> DataFrame:
+    """Store the customers without names and signup days of those inactive since a day, and return them.
+
+    A customer is active on their signup day and on the order_date of any line in
+    ``activity``, valid or not.  Regions and ids stay, so revenue reports don't change.
+
+    The store must not hold a customers table yet: its earlier versions, which are never
+    deleted, would keep what is removed here.
+    """
+    if store.exists("customers"):
+        raise ValueError("an earlier version of customers would keep the removed names; store the result elsewhere")
+    day = F.lit(since).cast("date")
+    active = reduce(DataFrame.unionAll, [rows.where(iso_date("order_date") >= day).select("customer_id") for rows in activity])
+    known = customers.dropDuplicates(["customer_id"]).join(active.distinct().withColumn("active", F.lit(True)), "customer_id", "left")
+    lapsed = ~(F.coalesce("active", F.lit(False)) | F.coalesce(iso_date("signup_date") >= day, F.lit(False)))
+    kept = [F.when(~F.col("anonymised"), F.col(c)).alias(c) for c in ("customer_name", "signup_date")]
+    result = known.withColumn("anonymised", lapsed).select("customer_id", kept[0], "region", kept[1], "anonymised")
+    store.publish("customers", result, key=["customer_id"])
+    return store.read("customers")
+
+
 # DuckDB statements of the job results over the raw tables, used by the tests.
 PRICE_CHANGE_IMPACT_SQL = SALES_SQL + """
 SELECT category, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue_before,
@@ -88,3 +132,34 @@ SELECT month, coalesce(before.n, 0) AS lines_before, coalesce(after.n, 0) AS lin
        CAST(before.revenue AS DECIMAL(38,2)) AS revenue_before, CAST(after.revenue AS DECIMAL(38,2)) AS revenue_after
 FROM before FULL JOIN after USING (month)
 """
+
+_VALID = """SELECT DISTINCT order_id, customer_id, product_id, quantity, CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) AS order_date, loaded_at, {} AS incoming
+    FROM {} WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND quantity IS NOT NULL
+      AND regexp_full_match(order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime(order_date, '%Y-%m-%d') IS NOT NULL"""
+
+ORDER_LINE_CHANGES_SQL = f"""
+WITH before AS ({_VALID.format(0, "order_lines")}),
+after AS (
+    SELECT * FROM (SELECT * FROM before UNION ALL {_VALID.format(1, "incoming_lines")})
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC, incoming DESC) = 1
+)
+SELECT a.order_id, CASE WHEN b.order_id IS NULL THEN 'new' ELSE 'corrected' END AS change,
+       a.customer_id, a.product_id, a.quantity, a.order_date, b.customer_id AS old_customer_id, b.product_id AS old_product_id,
+       b.quantity AS old_quantity, b.order_date AS old_order_date
+FROM after a LEFT JOIN before b USING (order_id)
+WHERE (a.customer_id, a.product_id, a.quantity, a.order_date) IS DISTINCT FROM (b.customer_id, b.product_id, b.quantity, b.order_date)
+"""
+
+ANONYMISE_LAPSED_CUSTOMERS_SQL = """
+WITH days AS (
+    SELECT customer_id, signup_date AS day FROM customers
+    UNION ALL SELECT customer_id, order_date FROM order_lines UNION ALL SELECT customer_id, order_date FROM incoming_lines
+),
+active AS (
+    SELECT DISTINCT customer_id FROM days
+    WHERE regexp_full_match(day, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(day, '%Y-%m-%d') >= TIMESTAMP '2026-01-01'
+)
+SELECT DISTINCT c.customer_id, CASE WHEN a.customer_id IS NOT NULL THEN customer_name END AS customer_name, region,
+       CASE WHEN a.customer_id IS NOT NULL THEN signup_date END AS signup_date, a.customer_id IS NULL AS anonymised
+FROM customers c LEFT JOIN active a ON a.customer_id = c.customer_id
+"""

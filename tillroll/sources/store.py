@@ -16,6 +16,10 @@ An *append* version holds only the rows it adds and carries an ``_append``
 marker; readers union it with the versions before it, back to the last full
 version.  So appending a small batch writes only the batch, not the table.
 
+A *partial* version replaces some partitions, for example the months that a merge
+touches; its ``_replaced`` marker lists them.  Readers take these from it, and all
+others from the versions before it.
+
 Older versions are kept; nothing is deleted.
 
 With a ``database``, each table is also a name in that catalog database. The
@@ -25,14 +29,16 @@ follow every write.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 PUBLISHED_MARKER = "_published"
 APPEND_MARKER = "_append"
+REPLACED_MARKER = "_replaced"
 
 
 class TableCheckError(ValueError):
@@ -56,24 +62,25 @@ def key_violations(df: DataFrame, key: list[str]) -> int:
     return dup.count()
 
 
-def null_violations(df: DataFrame, required: list[str]) -> dict[str, int]:
-    """NULL count per required column, in one pass."""
-    if not required:
-        return {}
-    row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required]).first()
-    return {c: int(row[c]) for c in required}
+def check_unique(name: str, rows: DataFrame, key: list[str] | None) -> None:
+    """Raise a TableCheckError where a key repeats."""
+    if key and (repeated := key_violations(rows, key)):
+        raise TableCheckError(f"{name}: {repeated} key value(s) of {key} stored more than once; not published")
+
 
+def check_rows(name: str, rows: DataFrame, key: list[str], required: list[str]) -> None:
+    """Raise a TableCheckError where a key repeats or a required value is NULL, before anything is written."""
+    check_unique(name, rows, key)
+    nulls = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required]).first().asDict()
+    if any(nulls.values()):
+        raise TableCheckError(f"{name}: NULL in required column(s) { {c: n for c, n in nulls.items() if n} }; not published")
 
-def check_rows(name: str, rows: DataFrame, key: list[str] | None, required: list[str] | None) -> None:
-    """Raise a TableCheckError where a key repeats or a required value is NULL."""
-    if key:
-        dups = key_violations(rows, key)
-        if dups:
-            raise TableCheckError(f"{name}: {dups} key value(s) of {key} stored more than once; not published")
-    if required:
-        nulls = {c: n for c, n in null_violations(rows, required).items() if n}
-        if nulls:
-            raise TableCheckError(f"{name}: NULL in required column(s) {nulls}; not published")
+
+def only(column: str, values: list[str | None]) -> str:
+    """SQL condition, never null, that ``column`` holds one of the given texts or null."""
+    texts = ", ".join("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values if value is not None)
+    tests = [f"coalesce({column} IN ({texts}), false)"] * bool(texts) + [f"{column} IS NULL"] * (None in values)
+    return "(" + (" OR ".join(tests) or "false") + ")"
 
 
 @dataclass
@@ -111,13 +118,20 @@ class TableStore:
         fs, path = _fs(self.spark, f"{self.version_path(name, version)}/{marker}")
         return bool(fs.exists(path))
 
-    def version_chain(self, name: str) -> list[int]:
-        """Published versions that make up the current table, newest first."""
+    def version_chain(self, name: str) -> list[tuple[int, str]]:
+        """Published versions that make up the current table, newest first, each with the SQL condition on its current rows."""
         published = [v for v, ok in self._list_versions(name) if ok]
-        chain: list[int] = []
+        chain: list[tuple[int, str]] = []
+        current = "true"
         for version in reversed(published):
-            chain.append(version)
-            if not self._has_marker(name, version, APPEND_MARKER):
+            chain.append((version, current))
+            if self._has_marker(name, version, REPLACED_MARKER):
+                fs, path = _fs(self.spark, f"{self.version_path(name, version)}/{REPLACED_MARKER}")
+                with_text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString
+                stream = fs.open(path)
+                current += f" AND NOT {only(*json.loads(with_text(stream, 'UTF-8')))}"
+                stream.close()
+            elif not self._has_marker(name, version, APPEND_MARKER):
                 break
         return chain
 
@@ -126,21 +140,52 @@ class TableStore:
         if not chain:
             raise FileNotFoundError(f"no published version of table {name!r} under {self.root}")
         # Each version may have folders of its own per month, so each is read by itself.
-        return reduce(DataFrame.unionByName, [self.spark.read.parquet(self.version_path(name, v)) for v in chain])
+        parts = [self.spark.read.parquet(self.version_path(name, v)).where(current) for v, current in chain]
+        return reduce(DataFrame.unionByName, parts)
 
-    def _mark(self, path: str, marker: str) -> None:
+    def _mark(self, path: str, marker: str, content: str = "") -> None:
         fs, target = _fs(self.spark, f"{path}/{marker}")
-        fs.create(target, True).close()
+        stream = fs.create(target, True)
+        stream.write(bytearray(content.encode()))
+        stream.close()
+
+    def point_name(self, name: str) -> None:
+        """Let the table's name in the database, if there is one, follow its current version.
 
-    def _point_name(self, name: str) -> None:
+        Every write ends with this. A job that finds nothing to write calls it too, in case
+        an earlier run stopped just before.
+        """
         if self.database:
-            parts = [f"SELECT * FROM parquet.`{self.version_path(name, v)}`" for v in self.version_chain(name)]
+            parts = [f"SELECT * FROM parquet.`{self.version_path(name, v)}` WHERE {current}" for v, current in self.version_chain(name)]
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS {' UNION ALL '.join(parts)}")
 
     def _next_version(self, name: str) -> int:
         versions = self._list_versions(name)
         return (versions[-1][0] + 1) if versions else 1
 
+    def _write(self, name: str, df: DataFrame, required: list[str] | None, partition_by: list[str] | None) -> tuple[int, int]:
+        """Write the next version without publishing it, and return its number and its rows.
+
+        Rows and NULLs are counted while they are written; NULLs in required columns raise a TableCheckError.
+        """
+        version = self._next_version(name)
+        written = Observation()
+        nulls = [F.count_if(F.col(c).isNull()).alias(f"null {c}") for c in required or []]
+        observed = df.observe(written, F.count(F.lit(1)).alias("rows"), *nulls)
+        observed.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(self.version_path(name, version))
+        found = {c: written.get[f"null {c}"] for c in required or [] if written.get[f"null {c}"]}
+        if found:
+            raise TableCheckError(f"{name}: NULL in required column(s) {found}; not published")
+        return version, written.get["rows"]
+
+    def _publish(self, name: str, version: int, marker: str | None = None, content: str = "") -> int:
+        path = self.version_path(name, version)
+        if marker:
+            self._mark(path, marker, content)
+        self._mark(path, PUBLISHED_MARKER)
+        self.point_name(name)
+        return version
+
     def publish(
         self,
         name: str,
@@ -149,21 +194,15 @@ class TableStore:
         required: list[str] | None = None,
         partition_by: list[str] | None = None,
     ) -> int:
-        """Write ``df`` as the next full version of ``name`` and publish it if its checks pass.
+        """Publish ``df`` as the next full version of ``name`` if its checks pass, and return its number of rows.
 
         ``partition_by`` writes one folder per value (for example per order
         month), so readers filtering on it read only the matching folders.
         """
-        version = self._next_version(name)
-        path = self.version_path(name, version)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        check_rows(name, self.spark.read.parquet(path), key, required)
-        self._mark(path, PUBLISHED_MARKER)
-        self._point_name(name)
-        return version
+        version, rows = self._write(name, df, required, partition_by)
+        check_unique(name, self.spark.read.parquet(self.version_path(name, version)), key)
+        self._publish(name, version)
+        return rows
 
     def append(
         self,
@@ -173,21 +212,32 @@ class TableStore:
         required: list[str] | None = None,
         partition_by: list[str] | None = None,
     ) -> int:
-        """Publish ``rows`` as an append version of ``name``; only the new rows are written.
+        """Publish ``rows`` as an append version of ``name``, and return their number; only the new rows are written.
 
         The batch must not repeat a key, hold a NULL required value, or hold a
         key already stored (checked with a semi-join on the key columns).
         ``partition_by`` must be that of the table.
         """
         current = self.read(name)
-        version = self._next_version(name)
-        path = self.version_path(name, version)
-        rows.select(*current.columns).write.mode("errorifexists").partitionBy(*partition_by or []).parquet(path)
-        written = self.spark.read.parquet(path)
-        check_rows(name, written, key, required)
+        version, appended = self._write(name, rows.select(*current.columns), required, partition_by)
+        written = self.spark.read.parquet(self.version_path(name, version))
+        check_unique(name, written, key)
         if key and written.select(*key).join(current.select(*key), key, "left_semi").limit(1).count():
             raise TableCheckError(f"{name}: the batch holds key values already stored; not published")
-        self._mark(path, APPEND_MARKER)
-        self._mark(path, PUBLISHED_MARKER)
-        self._point_name(name)
-        return version
+        self._publish(name, version, APPEND_MARKER)
+        return appended
+
+    def replace_partitions(
+        self, name: str, rows: DataFrame, column: str, values: list[str | None], required: list[str] | None = None
+    ) -> int:
+        """Publish ``rows`` in the place of the partitions with the given texts in ``column``, and return their number.
+
+        Nothing of the other partitions is read or written.  ``name`` must be
+        partitioned by ``column``, and each row must belong to one of ``values``.
+        """
+        current = self.read(name)
+        version, written = self._write(name, rows.select(*current.columns), required, [column])
+        if not self.spark.read.parquet(self.version_path(name, version)).where(f"NOT {only(column, values)}").isEmpty():
+            raise TableCheckError(f"{name}: rows outside the replaced partitions; not published")
+        self._publish(name, version, REPLACED_MARKER, json.dumps([column, values]))
+        return written
