@@ -23,16 +23,17 @@ def plain_verdict(url):
 
 
 def test_rules_and_templates(spark):
-    learned = [f"http://www.cheap-pills.example.com/en/{i}" for i in range(9)] + [f"http://good.example.com/{lang}/{i}" for i in range(9) for lang in ("de", "en")]
+    junk = "<p>" + "x1 | 22 | " * 40
+    learned = [f"http://www.junk.example.com/en/{i}" for i in range(9)] + [f"http://good.example.com/{lang}/{i}" for i in range(9) for lang in ("de", "en")]
     urls = URLS + learned
-    html = ["<footer>Cheap pills</footer>" if url and "pills" in url else None for url in urls]
+    html = [junk if url and "junk" in url else None for url in urls]
     pages = spark.createDataFrame([(i, url, "x", html[i]) for i, url in enumerate(urls)] + [(3, "", "repeated id", "")], "page_id long, url string, host string, html string")
     found = judge_urls(pages, RULES).collect()
     assert len(found) == len(urls) + 1
     for row in found:
         host, path, rule = plain_verdict(urls[row.page_id] if row.page_id != 3 else "")
         assert (row.host, row.path, row.rule) == (host, path, rule)
-        assert row.verdict == (RULES[rule] if rule else "block" if "pills" in host else "allow")
+        assert row.verdict == (RULES[rule] if rule else "block" if "junk" in host else "allow")
     assert judge_urls(pages.limit(0), RULES).count() == 0
 
 

@@ -48,7 +48,7 @@ def corpus(seed: int) -> dict:
     return texts | {-5: None, -4: "", -3: "  "}
 
 
-@pytest.mark.parametrize("seed, words, percent, block", [(1, 4, 85, 500), (2, 5, 80, 500), (3, 2, 60, 4)])
+@pytest.mark.parametrize("seed, words, percent, block", [(1, 4, 85, 200_000), (2, 5, 80, 200_000), (3, 2, 60, 1500)])
 def test_components_equal_brute_force(spark, seed, words, percent, block):
     texts = corpus(seed)
     docs = spark.createDataFrame([(i, text, "clash") for i, text in texts.items()], "doc_id long, text string, component string").repartition(5)

@@ -34,3 +34,10 @@ def test_repeated_rows_and_rows_without_id_stay_once(spark, sf0001):
     left = corpus_pipeline.drop_near_copies(spark, docs, sf0001)
     assert left.columns == docs.columns
     assert sorted(((row.doc_id or 0, row.text) for row in left.collect()), key=str) == [(0, two), (5, one), (7, three), (8, None), (9, "")]
+
+
+def test_different_texts_under_one_id_are_judged_apart(spark, sf0001):
+    one, two = (" ".join(f"{word}{i}" for i in range(20)) for word in ("one", "two"))
+    docs = spark.createDataFrame([(3, one), (5, f"{one} end"), (5, two), (-7, two), (2**60, f"{two} end")], "doc_id long, text string")
+    left = {(row.doc_id, row.text) for row in corpus_pipeline.drop_near_copies(spark, docs, sf0001).collect()}
+    assert left == {(3, one), (5, two)}

@@ -90,7 +90,7 @@ def test_recount_of_documents(spark):
 
 def test_packing_keeps_every_token_once(spark, texts):
     path = vocabulary_path("byte_bpe_50k.json")
-    encode = load_encoding(path).encode_ordinary
+    tokenizer = Tokenizer.from_file(path)  # as it is, with <|endoftext|> as a token of its own
     docs = spark.createDataFrame([(i, (text or "") * k) for k in (1, 3, 9) for i, text in enumerate(ODD_TEXTS, 100 * k)], "doc_id long, text string")
     pieces = packing.pack_documents(docs.unionByName(texts.select("doc_id", "text").where("doc_id > 0")), path, length=256).collect()
     documents, sequences = defaultdict(list), defaultdict(list)
@@ -101,7 +101,7 @@ def test_packing_keeps_every_token_once(spark, texts):
         sequences[piece.sequence_id].append((piece.offset, piece.length))
     for row in docs.collect():
         ids = [i for _, part, _ in sorted(documents[row.doc_id]) for i in part]
-        assert ids == [*encode(row.text), 1]
+        assert ids == [*tokenizer.encode(row.text, add_special_tokens=False).ids, 1]
         assert {total for _, _, total in documents[row.doc_id]} == {len(ids)}
     for parts in sequences.values():
         end = 0
@@ -111,6 +111,33 @@ def test_packing_keeps_every_token_once(spark, texts):
         assert end <= 256 and end & (end - 1) == 0
 
 
+def test_each_document_goes_where_the_sum_of_squares_grows_least():
+    dice, length = random.Random(8), 32
+    packer = packing.Packer(length)
+    for doc in range(2000):
+        size = dice.choice([1, 2, 3, 5, 8, 13, 21, 31])
+        before = packer.counts.copy()
+        costs = {}
+        for level in range(length - size + 1):
+            if level == 0 or before[level]:
+                after = before.copy()
+                after[level] -= level > 0
+                after[level + size] += level + size < length
+                costs[level] = int((after**2).sum())
+        assert costs[packer.best_level(size)] == min(costs.values())
+        list(packer.add(doc, np.zeros(size, "<u4")))
+
+
+def test_packing_wastes_little():
+    dice, packer = random.Random(2), packing.Packer(2048)
+    rows = [row for doc in range(3000) for row in packer.add(doc, np.zeros(dice.randint(1, 4000), "<u4"))] + list(packer.finish())
+    filled: dict[int, int] = defaultdict(int)
+    for row in rows:
+        filled[row[5]] += row[2]
+    padded = sum(2048 if size & (size - 1) else size for size in filled.values())
+    assert padded == sum(filled.values())
+
+
 def test_open_windows_are_bounded():
     packer = packing.Packer(64, held_tokens=500)
     dice, total, out = random.Random(1), 0, []

@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,19 +87,24 @@ def frequent_cells(texts: DataFrame, shingle_words: int) -> np.ndarray:
                 totals += np.bincount(np.concatenate(held), minlength=2**20)
                 held = []
         totals += np.bincount(np.concatenate([np.zeros(0, np.int64), *held]), minlength=2**20)
-        parts = pa.array([part.tobytes() for part in np.split(totals, 64)], pa.binary())
+        WORDS.clear()
+        pack = zstandard.ZstdCompressor(level=1).compress  # most counts are small or 0
+        parts = pa.array([pack(part.tobytes()) for part in np.split(totals, 64)], pa.binary())
         yield pa.record_batch([np.arange(64), np.full(64, TaskContext.get().partitionId() // 128), parts], ["part", "tasks", "counts"])
 
+    def unpacked(counts: bytes) -> np.ndarray:
+        return np.frombuffer(zstandard.decompress(counts), np.int64)
+
     def add_up(group: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(counts, np.int64) for counts in group["counts"].to_pylist())
-        return group.slice(0, 1).set_column(2, "counts", pa.array([total.tobytes()], pa.binary()))
+        total = sum(unpacked(counts.as_py()) for counts in group["counts"])
+        return group.slice(0, 1).set_column(2, "counts", pa.array([zstandard.compress(total.tobytes(), 1)], pa.binary()))
 
     kind = "part long, tasks long, counts binary"
     counted = texts.select("text").mapInArrow(count, kind).groupBy("part", "tasks").applyInArrow(add_up, kind)
     rows = counted.groupBy("part").applyInArrow(add_up, kind).collect()
     totals = np.zeros((64, 2**14))
     for row in rows:
-        totals[row.part] = np.frombuffer(row.counts, np.int64)
+        totals[row.part] = unpacked(bytes(row.counts))
     return totals.ravel() > totals.mean() + 8 * np.sqrt(totals.mean()) + 8
 
 
@@ -163,13 +169,14 @@ def linked_groups(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.n
         labels = least
 
 
-def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, block: int = 500) -> DataFrame:
+def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, block: int = 200_000) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) of every row.
 
     Two documents link when their common shingles are at least `percent` of all
     shingles of either.  Documents without words link with nothing.  Rows with the
     same id count as one document; a row without id has no component.  Other columns
-    of `docs` are ignored.  `block`: documents compared at a time.
+    of `docs` are ignored.  `block`: about how many shingles are compared with as many
+    others at a time; a document counts as 400 more than it has.
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -181,6 +188,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, bloc
             sets = [shingle_set(text, shingle_words) for text in part["text"].to_pylist()]
             keys = pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary())
             yield pa.record_batch([part["doc_id"], pa.array([len(s) for s in sets], pa.int64()), keys], ["doc_id", "n_shingles", "set_key"])
+        WORDS.clear()  # workers live on, and other steps need their memory
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()  # copies within a task are left to their first
@@ -197,11 +205,13 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, bloc
                     ids.append(np.full(len(found[-1]), doc_id, np.int64))
             if ids:
                 yield pa.record_batch([np.concatenate(found).view(np.int64), np.concatenate(ids)], ["run", "doc_id"])
+        WORDS.clear()
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             sets = pa.array([shingle_set(text, shingle_words).tobytes() for text in part["text"].to_pylist()], pa.binary())
             yield pa.record_batch([part["doc_id"], part["component"], part["blocks"], sets], ["doc_id", "component", "blocks", "elements"])
+        WORDS.clear()
 
     def compare(group: pa.Table) -> pa.Table:
         ids = group["doc_id"].to_numpy()
@@ -216,11 +226,15 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, bloc
     # Every document of a run is linked to the run's first.
     members = Window.partitionBy("run").orderBy("doc_id")
     sharing = texts.where("doc_id is not null").mapInArrow(runs, "run long, doc_id long").select(F.col("doc_id").alias("a"), F.first("doc_id").over(members).alias("b"))
-    candidates = connected_components(sharing).withColumnRenamed("node", "doc_id").checkpoint()
-    blocks = candidates.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    nodes = connected_components(sharing).withColumnRenamed("node", "doc_id")
+    # Of documents with the same shingles one is compared.
+    candidates = (
+        nodes.join(named, "doc_id").groupBy("component", "set_key").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")).checkpoint()
+    )
+    blocks = candidates.groupBy("component").agg(F.ceil(F.sum(F.col("n_shingles") + 400) / block).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     compared = (
-        texts.join(candidates.join(blocks, "component"), "doc_id")
+        texts.join(candidates.join(blocks, "component").select("doc_id", "component", "blocks"), "doc_id")
         .mapInArrow(with_sets, "doc_id long, component long, blocks int, elements binary")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .groupBy("component", F.least(own, "other").alias("i"), F.greatest(own, "other").alias("j"))

@@ -107,13 +107,14 @@ PIECES = "doc_id long, start long, length long, token_ids binary, doc_tokens lon
 def pack_documents(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 1) -> DataFrame:
     """One row per piece of a document in a sequence, with the piece's ids (binary: little-endian unsigned 32-bit).
 
-    A document is the ids of its text, then `end_id`; a null text counts as empty.
+    A document is the ids of its text, then `end_id`; a null text counts as empty.  The
+    vocabulary's added tokens count as such where a text holds their strings.
     Each id lies in one piece, pieces lie gapless from offset 0 in their sequence,
     and repeated rows are packed each on their own.  Sequences are numbered by task.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoding(vocabulary).encode_to_numpy
+        encode = load_encoding(vocabulary, added_tokens=True).encode_to_numpy
         packer = Packer(length, TaskContext.get().partitionId() << 36)
         rows: list[tuple] = []
 
@@ -124,7 +125,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = 2048, end_id:
 
         for part in slices(batches):
             for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
-                ids = np.append(encode(text or "", disallowed_special=()), np.uint32(end_id)).astype("<u4")
+                ids = np.append(encode(text or "", allowed_special="all"), np.uint32(end_id)).astype("<u4")
                 rows.extend(packer.add(doc_id, ids))
             if rows:
                 yield batch()

@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 #: Host and path prefix to verdict; a rule holds for subdomains too.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
-#: Words by which unwanted pages name themselves in title or footer.
-UNWANTED_WORDS = ("adult", "ads", "bets", "casino", "pills", "porn", "spam", "warez", "xxx")
-
-
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """What lies between `://` and `/`, `?`, `#` or the end, with A-Z in lower case; and the path after it.
 
@@ -48,22 +44,22 @@ def path_template(path: Column) -> Column:
     return F.array_join(F.transform(segments, lambda part: F.when(part.rlike("[0-9*]|^.{17}"), "*").otherwise(part)), "/")
 
 
-def page_label(html: Column, unwanted: tuple[str, ...] = UNWANTED_WORDS) -> Column:
-    """allow for running text, block for junk and for pages that name themselves by an unwanted word; null where the html doesn't tell.
+def page_label(html: Column, window: int = 1000) -> Column:
+    """allow for a page of running text, block for junk, null where the html doesn't tell.
 
-    Junk has few plain words, or the same ones again and again, among its first thousand.
+    Junk has few plain words, or the same ones again and again within `window` words.  The
+    whole page counts.
     """
-    named = F.array_join(F.regexp_extract_all(html, F.lit(r"(?is)<(title|footer)\b(.*?)(?:</\1|\z)"), F.lit(2)), " ")
     text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|</?[a-z!][^>]*(?:>|\z)", " ")
-    words = F.slice(F.split(F.trim(text), r"\s+", 1001), 1, 1000)
 
     def label(words: Column) -> Column:
         plain = F.size(F.filter(words, lambda word: word.rlike(r"^\p{Punct}*[\p{L}\p{M}'’-]+\p{Punct}*$"))) / F.size(words)
-        distinct = F.size(F.array_distinct(words)) / F.size(words)
+        starts = F.sequence(F.lit(1), F.size(words), F.lit(window))
+        different = F.transform(starts, lambda start: F.size(F.array_distinct(F.slice(words, start, window))))
+        distinct = F.aggregate(different, F.lit(0), lambda total, n: total + n) / F.size(words)
         return F.when(F.size(words) < 30, None).when((plain < 0.5) | (distinct < 0.2), "block").when((plain >= 0.7) & (distinct >= 0.3), "allow")
 
-    by_text = F.get(F.transform(F.array(words), label), 0)
-    return F.when(named.rlike(r"(?i)\b(?:" + "|".join(unwanted) + r")\b"), "block").otherwise(by_text)
+    return F.get(F.transform(F.array(F.split(F.trim(text), r"\s+")), label), 0)
 
 
 def rejected_templates(urls: DataFrame, smoothing: float = 2.0, least_purity: float = 0.4, deviations: float = 2.0) -> DataFrame:
@@ -89,7 +85,7 @@ def rejected_templates(urls: DataFrame, smoothing: float = 2.0, least_purity: fl
     return branches.join(merged.where(F.col("purity") < least_purity), ["host", "branch"]).where(known).select("host", "template", "purity")
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], unwanted: tuple[str, ...] = UNWANTED_WORDS) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     """page_id, host, path, rule, verdict (allow or block), template and purity of every page's URL.
 
     One row per input row.  A null URL has an empty host and path and is allowed.
@@ -99,7 +95,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], unwanted: tuple[str, ...
     urls = pages.select("page_id", host.alias("host"), path.alias("path"), "html")
     urls = urls.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules)).withColumn("template", path_template(F.col("path")))
     by_rule = F.coalesce(*[F.when(F.col("rule") == rule, verdict) for rule, verdict in rules.items()], F.lit(None).cast("string"))
-    label = F.coalesce(by_rule, page_label(F.col("html"), unwanted))
+    label = F.coalesce(by_rule, page_label(F.col("html")))
     rejected = rejected_templates(urls.select("host", "template", label.alias("label")))
     learned = F.when(F.col("purity").isNotNull(), "block").otherwise("allow")
     return urls.join(rejected, ["host", "template"], "left").select(

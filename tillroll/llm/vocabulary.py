@@ -40,9 +40,16 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=4)
-def load_encoding(path: str) -> tiktoken.Encoding:
-    """An encoder without special tokens: their strings in a text are ordinary text."""
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=load_ranks(path), special_tokens={})
+def load_encoding(path: str, added_tokens: bool = False) -> tiktoken.Encoding:
+    """An encoder that takes special tokens' strings in a text as ordinary text.
+
+    With `added_tokens` it knows those that a tokenizer description (`.json`) adds to its vocabulary.
+    """
+    added = {}
+    if added_tokens and path.endswith(".json"):
+        with open(path, encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=load_ranks(path), special_tokens=added)
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
