@@ -22,16 +22,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies: that with the smallest id.
 
-    Of rows with the same id and text one stays.  Rows without id take part under a
-    key made from their text, which comes after usual ids.
+    Of rows with the same id and text one stays, and different texts under one id are
+    judged apart.  Rows without id come after all others.
     """
-    key = F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(2**62))
-    keyed = docs.select(F.struct("*").alias("doc"), key.alias("doc_id"), "text", F.coalesce(F.sha2("text", 256), F.lit("")).alias("text_key"))
-    copies = near_copies(keyed).where("component_id <> doc_id").select("doc_id").distinct()
-    # Both keys, so that texts are shuffled once, after each task has dropped its repeated rows.
-    removed = keyed.select("doc_id", "text_key").distinct().join(copies, "doc_id")
-    single = keyed.select("doc", "doc_id", "text_key").dropDuplicates(["doc_id", "text_key"])
-    return single.join(removed, ["doc_id", "text_key"], "left_anti").select("doc.*")
+    text_key = F.coalesce(F.sha2("text", 256), F.lit("")).alias("text_key")
+    keyed = docs.select(F.struct("*").alias("doc"), F.coalesce(F.col("doc_id").cast("string"), F.lit("none")).alias("id"), "text", text_key)
+    # Different texts may share an id and rows may have none, so each text takes part under a number of its own.
+    # Documents' order by id decides which one stays: the number starts with the id where that is small enough.
+    spread = F.shiftrightunsigned(F.xxhash64("id", "text_key"), 44)
+    small = F.col("doc.doc_id").cast("long").between(0, 2**42)
+    number = F.when(small, F.shiftleft(F.col("doc.doc_id").cast("long"), 20) + spread).otherwise(F.shiftrightunsigned(F.xxhash64("id", "text_key"), 2) + F.lit(2**62))
+    numbered = keyed.withColumn("number", number)
+    copies = near_copies(numbered.select(F.col("number").alias("doc_id"), "text")).where("component_id <> doc_id")
+    single = numbered.select("doc", "number", "text_key").dropDuplicates(["number", "text_key"])
+    return single.join(copies.select(F.col("doc_id").alias("number")).distinct(), "number", "left_anti").select("doc.*")
 
 
 def redact(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
