@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 
 import pytest
 
@@ -125,3 +126,17 @@ def test_an_access_id_and_its_secret_need_no_endpoint(spark):
         pair.replace(ACCESS_ID, gone).replace(SECRET, gone), login, apart.replace(ACCESS_ID, gone), gone
     ]
     assert with_credentials(spark.createDataFrame([(1, long_id)], "doc_id long, text string")).where("size(credentials) = 1").count() == 1
+
+
+def test_work_on_a_text_of_many_matches_grows_in_proportion(spark):
+    # Made-up checksums, one a line.
+    def seconds(lines: int) -> float:
+        text = "".join(f"{hashlib.sha256(str(i).encode()).hexdigest()}  é{i}\n" for i in range(lines))
+        docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        started = time.monotonic()
+        found = redact_credentials(docs).first().text
+        assert found == "".join(f"[credential]  é{i}\n" for i in range(lines))
+        return time.monotonic() - started
+
+    seconds(50)
+    assert seconds(40_000) < 60

@@ -10,6 +10,7 @@ is done by Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,22 @@ KINDS = [*STRONG, *WEAK]
 SPAN = "struct<start: int, kind: int, stop: int>"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is worked out once, however often it stands in there."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def in_chunks(items: Column, work: Callable[[Column, Column], Column]) -> Column:
+    """An array of `work(earlier items, items of the chunk)` for each chunk of an array.
+
+    Chunks are about as long as they are many.  Steps that copy what they have gathered so
+    far do so within a chunk, so their work doesn't grow with the square of the items.
+    """
+    size = F.ceil(F.sqrt(F.size(items))).cast("int")
+    starts = F.when(F.size(items) > 0, F.sequence(F.lit(0), F.size(items) - 1, F.greatest(size, F.lit(1)))).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda at: work(F.slice(items, 1, at), F.slice(items, at + 1, size)))
+
+
 def spans_of(text: Column, kind: str, pattern: str) -> Column:
     """Leftmost non-overlapping matches as an array of SPAN, in code points.
 
@@ -39,19 +56,26 @@ def spans_of(text: Column, kind: str, pattern: str) -> Column:
     sums of both lengths give the positions.
     """
     number = KINDS.index(kind)
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
-    def step(done: Column, piece: Column) -> Column:
-        start = done["at"] + F.length(piece["gap"])
-        stop = start + F.coalesce(F.length(piece["match"]), F.lit(0))
-        kept = piece["match"].isNotNull()
+    def measured(gap: Column, match: Column) -> Column:
+        kept = match.isNotNull()
         if kind == "assign":
-            kept &= F.length(F.regexp_extract(piece["match"], pattern, 2)) >= 6
+            kept &= F.length(F.regexp_extract(match, pattern, 2)) >= 6
+        return F.struct(F.length(gap).alias("gap"), F.coalesce(F.length(match), F.lit(0)).alias("match"), kept.alias("kept"))
+
+    def step(done: Column, piece: Column) -> Column:
+        start = done["at"] + piece["gap"]
+        stop = start + piece["match"]
         span = F.struct(start.alias("start"), F.lit(number).alias("kind"), stop.alias("stop"))
-        return F.struct(stop.alias("at"), F.when(kept, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
+        return F.struct(stop.alias("at"), F.when(piece["kept"], F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
-    found = F.aggregate(pieces, empty, step, lambda done: done["spans"])
+    def positions(earlier: Column, chunk: Column) -> Column:
+        at = F.aggregate(earlier, F.lit(0), lambda total, piece: total + piece["gap"] + piece["match"])
+        start = F.struct(at.alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+        return F.aggregate(chunk, start, step, lambda done: done["spans"])
+
+    pieces = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), measured)
+    found = bound(pieces, lambda pieces: F.flatten(in_chunks(pieces, positions)))
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
@@ -102,16 +126,25 @@ def redact_credentials(docs: DataFrame, placeholder: str = "[credential]") -> Da
     """`docs` with every credential in `text` replaced; all rows and columns stay, and n_chars follows where it exists."""
     spans = next(name for name in ("credentials", "credential_spans", "credential_spans_found") if name not in docs.columns)
     found = with_credentials(docs, spans)
-    text, whole = F.col("text"), F.length("text")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    text = F.col("text")
+
+    def clean_part(earlier: Column, chunk: Column) -> Column:
+        """The text from where earlier spans end to where the chunk's do."""
+        before = F.coalesce(F.array_max(F.transform(earlier, lambda span: span["stop"])), F.lit(0))
+        after = F.greatest(before, F.array_max(F.transform(chunk, lambda span: span["stop"])))
+
+        def cut(part: Column) -> Column:
+            def step(done: Column, span: Column) -> Column:
+                between = F.substring(part["text"], done["at"] - part["before"] + 1, span["start"] - done["at"])
+                out = F.when(span["start"] >= done["at"], F.concat(done["out"], between, F.lit(placeholder))).otherwise(done["out"])
+                return F.struct(F.greatest(done["at"], span["stop"]).alias("at"), out.alias("out"))
+
+            return F.aggregate(chunk, F.struct(part["before"].alias("at"), F.lit("").alias("out")), step, lambda done: done["out"])
 
-    def step(done: Column, span: Column) -> Column:
-        new = span["start"] >= done["at"]
-        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        out = F.when(new, F.concat(done["out"], before, F.lit(placeholder))).otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], span["stop"]).alias("at"), out.alias("out"))
+        return bound(F.struct(before.alias("before"), F.substring(text, before + 1, after - before).alias("text")), cut)
 
-    clean = F.aggregate(spans, start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, whole)))
+    end = F.array_max(F.transform(spans, lambda span: span["stop"]))
+    clean = F.concat(F.array_join(in_chunks(F.col(spans), clean_part), ""), F.substring(text, end + 1, F.length(text)))
     found = found.withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(text))
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
