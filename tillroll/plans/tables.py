@@ -25,6 +25,9 @@ from tillroll.sources.store import TableCheckError, TableStore, only
 LINE_COLUMNS = schemas.ORDER_LINE_COLUMNS
 LINE_REQUIRED = ["order_id", "customer_id", "product_id", "quantity", "order_date"]
 
+#: Versions of a table that a reader puts together at most, before a merge writes it whole again.
+MOST_VERSIONS = 12
+
 
 def _customer_failure() -> Column:
     return first_failure(
@@ -202,7 +205,9 @@ def upsert_lines(store: TableStore, lines: DataFrame, table: str = "order_lines"
     """Publish ``table`` with valid, typed ``lines`` merged in.
 
     Of a table stored by month, only the months that changed lines leave or enter are
-    read whole and written again.  Lines that bring nothing new write nothing.
+    read whole and written again.  Lines that bring nothing new write nothing.  A table
+    that has come to consist of MOST_VERSIONS versions is written whole, so that many small
+    merges, as of a stream, don't make it slow to read.
     """
     current = store.read(table)
     newest = checkpointed(latest_per_order(lines))
@@ -212,10 +217,12 @@ def upsert_lines(store: TableStore, lines: DataFrame, table: str = "order_lines"
     both = named.withColumn("incoming", F.lit(0)).unionByName(newest.withColumn("incoming", F.lit(1)))
     settled = checkpointed(latest_per_order(both, F.col("incoming")).select(*LINE_COLUMNS))
     changed = settled.exceptAll(named).select("order_id")
-    if "order_month" not in current.columns:
+    if "order_month" not in current.columns or len(store.version_chain(table)) >= MOST_VERSIONS:
         if not changed.isEmpty():
             merged = current.join(ids, "order_id", "left_anti").select(*LINE_COLUMNS).unionByName(settled)
-            store.publish(table, merged, required=LINE_REQUIRED)  # one row per order_id by construction: no key check
+            merged, partition_by = _laid_out_like(current, merged)
+            # one row per order_id by construction: no key check
+            store.publish(table, merged, required=LINE_REQUIRED, partition_by=partition_by)
         return store.point_name(table)
     moved = named.unionByName(settled).join(changed, "order_id", "left_semi")
     months = sorted(row[0] for row in moved.select(month_label("order_date")).distinct().collect())
