@@ -3,7 +3,7 @@
 import pytest
 
 from tillroll import jobs
-from tillroll.plans import customers, extracts, generate, orders, products, profile, quality, regions, tables, trends, upkeep
+from tillroll.plans import assortment, customers, extracts, generate, orders, products, profile, quality, regions, tables, trends, upkeep
 from tillroll.sources import lineitem, raw
 
 from oracle import duck, same_rows
@@ -41,6 +41,8 @@ CASES = {
     "category_running_total": products.CATEGORY_RUNNING_TOTAL_SQL,
     "product_summary": products.PRODUCT_SUMMARY_SQL,
     "shared_product_names": products.SHARED_PRODUCT_NAMES_SQL,
+    "products_bought_together": assortment.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "forecast_product_demand": assortment.FORECAST_PRODUCT_DEMAND_SQL,
     "recent_orders": orders.RECENT_ORDERS_SQL,
     "order_details": orders.ORDER_DETAILS_SQL,
     "latest_order_per_customer": orders.LATEST_ORDER_PER_CUSTOMER_SQL,

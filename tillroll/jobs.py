@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import cleaning
 from tillroll.operators.sales import SalesData
 from tillroll.plans import (
+    assortment,
     business,
     customers,
     extracts,
@@ -211,6 +212,16 @@ def approx_median_line_value_by_category(spark: SparkSession, tables_dir: str) -
     return products.approx_median_line_value_by_category(_sales(spark, tables_dir))
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product the products whose buyers overlap most with its own."""
+    return assortment.products_bought_together(_sales(spark, tables_dir))
+
+
+def forecast_product_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's expected units of the next four weeks, beside a check on the last four."""
+    return assortment.forecast_product_demand(_sales(spark, tables_dir))
+
+
 # --- orders ----------------------------------------------------------------
 
 
