@@ -82,3 +82,24 @@ def test_upserts_reach_the_stored_table_and_survive_a_restart(spark, sf0001, scr
     merged = sorted(map(tuple, store.read("order_lines").collect()))
     assert merged == sorted(map(tuple, jobs.merge_incoming_lines(spark, sf0001).collect()))
     assert not spark.read.parquet(f"{scratch}/quarantine").where("reason = 'null quantity'").isEmpty()
+
+
+def test_state_is_kept_on_disk_unless_the_session_names_a_store(spark, sf0001, scratch):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    raw.raw_order_lines(spark, sf0001).limit(50).coalesce(1).write.parquet(f"{scratch}/landing/part_000")
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    before = spark.conf.get(key, None)
+
+    def store_used(name):
+        paths = st.StreamPaths(f"{scratch}/{name}/checkpoint", f"{scratch}/{name}/result")
+        stream = st.order_line_stream(spark, f"{scratch}/landing/*")
+        st.start_update_stream(st.units_by_product_stream(st.valid_unique_lines(stream)), paths).awaitTermination()
+        return "".join(row.value for row in spark.read.text(f"{paths.checkpoint}/offsets/0").collect())
+
+    assert "RocksDBStateStoreProvider" in store_used("unset")
+    assert spark.conf.get(key, None) == before
+    spark.conf.set(key, in_memory)
+    try:
+        assert in_memory in store_used("named")
+    finally:
+        spark.conf.unset(key)

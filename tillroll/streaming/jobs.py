@@ -5,7 +5,8 @@ order.  The aggregating and ingest streams:
 
 * keep only valid lines and count each order_id once, in whatever order and
   however late its copies arrive; the ids seen are the stream's state, which
-  grows with the table and belongs in RocksDB;
+  grows with the table and is therefore kept in RocksDB, on disk, unless the
+  session names another state store;
 * aggregate with **no** watermark on the order date, so a line for an old
   month still revises that month however late it arrives;
 * write, per micro-batch, only the groups that changed (``update`` mode)
@@ -24,6 +25,8 @@ table is never shuffled once per micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -35,7 +38,7 @@ from tillroll.functions.dates import month_label
 from tillroll.functions.money import AMOUNT_TYPE
 from tillroll.operators.cleaning import is_valid_line, line_failure
 from tillroll.plans.tables import typed_lines, upsert_lines
-from tillroll.session import checkpointed
+from tillroll.session import RECOMMENDED_CONF, STATE_STORE, checkpointed
 from tillroll.sources.store import TableStore, path_exists
 
 
@@ -48,6 +51,22 @@ class StreamPaths:
     quarantine: str | None = None
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, unless the session names a state store.
+
+    A query takes its settings from the session when it starts, so the session's are put back after that.
+    """
+    if spark.conf.get(STATE_STORE, None) is not None:
+        yield
+        return
+    spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE)
+
+
 def order_line_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Raw order lines arriving as Parquet files in ``landing_dir``, oldest files first."""
     return (
@@ -84,7 +103,8 @@ def start_update_stream(aggregated: DataFrame, paths: StreamPaths, available_now
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_on_disk(aggregated.sparkSession):
+        return writer.start()
 
 
 def _newest_per_key(log: DataFrame, key: list[str]) -> DataFrame:
@@ -224,7 +244,8 @@ def start_ingest_stream(raw_lines: DataFrame, paths: StreamPaths, available_now:
     writer = unique.writeStream.outputMode("append").option("checkpointLocation", paths.checkpoint).foreachBatch(write)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_on_disk(raw_lines.sparkSession):
+        return writer.start()
 
 
 def clean_table(spark: SparkSession, output: str) -> DataFrame:
