@@ -9,9 +9,11 @@ import pytest
 
 from tillroll.llm.language_model import (
     CLASSES,
+    OWN_CLASSES,
     STATE,
     WINDOW,
     Network,
+    WordOutputs,
     document_likelihoods,
     most_frequent,
     score_documents,
@@ -98,3 +100,29 @@ def test_most_frequent_words(spark):
     assert most_frequent(counts, 4) == rows[:4]
     assert most_frequent(counts, 3) == rows[:2]  # equally frequent words come together or not at all
     assert most_frequent(counts, 0) == most_frequent(counts.limit(0), 5) == []
+
+
+def test_context_tells_words_of_a_class_apart(spark):
+    common = " ".join(f"w{i}" for i in range(14))
+    text = f"red {common} blue {common} red moving blue saving " * 20
+    model = train_language_model(spark.createDataFrame([(i, text) for i in range(256)], "doc_id long, text string").coalesce(1))
+    probes = ["red moving", "red saving", "blue saving", "blue moving"]
+    docs = spark.createDataFrame(list(enumerate(probes)), "doc_id long, text string")
+    scores = [row.score for row in score_documents(docs, model).orderBy("doc_id").collect()]
+    assert scores[0] > scores[1] + 0.01 and scores[2] > scores[3] + 0.01
+
+
+def test_chances_within_a_class_add_up_to_one():
+    dice = np.random.default_rng(5)
+    classes = np.r_[np.arange(OWN_CLASSES), dice.integers(OWN_CLASSES, CLASSES, 5000), np.arange(OWN_CLASSES, CLASSES)]
+    counts = np.sort(dice.integers(1, 900, OWN_CLASSES + 5000))[::-1].astype(float)
+    totals = 1 + np.bincount(classes[: len(counts)], counts + 1, CLASSES)
+    outputs = WordOutputs.by_counts(classes, counts, totals)
+    outputs.values[OWN_CLASSES:, :STATE] = dice.normal(0, 0.3, (len(outputs.values) - OWN_CLASSES, STATE))
+    ids = np.arange(len(outputs.classes))[:, None]
+    states = np.repeat(dice.uniform(-1, 1, (1, STATE, 1)), len(ids), axis=0).astype(np.float32)
+    chances = np.exp(outputs.choice(ids, np.ones(ids.shape, bool)).chances(states)[:, 0])
+    assert np.bincount(outputs.classes, chances, CLASSES) == pytest.approx(np.ones(CLASSES), rel=1e-4)
+    # Words that share an output divide its chance by their counts, and leave room for one that was never seen.
+    within = np.bincount(outputs.of_number[: len(counts)], (counts + 1) / 10 ** outputs.log_totals[: len(counts)], len(ids))
+    assert (within <= 1 + 1e-9).all() and (outputs.classes[outputs.of_number] == classes).all()
