@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import random
 import re
 from collections import Counter, defaultdict
 
-from tillroll.llm.collocations import CountAutomaton, collocations, range_starts
+from tillroll.llm.collocations import CountAutomaton, collocations, range_starts, without_cycle_search
 
 SCHEMA = "doc_id long, lang string, text string, rank string, n string"
 
@@ -82,3 +83,19 @@ def test_ranges_divide_frequent_first_words():
     starts = range_starts(frequent, 1000, 20)
     assert starts == sorted(starts)
     assert sum(start[0] == b"of" for start in starts) > 1
+
+
+def test_building_automata_searches_for_no_cycles():
+    searches = []
+
+    def note(phase: str, info: dict) -> None:
+        searches.append(phase)
+
+    gc.callbacks.append(note)
+    try:
+        with without_cycle_search():
+            CountAutomaton(((b"%05d" % i,), [(b"%d" % (i * k), i, 0) for k in range(1, 4)]) for i in range(20_000))
+            during = len(searches)
+    finally:
+        gc.callbacks.remove(note)
+    assert during == 0 and gc.isenabled()

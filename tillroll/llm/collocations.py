@@ -10,10 +10,12 @@ the automaton of the range that they lie in.
 
 from __future__ import annotations
 
+import gc
 import pickle
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import repeat
 from operator import itemgetter
 
@@ -40,6 +42,18 @@ Arc = tuple[bytes, int, int]
 State = tuple[Arc, ...]
 
 
+@contextmanager
+def without_cycle_search() -> Iterator[None]:
+    """Python's search for reference cycles is off inside: automata have none, but it would visit their millions of tuples again and again."""
+    enabled = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if enabled:
+            gc.enable()
+
+
 def tokens_of(text: str | None) -> list[bytes]:
     """The words of a text, A-Z in lower case, with END after each piece."""
     return (text or "").encode("utf-8", "replace").lower().translate(ENDS).replace(b"\n", b" \xff ").split() + [END]
@@ -211,7 +225,7 @@ def cut_automata(words: list[bytes], runs: np.ndarray, counts: np.ndarray, start
         if first < end:
             inner = changes[slice(*np.searchsorted(changes, [first + 1, end]))].tolist()
             heads = runs[[first, *inner], :-1].tolist()
-            phrases = ((tuple(words[j] for j in head), arcs[i:k]) for head, i, k in zip(heads, [first, *inner], [*inner, end]))
+            phrases = ((tuple(map(words.__getitem__, head)), arcs[i:k]) for head, i, k in zip(heads, [first, *inner], [*inner, end]))
             automaton = CountAutomaton(phrases)
             yield place, pickle.dumps((automaton.states, automaton.start))
 
@@ -244,7 +258,8 @@ def frequent_phrases(
                     yield from ((lang, length, place, content) for place, content in cut_automata(words, runs, counts, starts))
 
         def flush() -> pa.RecordBatch:
-            rows = list(automata())
+            with without_cycle_search():
+                rows = list(automata())
             numbering.clear()
             numbering[END] = 0
             texts_held.clear()
@@ -262,22 +277,23 @@ def frequent_phrases(
         yield flush()
 
     def unite(group: pa.Table) -> pa.Table:
-        total: dict[Phrase, dict[bytes, int]] = {}
-        for content in group["automaton"]:
-            automaton = CountAutomaton(())
-            automaton.states, automaton.start = pickle.loads(content.as_py())
-            for before, arcs in automaton.phrases():
-                own = total.setdefault(before, {})
-                for word, n, _ in arcs:
-                    own[word] = own.get(word, 0) + n
-        frequent = [((*before, word), n) for before, own in total.items() for word, n in own.items() if n >= least]
-        lang = group["lang"][0].as_py()
-        columns = {
-            "lang": pa.array([lang] * len(frequent), pa.string()),
-            "phrase": pa.array([b" ".join(phrase) for phrase, _ in frequent], pa.binary()),
-            "n": pa.array([n for _, n in frequent], pa.int64()),
-        }
-        return pa.table(columns)
+        with without_cycle_search():
+            total: dict[Phrase, dict[bytes, int]] = {}
+            for content in group["automaton"]:
+                automaton = CountAutomaton(())
+                automaton.states, automaton.start = pickle.loads(content.as_py())
+                for before, arcs in automaton.phrases():
+                    own = total.setdefault(before, {})
+                    for word, n, _ in arcs:
+                        own[word] = own.get(word, 0) + n
+            frequent = [((*before, word), n) for before, own in total.items() for word, n in own.items() if n >= least]
+            lang = group["lang"][0].as_py()
+            columns = {
+                "lang": pa.array([lang] * len(frequent), pa.string()),
+                "phrase": pa.array([b" ".join(phrase) for phrase, _ in frequent], pa.binary()),
+                "n": pa.array([n for _, n in frequent], pa.int64()),
+            }
+            return pa.table(columns)
 
     counted = texts.mapInArrow(count, "lang string, length int, place int, automaton binary")
     return counted.groupBy("lang", "length", "place").applyInArrow(unite, "lang string, phrase binary, n long")
@@ -303,18 +319,19 @@ def part_counts(counted: DataFrame, starts: list[Phrase]) -> DataFrame:
             yield as_batch(rows, [("lang", pa.string()), ("place", pa.int32()), ("piece", pa.binary()), ("n", pa.int64()), ("phrase", pa.binary()), ("cut", pa.int32())])
 
     def compose(group: pa.Table) -> pa.Table:
-        pieces = [tuple(piece.split(b" ")) for piece in group["piece"].to_pylist()]
-        n, cuts, phrases = (group[name].to_pylist() for name in ("n", "cut", "phrase"))
-        order = sorted(range(len(pieces)), key=pieces.__getitem__)
-        automaton = CountAutomaton((pieces[i][:-1], [(pieces[i][-1], n[i], 0)]) for i in order if not cuts[i])
-        wanted = [i for i in order if cuts[i]]
-        lang = group["lang"][0].as_py()
-        found = [
-            (lang, phrases[i], n[i], abs(cuts[i]), count if cuts[i] > 0 else None, count if cuts[i] < 0 else None)
-            for i, count in zip(wanted, automaton.look_up(pieces[i] for i in wanted))
-        ]
-        kinds = [("lang", pa.string()), ("phrase", pa.binary()), ("n", pa.int64()), ("cut", pa.int32()), ("first", pa.int64()), ("rest", pa.int64())]
-        return pa.Table.from_batches([as_batch(found, kinds)])
+        with without_cycle_search():
+            pieces = [tuple(piece.split(b" ")) for piece in group["piece"].to_pylist()]
+            n, cuts, phrases = (group[name].to_pylist() for name in ("n", "cut", "phrase"))
+            order = sorted(range(len(pieces)), key=pieces.__getitem__)
+            automaton = CountAutomaton((pieces[i][:-1], [(pieces[i][-1], n[i], 0)]) for i in order if not cuts[i])
+            wanted = [i for i in order if cuts[i]]
+            lang = group["lang"][0].as_py()
+            found = [
+                (lang, phrases[i], n[i], abs(cuts[i]), count if cuts[i] > 0 else None, count if cuts[i] < 0 else None)
+                for i, count in zip(wanted, automaton.look_up(pieces[i] for i in wanted))
+            ]
+            kinds = [("lang", pa.string()), ("phrase", pa.binary()), ("n", pa.int64()), ("cut", pa.int32()), ("first", pa.int64()), ("rest", pa.int64())]
+            return pa.Table.from_batches([as_batch(found, kinds)])
 
     dealt = counted.select("lang", "phrase", "n").mapInArrow(deal, "lang string, place int, piece binary, n long, phrase binary, cut int")
     return dealt.groupBy("lang", "place").applyInArrow(compose, "lang string, phrase binary, n long, cut int, first long, rest long")
