@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillroll.llm.language_model import (
@@ -12,6 +13,7 @@ from tillroll.llm.language_model import (
     OWN_CLASSES,
     STATE,
     WINDOW,
+    KnownWords,
     Network,
     WordOutputs,
     document_likelihoods,
@@ -19,6 +21,7 @@ from tillroll.llm.language_model import (
     score_documents,
     train_language_model,
     windows,
+    words_of,
 )
 
 
@@ -126,3 +129,30 @@ def test_chances_within_a_class_add_up_to_one():
     # Words that share an output divide its chance by their counts, and leave room for one that was never seen.
     within = np.bincount(outputs.of_number[: len(counts)], (counts + 1) / 10 ** outputs.log_totals[: len(counts)], len(ids))
     assert (within <= 1 + 1e-9).all() and (outputs.classes[outputs.of_number] == classes).all()
+
+
+def test_columns_of_texts_hold_the_same_words():
+    texts = ["The cat\tsat  ON\x0bthe Mat.", None, "", "  ", " \n\u00c4pfel\u00a0und \x1c x\r", "cat", "a" * 40 + " zyx?"]
+    known = KnownWords([b"", b"the", b"cat"])
+    begins, numbers, others = [], [], []
+    for found in known.numbered(pa.array(texts), rows=3):
+        begins += (found[0][:-1] + len(numbers)).tolist()
+        numbers += found[1].tolist()
+        others += found[2].to_pylist()
+    words = [words_of(text) for text in texts]
+    assert [numbers[a:b] for a, b in zip(begins, [*begins[1:], len(numbers)])] == [known.numbers(part).tolist() for part in words]
+    assert others == [word for part in words for word in part if word not in known.frequent]
+
+
+def test_words_of_a_large_class_all_learn():
+    dice = np.random.default_rng(6)
+    classes = np.r_[np.arange(OWN_CLASSES), np.full(600, OWN_CLASSES), np.arange(OWN_CLASSES, CLASSES)]
+    counts = np.ones(OWN_CLASSES + 600)
+    outputs = WordOutputs.by_counts(classes, counts, 1 + np.bincount(classes[: len(counts)], counts + 1, CLASSES))
+    ids = np.full((WINDOW, 256), OWN_CLASSES + 500, np.int16)
+    states = dice.uniform(-1, 1, (WINDOW, STATE, 256)).astype(np.float32)
+    choice = outputs.choice(ids, np.ones(ids.shape, bool))
+    before = choice.chances(states).mean()
+    for _ in range(20):
+        choice.train(states)
+    assert choice.chances(states).mean() > before + 1
