@@ -286,6 +286,40 @@ def test_a_merge_writes_only_the_months_it_touches(spark, scratch):
     assert store.current_version("order_lines") == 2  # nothing new, nothing written
 
 
+def test_small_merges_write_only_changed_lines(spark, scratch, monkeypatch):
+    store = _stored_by_month(spark, scratch, database=True)
+
+    def merge(*lines):
+        batch = tables.typed_lines(spark.createDataFrame(lines, raw.schemas.RAW_ORDER_LINES))
+        tables.upsert_lines(store, batch, whole_months=False)
+        version = store.current_version("order_lines")
+        return version, spark.read.parquet(store.version_path("order_lines", version)).count()
+
+    def stored():
+        rows = store.read("order_lines").select("order_id", "order_month", "quantity")
+        named = spark.table(f"{store.database}.order_lines").select("order_id", "order_month", "quantity")
+        assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, named.collect()))
+        return {row.order_id: (row.order_month, row.quantity) for row in rows.collect()}, rows.count()
+
+    # Line 1 moves from January to February; line 5 is new; line 4 comes again as it was; line 3 comes in an older state.
+    batch = [_line(1, "2026-02-07", 9, 2), _line(5, "2026-04-01"), _line(4, "2026-03-06"), (3, 1, 1, 7, "2026-03-05", datetime(2026, 6, 1))]
+    assert merge(*batch) == (2, 2)
+    assert merge(*batch) == (2, 2)  # nothing new, nothing written
+    assert merge(_line(1, "2026-01-08", 8, 3), _line(2, "2026-02-05", 6, 3)) == (3, 3)  # with line 5 of the merge before
+    now = {1: ("2026-01", 8), 2: ("2026-02", 6), 3: ("2026-03", 1), 4: ("2026-03", 1), 5: ("2026-04", 1)}
+    assert stored() == (now, 5)
+    # Other kinds of writes in between
+    change = {"quantity": F.col("quantity") + 1}
+    tables.update_rows(store, "order_lines", F.col("order_id") == 1, change, ["order_id"], tables.LINE_REQUIRED, "order_month")
+    tables.append_incoming_lines(store, spark.createDataFrame([_line(6, "2026-01-09")], raw.schemas.RAW_ORDER_LINES))
+    assert merge(_line(6, "2026-05-09", 2, 4)) == (6, 1)
+    now |= {1: ("2026-01", 9), 6: ("2026-05", 2)}
+    assert stored() == (now, 6)
+    monkeypatch.setattr(tables, "MOST_VERSIONS", 6)
+    assert merge(_line(6, "2026-05-09", 3, 5)) == (7, 6) and len(store.version_chain("order_lines")) == 1
+    assert stored() == (now | {6: ("2026-05", 3)}, 6)
+
+
 def test_an_update_writes_only_partitions_with_matching_rows(spark, scratch):
     store = _stored_by_month(spark, scratch)
     change = {"quantity": F.col("quantity") + 1}

stream_merge_incoming_lines: write only the changed lines of a micro-batch

Symptom: Each micro-batch of the upsert stream read the stored order lines twice and wrote nearly all of them again.
Evidence: The event log on 541,467 order lines shows two scans of about 537,000 rows for each of six micro-batches of some 2,300 lines, since a batch touches every month and whole months were rewritten.
Fix: The stream now publishes just the lines that it changes, as a version that takes their place in the stored table; readers look up its keys. Looking up the batch remains one scan. Every twelfth version the table is written whole, as before. Other merges still write whole months.
Effect: at 1 GB of input CPU 1722 -> 951 s, shuffle 1.73 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 13.60 -> 8.33 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 798 -> 638 MB; at 6 GB of input CPU 8426 -> 5617 s, shuffle 10.41 -> 49.60 GB, spill 0.00 -> 0.00 GB, read 95.57 -> 58.38 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 871 -> 638 MB; with hot keys, at 1 GB of input CPU 1659 -> 1003 s, shuffle 1.69 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 13.53 -> 8.50 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 764 -> 705 MB.

@@ -25,7 +25,7 @@ from tillroll.sources.store import TableCheckError, TableStore, only
 LINE_COLUMNS = schemas.ORDER_LINE_COLUMNS
 LINE_REQUIRED = ["order_id", "customer_id", "product_id", "quantity", "order_date"]
 
-#: Versions of a table that a reader puts together at most, before a merge writes it whole again.
+#: Versions since a table was last written whole, at which a merge writes it whole again.
 MOST_VERSIONS = 12
 
 
@@ -201,13 +201,16 @@ def store_lines(store: TableStore, lines: DataFrame, table: str = "order_lines",
     return store.publish(table, lines.withColumn("order_month", month_label("order_date")), key, LINE_REQUIRED, ["order_month"])
 
 
-def upsert_lines(store: TableStore, lines: DataFrame, table: str = "order_lines") -> None:
+def upsert_lines(store: TableStore, lines: DataFrame, table: str = "order_lines", whole_months: bool = True) -> None:
     """Publish ``table`` with valid, typed ``lines`` merged in.
 
     Of a table stored by month, only the months that changed lines leave or enter are
     read whole and written again.  Lines that bring nothing new write nothing.  A table
     that has come to consist of MOST_VERSIONS versions is written whole, so that many small
     merges, as of a stream, don't make it slow to read.
+
+    Without ``whole_months`` only the changed lines are written, and readers take them in
+    the place of the stored ones.  This suits small batches that touch many months.
     """
     current = store.read(table)
     newest = checkpointed(latest_per_order(lines))
@@ -215,9 +218,17 @@ def upsert_lines(store: TableStore, lines: DataFrame, table: str = "order_lines"
     # The batch's ids are looked up in the whole table; a small batch is broadcast, so stored lines aren't shuffled.
     named = checkpointed(current.join(ids, "order_id", "left_semi").select(*LINE_COLUMNS))
     both = named.withColumn("incoming", F.lit(0)).unionByName(newest.withColumn("incoming", F.lit(1)))
-    settled = checkpointed(latest_per_order(both, F.col("incoming")).select(*LINE_COLUMNS))
+    settled = latest_per_order(both, F.col("incoming")).select(*LINE_COLUMNS)
+    chain = store.version_chain(table)
+    many_versions = chain[0][0] - chain[-1][0] + 1 >= MOST_VERSIONS
+    if not whole_months and not many_versions:
+        changed = checkpointed(settled.exceptAll(named))
+        if not changed.isEmpty():
+            store.merge(table, _laid_out_like(current, changed)[0], "order_id", LINE_REQUIRED)
+        return store.point_name(table)
+    settled = checkpointed(settled)
     changed = settled.exceptAll(named).select("order_id")
-    if "order_month" not in current.columns or len(store.version_chain(table)) >= MOST_VERSIONS:
+    if "order_month" not in current.columns or many_versions:
         if not changed.isEmpty():
             merged = current.join(ids, "order_id", "left_anti").select(*LINE_COLUMNS).unionByName(settled)
             merged, partition_by = _laid_out_like(current, merged)

@@ -20,6 +20,10 @@ A *partial* version replaces some partitions, for example the months that a merg
 touches; its ``_replaced`` marker lists them.  Readers take these from it, and all
 others from the versions before it.
 
+A *merge* version holds rows that take the place of older ones with the same key; its
+``_merged`` marker names the key.  It also holds the rows of the merges just before it, so
+readers look up keys in one version, however many small merges follow each other.
+
 Older versions are kept; nothing is deleted.
 
 With a ``database``, each table is also a name in that catalog database. The
@@ -39,6 +43,7 @@ from pyspark.sql import functions as F
 PUBLISHED_MARKER = "_published"
 APPEND_MARKER = "_append"
 REPLACED_MARKER = "_replaced"
+MERGED_MARKER = "_merged"
 
 
 class TableCheckError(ValueError):
@@ -114,24 +119,34 @@ class TableStore:
     def version_path(self, name: str, version: int) -> str:
         return f"{self.table_dir(name)}/v={version}"
 
-    def _has_marker(self, name: str, version: int, marker: str) -> bool:
+    def _marker(self, name: str, version: int, marker: str) -> str | None:
+        """What a marker of a version says; None where the version lacks it."""
         fs, path = _fs(self.spark, f"{self.version_path(name, version)}/{marker}")
-        return bool(fs.exists(path))
+        if not fs.exists(path):
+            return None
+        stream = fs.open(path)
+        content = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return content
 
     def version_chain(self, name: str) -> list[tuple[int, str]]:
         """Published versions that make up the current table, newest first, each with the SQL condition on its current rows."""
         published = [v for v, ok in self._list_versions(name) if ok]
         chain: list[tuple[int, str]] = []
         current = "true"
+        merged = None
         for version in reversed(published):
+            key = self._marker(name, version, MERGED_MARKER)
+            if key and key == merged:  # the newer merge holds these rows
+                continue
             chain.append((version, current))
-            if self._has_marker(name, version, REPLACED_MARKER):
-                fs, path = _fs(self.spark, f"{self.version_path(name, version)}/{REPLACED_MARKER}")
-                with_text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString
-                stream = fs.open(path)
-                current += f" AND NOT {only(*json.loads(with_text(stream, 'UTF-8')))}"
-                stream.close()
-            elif not self._has_marker(name, version, APPEND_MARKER):
+            merged = key
+            if key:
+                keys = f"SELECT {key} AS merged_key FROM parquet.`{self.version_path(name, version)}`"
+                current += f" AND NOT EXISTS (SELECT 1 FROM ({keys}) WHERE merged_key = {key})"
+            elif replaced := self._marker(name, version, REPLACED_MARKER):
+                current += f" AND NOT {only(*json.loads(replaced))}"
+            elif self._marker(name, version, APPEND_MARKER) is None:
                 break
         return chain
 
@@ -241,3 +256,19 @@ class TableStore:
             raise TableCheckError(f"{name}: rows outside the replaced partitions; not published")
         self._publish(name, version, REPLACED_MARKER, json.dumps([column, values]))
         return written
+
+    def merge(self, name: str, rows: DataFrame, key: str, required: list[str] | None = None) -> int:
+        """Publish ``rows`` in the place of the stored rows with the same ``key``, and return the number of rows written.
+
+        Only ``rows``, which must not repeat a key, and those of the merges just before are
+        written.  Each reader looks up their keys, so this suits batches that are small
+        beside the table.
+        """
+        latest = self.current_version(name)
+        stored = self.spark.read.parquet(self.version_path(name, latest))
+        rows = rows.select(*stored.columns)
+        if self._marker(name, latest, MERGED_MARKER) == key:
+            rows = rows.unionByName(stored.join(rows.select(key), key, "left_anti"))
+        version, written = self._write(name, rows, required, None)
+        self._publish(name, version, MERGED_MARKER, key)
+        return written

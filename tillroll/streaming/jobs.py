@@ -259,15 +259,15 @@ def start_upsert_stream(
     """Merge each micro-batch's valid lines into the stored order_lines, and set the rest aside by batch id.
 
     The newest ``loaded_at`` per order_id wins, so replays and repeated batches
-    change nothing. Each micro-batch writes a new version of the table: for a
-    large table, let many files share one (``files_per_trigger``).
+    change nothing. A micro-batch looks up its lines in the whole table, but writes only
+    those that it changes: for a large table, let many files share one (``files_per_trigger``).
     """
     rejects = _write_batch(quarantine)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tagged = checkpointed(batch.distinct().withColumn("reason", line_failure()))
         rejects(tagged.where(F.col("reason").isNotNull()), batch_id)
-        upsert_lines(store, typed_lines(tagged.where(F.col("reason").isNull())))
+        upsert_lines(store, typed_lines(tagged.where(F.col("reason").isNull())), whole_months=False)
 
     writer = raw_incoming.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:
